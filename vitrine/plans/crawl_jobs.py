@@ -14,13 +14,13 @@ from ..session import output_path
 from ..sources import files
 from ..sources import messages as M
 from ..sources import pages as P
-from ..sources.tables import read_table
+from ..sources.tables import read_table, spread
 from .listing_jobs import folder_key
 from .variant_reports import variants
 
 
 def _pages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "product_pages")
+    return spread(read_table(spark, folder, "product_pages"))
 
 
 def _captures(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,7 +29,7 @@ def _captures(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_links(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct absolute product links of the category pages (not written)."""
-    return P.collect_product_links(read_table(spark, folder, "category_pages"))
+    return P.collect_product_links(spread(read_table(spark, folder, "category_pages")))
 
 
 def collect_product_links(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from ..operators import insights
 from ..operators import normalize as N
 from ..session import output_path
 from ..sources import messages as M
-from ..sources.tables import read_table
+from ..sources.tables import read_table, spread
 
 MESSAGES = "listing_messages"
 
@@ -25,6 +25,11 @@ def messages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, MESSAGES)
 
 
+def messages_for_parsing(spark: SparkSession, folder: str) -> DataFrame:
+    """The message log, spread over the cores when the scan is narrow."""
+    return spread(messages(spark, folder))
+
+
 def decode_listing_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every message decoded into the eight raw listing fields (copies kept)."""
     return M.decode_listing_messages(messages(spark, folder))
@@ -32,7 +37,7 @@ def decode_listing_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def decoded_objects(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded messages whose value is a JSON object."""
-    dec = M.decode_listing_messages(messages(spark, folder), keep=("msg_id",), with_flag=True)
+    dec = M.decode_listing_messages(messages_for_parsing(spark, folder), keep=("msg_id",), with_flag=True)
     return dec.filter("is_object").drop("is_object")
 
 
@@ -82,7 +87,7 @@ def listing_variant_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalized_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Variant rows of every message (lazy; not written)."""
-    dec = M.decode_listing_messages(messages(spark, folder), keep=("msg_id",))
+    dec = M.decode_listing_messages(messages_for_parsing(spark, folder), keep=("msg_id",))
     return N.normalize_listings(dec)
 
 

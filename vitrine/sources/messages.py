@@ -31,13 +31,21 @@ def decode_listing_messages(messages: DataFrame, keep: tuple[str, ...] = ("msg_i
     Keys match exactly (case-sensitive, no normalization); absent keys give null,
     and a null, empty, malformed or non-object value gives eight nulls.  Copies of
     a redelivered message stay, one row per input row.
+
+    The struct is produced by a one-element ``inline_outer`` generator: the
+    optimizer would otherwise split a multi-field ``from_json`` into one pruned
+    parse per field, and push filters on the fields below it as further parses.
+    Behind the generator each value is parsed once.
     """
-    data = decode_value("value")
+    flag = is_json_object("value")
+    data = F.when(flag, F.from_json(F.col("value"), WIRE_SCHEMA))
+    extra = [flag.alias("is_object")] if with_flag else []
+    wide = messages.select(*[F.col(c) for c in keep], *extra, F.inline_outer(F.array(data)))
     cols = [F.col(c) for c in keep]
-    cols += [data.getField(key).alias(short) for key, short in WIRE_KEYS.items()]
+    cols += [F.col(f"`{key}`").alias(short) for key, short in WIRE_KEYS.items()]
     if with_flag:
-        cols.append(is_json_object("value").alias("is_object"))
-    return messages.select(*cols)
+        cols.append(F.col("is_object"))
+    return wide.select(*cols)
 
 
 def encode_listing(df: DataFrame) -> Column:

@@ -16,3 +16,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     and filter what they need.
     """
     return spark.read.parquet(table_path(folder, name))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    CPU-heavy per-row work (JSON decoding, regex parsing, HTML parsing) on a
+    small file would otherwise run in one task.  Large inputs already scan as
+    many partitions and pass through unchanged, with no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
