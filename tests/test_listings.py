@@ -108,3 +108,31 @@ def test_top_models_from_messages_shape(spark, sf001):
     assert len(rows) <= 30
     assert df.columns == ["brand_rank", "brand", "model_rank", "name", "review_count"]
     assert all(1 <= r["model_rank"] <= 3 for r in rows)
+
+
+def py_memory(label):
+    """Brute force: absolute signed decimals; one is storage, two or more RAM then storage."""
+    if not isinstance(label, str):
+        return (None, None)
+    nums = [abs(float(x)) for x in re.findall(r"-?\d+(?:\.\d+)?", label)]
+    if not nums:
+        return (None, None)
+    if len(nums) == 1:
+        return (None, nums[0] * 1024 if nums[0] < 4 else nums[0])
+    return (nums[0], nums[1] * 1024 if nums[1] < 4 else nums[1])
+
+
+def test_memory_labels_match_python(spark, odd):
+    from vitrine.functions.attributes import parse_memory_variant
+    labels = set()
+    for value in messages(odd)["value"]:
+        obj = py_decode(value)
+        for v in (obj or {}).get("Màu sắc - Phiên bản bộ nhớ - Giá tương ứng") or []:
+            if v and len(v) > 1:
+                labels.add(v[1])
+    # Odd labels made up for the test: signs, decimals, dots, nothing numeric.
+    labels |= {"128", "1.5-64GB", "-8--16", "a1.2.3b", "1.", "GB", "", "4GB - 64GB", "0.5TB", "12 1 3"}
+    labels = sorted(labels)
+    df = spark.createDataFrame([(x,) for x in labels], "s string")
+    got = [tuple(r[0]) for r in df.select(parse_memory_variant("s")).collect()]
+    assert got == [py_memory(x) for x in labels]

@@ -86,6 +86,14 @@ def parse_review_count(c: Column | str) -> Column:
     return F.when(s.rlike(r"^[+-]?\d+$"), s.try_cast("bigint"))
 
 
+# First and second signed decimals of a text, as a left-to-right scan finds them.
+# Possessive quantifiers keep the first number whole, so the second can only
+# start after it ends.
+_NUM_WHOLE = r"-?\d++(?:\.\d++)?+"
+FIRST_NUM = f"({_NUM_WHOLE})"
+SECOND_NUM = f"{_NUM_WHOLE}.*?({_NUM_WHOLE})"
+
+
 def parse_memory_variant(c: Column | str) -> Column:
     """(ram, storage) in GB from a memory option label.
 
@@ -93,11 +101,12 @@ def parse_memory_variant(c: Column | str) -> Column:
     RAM then storage; storage below 4 is in TB.  '12-1TB' -> (12, 1024);
     '256GB' -> (null, 256); no number -> (null, null).
     """
-    nums = F.transform(all_matches(c, f"({NUM})"), lambda x: F.abs(x.try_cast("double")))
-    n = F.coalesce(F.size(nums), F.lit(0))
-    storage_raw = F.when(n == 1, F.get(nums, 0)).when(n >= 2, F.get(nums, 1))
+    s = col_of(c)
+    n1 = F.abs(first_match(s, FIRST_NUM).try_cast("double"))
+    n2 = F.abs(F.nullif(F.regexp_extract(s, f"(?s){SECOND_NUM}", 1), F.lit("")).try_cast("double"))
+    storage_raw = F.coalesce(n2, n1)
     storage = F.when(storage_raw < 4, storage_raw * 1024).otherwise(storage_raw)
-    ram = F.when(n >= 2, F.get(nums, 0))
+    ram = F.when(n2.isNotNull(), n1)
     return F.struct(ram.cast("double").alias("ram_gb"), storage.cast("double").alias("storage_gb"))
 
 

@@ -20,6 +20,9 @@ TEST_FRACTION = 1.0 / 3.0
 SEED = 42
 # MLlib's deepest allowed tree stands in for "grow to full depth".
 MAX_TREE_DEPTH = 30
+# Split statistics gathered per pass over the data: a larger budget grows more
+# nodes per pass, so deep trees need far fewer passes (jobs).
+TREE_MEMORY_MB = 1024
 
 
 def unit_hash(columns: list[str], seed: int) -> Column:
@@ -51,11 +54,13 @@ MODELS = {
     "boosted_trees": lambda: GBTRegressor(maxIter=100, maxDepth=6, stepSize=0.3, lossType="squared",
                                           maxBins=64, seed=SEED),
     # One tree grown as deep as MLlib allows.
-    "decision_tree": lambda: DecisionTreeRegressor(maxDepth=MAX_TREE_DEPTH, maxBins=64, seed=SEED),
+    "decision_tree": lambda: DecisionTreeRegressor(maxDepth=MAX_TREE_DEPTH, maxBins=64, seed=SEED,
+                                                   maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True),
     # 100 bootstrapped full-depth trees, every feature considered at each split.
     "random_forest": lambda: RandomForestRegressor(numTrees=100, maxDepth=MAX_TREE_DEPTH, maxBins=64,
                                                    featureSubsetStrategy="all", bootstrap=True,
-                                                   subsamplingRate=1.0, seed=SEED),
+                                                   subsamplingRate=1.0, seed=SEED,
+                                                   maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True),
 }
 
 

@@ -18,7 +18,8 @@ OUTPUT_DIR_CONF = "vitrine.output.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "vitrine",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """A session with the settings every job here assumes.
 
     AQE re-plans joins and coalesces shuffle partitions at run time and splits
@@ -37,6 +38,9 @@ def build_session(master: str | None = None, app_name: str = "vitrine",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if driver_memory:
+        # Only takes effect when this call starts the JVM (local mode: all memory).
+        builder = builder.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..operators import normalize as N
 from ..schema import MESSAGE_SCHEMA
 from ..sources import messages as M
+from ..sources.tables import spread
 
 
 def stream_source_path(path: str) -> str:
@@ -90,7 +91,7 @@ def stream_normalize(stream: DataFrame, output: str, checkpoint: str,
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        rows = N.normalize_listings(M.decode_listing_messages(batch, keep=("msg_id",)))
+        rows = N.normalize_listings(M.decode_listing_messages(spread(batch), keep=("msg_id",)))
         rows.write.mode("overwrite").parquet(batch_folder(output, batch_id))
 
     writer = (stream.writeStream.queryName(query_name).foreachBatch(write_batch)
