@@ -195,10 +195,9 @@ def parse_charging_power(c: Column | str) -> Column:
 def parse_camera_mp(c: Column | str) -> Column:
     """Every megapixel figure in order: '50 MP, 8MP' -> [50.0, 8.0]; none -> []."""
     found = all_matches(F.upper(col_of(c)), rf"({DEC}){WS}*MP")
-    return F.coalesce(
-        F.transform(found, lambda x: x.cast("double")),
-        F.array().cast("array<double>"),
-    )
+    # An element-wise array cast (rather than a lambda) keeps the expression
+    # eligible for whole-stage code generation.
+    return F.coalesce(found.cast("array<double>"), F.array().cast("array<double>"))
 
 
 # Operating-system label for anything that is neither Android nor iOS.
