@@ -92,8 +92,10 @@ def crawl_and_publish(spark: SparkSession, folder: str) -> DataFrame:
     fails to parse is skipped.
     """
     key = folder_key(folder)
-    links = product_links(spark, folder)
-    files.write_links_csv(links, output_path(spark, "crawl", key, "links"))
+    links_path = output_path(spark, "crawl", key, "links")
+    files.write_links_csv(product_links(spark, folder), links_path)
+    # The written list is reused for the page join, so category pages are parsed once.
+    links = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(links_path)
     linked = _pages(spark, folder).join(links.withColumnRenamed("links", "url"), "url", "left_semi")
     listings = raw_listings(spark, folder, linked)
     # Written once, then read by the two writers and the caller.

@@ -19,7 +19,7 @@ BOM = "﻿"
 
 def write_links_csv(links: DataFrame, path: str) -> None:
     """The crawl's link list: headed one-column CSV with header ``links``."""
-    links.select("links").write.mode("overwrite").option("header", True).csv(path)
+    links.select("links").write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
 
 
 def write_raw_listings_csv(listings: DataFrame, path: str) -> bool:
