@@ -6,11 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .decontamination import benchmark_passages
 from .exact_search import exact_top_k
+from .language_model import fit_language_model, score_texts
+from .licenses import scan_licenses
 from .near_duplicates import near_duplicates
 from .quality import fit_quality, score_quality
+from .scratch import Scratch
 from .source_mixing import mix_sources
 from .toxicity import fit_toxicity, score_toxicity
+from .warc import read_archives, write_archives
 
 
 def fold(folds: int) -> Column:
@@ -49,3 +54,29 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return (mix_sources(read_table(spark, folder, "documents"))
             .groupBy("doc_id").agg(F.first("size").alias("size"), F.first("source_size").alias("source_size"),
                                    F.first("target").alias("target"), F.sum("taken").alias("taken")))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark passage, with the passage and its place."""
+    return benchmark_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page and list the records read back from the archives."""
+    scratch = Scratch(spark, "page-archives")
+    archives = write_archives(read_table(spark, folder, "pages"), scratch.path("warc"), scratch=scratch)
+    return read_archives(archives, scratch.path("warc")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return scan_licenses(read_table(spark, folder, "documents"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every document is; fold 0 of 10 is held out from learning."""
+    docs = read_table(spark, folder, "documents")
+    scratch = Scratch(spark, "language-model")
+    model = fit_language_model(docs.where(fold(10) != 0), scratch.path("model"), scratch)
+    return score_texts(docs, model).withColumn("held_out", fold(10) == 0)

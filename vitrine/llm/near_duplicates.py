@@ -205,9 +205,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     grouped = scratch.save(classes.select(
         "id", "n", F.min("id").over(Window.partitionBy("n", "prefix_hash")).alias("grp")), "groups")
 
-    leaders = grouped.where("id = grp").select("id")
-    entries = (full.select("id", F.col("n_shingles").alias("n"), "prefix").join(leaders, "id", "left_semi")
-               .dropDuplicates(["id"])
+    # One combined pass keeps the prefix of each group's first document.
+    entries = (full.groupBy(F.col("n_shingles").alias("n"), F.xxhash64("prefix").alias("prefix_hash"))
+               .agg(F.min("id").alias("id"), F.min_by("prefix", "id").alias("prefix"))
                .select("id", "n", F.posexplode("prefix").alias("pos", "shingle")))
     by_shingle = Window.partitionBy("shingle")
     shared = scratch.save(
@@ -260,3 +260,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     F.when(F.col("id").isNotNull(),
                            F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("id")))
                     .alias("component_id")))
+
+
+def one_of_each_family(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                       words: int = 5, percent: int = 75) -> DataFrame:
+    """``docs`` without near-duplicates: of each family the document with the smallest id
+    stays, with all its columns.  Rows that repeat an id stay or go together; rows without
+    an id stay.
+
+    Only rows whose id hash is among those of the dropped documents are joined, so the
+    texts of the others are not moved.
+    """
+    scratch = Scratch(docs.sparkSession, "families")
+    dropped = scratch.save(near_duplicates(docs, id_col, text_col, words, percent).where(f"component_id != `{id_col}`")
+                           .select(F.col(id_col).cast("long").alias("dropped_id")).distinct(), "dropped")
+    bits = _id_filter(dropped.toDF("id"))
+
+    @F.arrow_udf("boolean")
+    def maybe(h: pa.Array) -> pa.Array:
+        h = h.to_numpy()
+        return pa.array((bits[h >> 3] >> (h & 7).astype(np.uint8) & 1).astype(bool))
+
+    marked = docs.withColumn("maybe_dropped", maybe(F.pmod(F.xxhash64(F.col(id_col).cast("long")), F.lit(FILTER_BITS))))
+    left = marked.where("maybe_dropped").join(dropped, F.col(id_col) == F.col("dropped_id"), "left_anti")
+    return marked.where("not maybe_dropped").unionByName(left).select(*docs.columns)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .labelled import labelled_sample
@@ -152,25 +152,26 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality",
                          np.array([r["weight"] for r in rows]))
 
 
-def score_quality(docs: DataFrame, model: QualityModel | None, id_col: str = "doc_id",
-                  text_col: str = "text", threshold: float = 0.7) -> DataFrame:
-    """(id, score, predicted) per document, from its whole text; higher is better.
+def quality_of(model: QualityModel | None, text: Column) -> Column:
+    """Score (0 to 1, higher is better) of whole texts as a column.
 
     A text without words (null, empty, white space) scores 0.  Without a model (nothing
-    to learn from) every text with words scores 1.  Ids may repeat or be null; other
-    columns are not read.
+    to learn from) every text with words scores 1.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        scores = np.zeros(len(texts))
+        for rows, x in passage_features(texts):
+            starts = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
+            scores[rows[starts]] = model.score(x, starts) if model else 1.0
+        return pa.array(scores)
+
+    return score(text)
 
-    def score(batches):
-        for batch in batches:
-            scores = np.zeros(len(batch))
-            for rows, x in passage_features(batch.column(1)):
-                starts = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
-                scores[rows[starts]] = shared.value.score(x, starts) if shared.value else 1.0
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(scores), pa.array((scores >= threshold).astype(np.int32))],
-                names=[id_col, "score", "predicted"])
 
-    return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(
-        score, f"`{id_col}` long, score double, predicted int")
+def score_quality(docs: DataFrame, model: QualityModel | None, id_col: str = "doc_id",
+                  text_col: str = "text", threshold: float = 0.7) -> DataFrame:
+    """(id, score, predicted) per document.  Ids may repeat or be null; other columns are
+    not read; an empty table gives an empty one."""
+    return (docs.select(F.col(id_col).alias("id"), quality_of(model, F.col(text_col)).alias("score"))
+            .select(F.col("id").alias(id_col), "score", (F.col("score") >= threshold).cast("int").alias("predicted")))

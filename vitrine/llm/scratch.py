@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import output_path
@@ -29,3 +31,8 @@ class Scratch:
         for name in names:
             path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
             path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def file_store(folder: str) -> tuple[fs.FileSystem, str]:
+    """The store behind a folder's path or URI, as tasks open it, and the path in it."""
+    return fs.FileSystem.from_uri(folder if re.match(r"[A-Za-z][A-Za-z0-9+.-]+:", folder) else f"file://{folder}")

@@ -8,11 +8,10 @@ count into a training position.  Sources that give more words than they have sta
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from .scratch import Scratch
 from .words import word_counts
@@ -21,17 +20,10 @@ from .words import word_counts
 SLICES = 1024
 
 
-def with_word_counts(docs: DataFrame, text_col: str = "text", name: str = "size") -> DataFrame:
-    """Add the number of words of every whole text (null: 0)."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = pa.array(word_counts(batch.column(text_col)), pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(i) for i in range(batch.num_columns) if batch.schema.names[i] != text_col), sizes],
-                names=[*(n for n in batch.schema.names if n != text_col), name])
-
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != text_col)
-    return docs.mapInArrow(count, f"{kept}, `{name}` long")
+@F.arrow_udf(LongType())
+def text_size(texts: pa.Array) -> pa.Array:
+    """Number of words of every whole text (null: 0)."""
+    return pa.array(word_counts(texts), pa.int64())
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, max_repeats: float,
@@ -89,8 +81,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     with equal ids stay apart.  Reruns on the same rows agree.  An empty table gives none.
     """
     scratch = Scratch(docs.sparkSession, "mix")
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(source_col).alias("source"), F.col(text_col).alias("text"))
-    sizes = scratch.save(with_word_counts(rows), "sizes")
+    sizes = scratch.save(docs.select(F.col(id_col).cast("long").alias("id"), F.col(source_col).alias("source"),
+                                     text_size(F.col(text_col)).alias("size")), "sizes")
     targets = scratch.save(source_targets(sizes, weights, share, max_repeats, scratch), "targets")
 
     # Running word counts in a shuffled order, without bringing a source into one task.

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .labelled import labelled_sample
@@ -234,34 +234,36 @@ def _calibrate(votes: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> tupl
     return (float(beta[0]), float(beta[1])) if beta[0] > 0 else (1.0, 0.0)
 
 
-def score_toxicity(docs: DataFrame, index: ToxicityIndex | None, id_col: str = "doc_id",
-                   text_col: str = "text", threshold: float = 0.5) -> DataFrame:
-    """(id, score, predicted, evidence) per document, from its whole text.
+def toxicity_of(index: ToxicityIndex | None, text: Column) -> Column:
+    """Struct (score, evidence) of whole texts: how likely the toxic label is, and the
+    nearest labelled examples with similarity and label.
 
-    ``evidence`` lists the nearest labelled examples with similarity and label.  A text
-    without any known term, a null or an empty one has no evidence and gets the score of
-    an unremarkable text.  Without an index (nothing to learn from) scores are 0.  Ids
-    may repeat or be null; other columns are not read.
+    A text without any known term, a null or an empty one has no evidence and gets the
+    score of an unremarkable text.  Without an index (nothing to learn from) scores are 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(index)
     kind = pa.list_(pa.struct([("example", pa.int64()), ("similarity", pa.float64()), ("toxic", pa.int32())]))
+    packed = np.packbits(index.cells()) if index else None
 
-    def score(batches):
-        index = shared.value
-        cells = index.cells() if index else None
-        base = index.score(np.log(index.prior / (1 - index.prior))) if index else 0.0
-        for batch in batches:
-            scores, evidence = np.full(len(batch), base), [[] for _ in range(len(batch))]
-            for rows, terms in text_terms(batch.column(1), cells) if index else ():
-                for row, term, counts in _counted_terms(rows, terms, index.terms):
-                    which, near = index.nearest(term, counts)
-                    scores[row] = index.score(index.vote(which, near))
-                    evidence[row] = [{"example": int(index.ids[w]), "similarity": float(s), "toxic": int(index.toxic[w])}
-                                     for w, s in zip(which, near)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(scores), pa.array((scores >= threshold).astype(np.int32)),
-                 pa.array(evidence, kind)], names=[id_col, "score", "predicted", "evidence"])
-
-    return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(
-        score, f"`{id_col}` long, score double, predicted int, "
-               "evidence array<struct<example:long,similarity:double,toxic:int>>")
+    @F.arrow_udf("score double, evidence array<struct<example:long,similarity:double,toxic:int>>")
+    def score(texts: pa.Array) -> pa.Array:
+        none = index.score(np.log(index.prior / (1 - index.prior))) if index else 0.0
+        scores, evidence = np.full(len(texts), none), [[] for _ in range(len(texts))]
+        marked = np.unpackbits(packed).astype(bool) if index else None
+        for rows, terms in text_terms(texts, marked) if index else ():
+            for row, term, counts in _counted_terms(rows, terms, index.terms):
+                which, near = index.nearest(term, counts)
+                scores[row] = index.score(index.vote(which, near))
+                evidence[row] = [{"example": int(index.ids[w]), "similarity": float(s), "toxic": int(index.toxic[w])}
+                                 for w, s in zip(which, near)]
+        return pa.StructArray.from_arrays([pa.array(scores), pa.array(evidence, kind)], names=["score", "evidence"])
+
+    return score(text)
+
+
+def score_toxicity(docs: DataFrame, index: ToxicityIndex | None, id_col: str = "doc_id",
+                   text_col: str = "text", threshold: float = 0.5) -> DataFrame:
+    """(id, score, predicted, evidence) per document.  Ids may repeat or be null; other
+    columns are not read; an empty table gives an empty one."""
+    return (docs.select(F.col(id_col).alias("id"), toxicity_of(index, F.col(text_col)).alias("found"))
+            .select(F.col("id").alias(id_col), "found.score", (F.col("found.score") >= threshold).cast("int").alias("predicted"),
+                    "found.evidence"))
