@@ -140,7 +140,7 @@ def _id_filter(ids: DataFrame) -> np.ndarray:
 
 
 def sets_of(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    """(id, sorted shingle hashes as bytes) of the documents in ``ids``."""
+    """(id, sorted shingle hashes as bytes) of the documents in ``ids``, and of a few others."""
     shared = docs.sparkSession.sparkContext.broadcast(_id_filter(ids))
 
     def take(batches):
@@ -152,7 +152,7 @@ def sets_of(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.binary())], names=["id", "found"])
 
     hashed = docs.select("id", "text", F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)).alias("h"))
-    return hashed.mapInArrow(take, "id long, found binary").join(ids, "id", "left_semi")
+    return hashed.mapInArrow(take, "id long, found binary")
 
 
 def verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int, scratch: Scratch, name: str) -> DataFrame:
