@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .words import IS_SPACE, byte_blocks, running_codes, span_hash
+from .words import IS_SPACE, MULTIPLIER, byte_blocks
 
+#: Length of the q-grams in bytes: as many as one 64-bit integer holds.
 GRAM = 8
 #: Shorter passages stand in innocent texts too and are not searched.
 SHORTEST = 32
@@ -42,6 +43,15 @@ def plain_text(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return data[place], np.searchsorted(place, offsets), place
 
 
+def all_grams(data: np.ndarray) -> np.ndarray:
+    """The q-gram at every place of the bytes, its 8 bytes read as one integer."""
+    return np.ndarray((max(0, len(data) - GRAM + 1),), "<u8", np.ascontiguousarray(data), strides=(1,)).copy()
+
+
+def cell_of(grams: np.ndarray) -> np.ndarray:
+    return ((grams * MULTIPLIER) >> CELL_SHIFT).view(np.int64)
+
+
 @dataclass
 class PassageIndex:
     """Benchmark passages and their q-grams, sorted by hash."""
@@ -71,10 +81,10 @@ def index_passages(rows: list[tuple[int, str]], edit_share: float) -> PassageInd
     body = np.frombuffer(b"".join(texts), np.uint8)
     passage = np.repeat(np.arange(len(texts)), size - GRAM + 1)
     place = np.arange(len(passage)) - np.repeat(np.cumsum(size - GRAM + 1) - (size - GRAM + 1), size - GRAM + 1)
-    grams = span_hash(running_codes(body), begin[passage] + place, begin[passage] + place + GRAM)
+    grams = all_grams(body)[begin[passage] + place]
     order = np.argsort(grams, kind="stable")
     cells = np.zeros(CELLS, dtype=bool)
-    cells[(grams >> CELL_SHIFT).astype(np.int64)] = True
+    cells[cell_of(grams)] = True
     return PassageIndex(np.array(ids), texts, (edit_share * size).astype(np.int64), grams[order], passage[order],
                         place[order], np.packbits(cells))
 
@@ -107,9 +117,8 @@ def find_passages(texts: pa.Array, index: PassageIndex, cells: np.ndarray):
         plain, ends, origin = plain_text(data, offsets)
         if len(plain) < GRAM:
             continue
-        start = np.arange(len(plain) - GRAM + 1)
-        grams = span_hash(running_codes(plain), start, start + GRAM)
-        at = np.flatnonzero(cells[(grams >> CELL_SHIFT).astype(np.int64)])
+        grams = all_grams(plain)
+        at = np.flatnonzero(cells[cell_of(grams)])
         a, b = np.searchsorted(index.grams, grams[at]), np.searchsorted(index.grams, grams[at], side="right")
         row = np.searchsorted(ends, at, side="right") - 1
         some = (b > a) & (at + GRAM <= ends[np.minimum(row + 1, len(ends) - 1)])
@@ -117,18 +126,25 @@ def find_passages(texts: pa.Array, index: PassageIndex, cells: np.ndarray):
         size = b - a
         posting = np.repeat(a - np.cumsum(size) + size, size) + np.arange(size.sum())
         at, row, passage = np.repeat(at, size), np.repeat(row, size), index.passage[posting]
-        length = np.array([len(t) for t in index.texts])[passage]
+        sizes = np.array([len(t) for t in index.texts])
+        length = sizes[passage]
         width = 2 * index.edits[passage] + 1
         # Diagonals from the start of the text, moved up so that none is negative.
         band = (at - ends[row] - index.place[posting] + length) // width
         keys = np.stack([np.tile(row, 2), np.tile(passage, 2), np.concatenate([band, band - 1])])
         order = np.lexsort(keys[::-1])
         keys = keys[:, order]
-        new = np.flatnonzero(np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)]) if keys.shape[1] else []
+        new = np.flatnonzero(np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)]) if keys.shape[1] else np.zeros(0, int)
+        last = np.r_[new[1:], keys.shape[1]]
+        keys, places = keys[:, new], np.tile(index.place[posting], 2)[order]
+        needed = (sizes + 1 - GRAM - GRAM * index.edits)[keys[1]]
+        enough = np.flatnonzero(last - new >= needed)
+        # A text that repeats itself has the same q-gram often; it counts once.
+        enough = [i for i in enough if len(np.unique(places[new[i]:last[i]])) >= needed[i]]
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for (r, p, band), shared in zip(keys[:, new].T, np.diff(np.r_[new, keys.shape[1]]) if len(new) else ()):
+        for r, p, band in keys[:, enough].T:
             m, edits = len(index.texts[p]), int(index.edits[p])
-            if shared < m + 1 - GRAM - GRAM * edits or best.get((r, p), (1,))[0] == 0:
+            if best.get((r, p), (1,))[0] == 0:
                 continue
             width = 2 * edits + 1
             low = int(band) * width - m
