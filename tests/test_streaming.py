@@ -68,6 +68,6 @@ def test_stream_decode_and_replay(spark, odd):
     ids = log.select("msg_id").distinct().count()
     assert rep.count() + quarantine.count() == ids
     assert rep.select("msg_id").union(quarantine.select("msg_id")).distinct().count() == ids
-    objects = log.filter(M.is_json_object("value")).select("msg_id").distinct().count()
+    objects = log.filter(F.json_object_keys("value").isNotNull()).select("msg_id").distinct().count()
     assert rep.count() == objects
     assert quarantine.filter(F.col("msg_id").isNull()).count() == 0

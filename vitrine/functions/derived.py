@@ -14,14 +14,15 @@ def value_text(c: Column | str, dtype: str) -> Column:
     c = col_of(c)
     if dtype in ("double", "float"):
         plain = c.cast("string")
-        integral = (c == F.floor(c)) & (F.abs(c) < F.lit(1e15))
-        no_exp = F.regexp_replace(c.cast("decimal(38,16)").cast("string"), r"\.?0+$", "")
-        return (
-            F.when(c.isNull(), F.lit(None).cast("string"))
-            .when(integral, F.concat(c.cast("bigint").cast("string"), F.lit(".0")))
-            .when(plain.contains("E"), no_exp)
-            .otherwise(plain)
-        )
+        # '-1.25E-7': the digits, moved by the exponent.
+        sign = F.when(plain.startswith("-"), "-").otherwise("")
+        digits = F.regexp_replace(F.regexp_replace(F.substring_index(plain, "E", 1), "[-.]", ""), "(?<=.)0+$", "")
+        power = F.substring_index(plain, "E", -1).try_cast("int")
+        padded = F.rpad(digits, F.greatest(F.length(digits), power + 1), F.lit("0"))
+        whole = F.concat(F.substr(padded, F.lit(1), power + 1), F.lit("."),
+                         F.coalesce(F.nullif(F.substr(padded, power + 2), F.lit("")), F.lit("0")))
+        small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+        return F.when(plain.contains("E"), F.concat(sign, F.when(power >= 0, whole).otherwise(small))).otherwise(plain)
     if dtype == "boolean":
         return F.when(c, F.lit("true")).when(~c, F.lit("false"))
     return c.cast("string")

@@ -117,7 +117,7 @@ def replace_zero_with_mean(df: DataFrame, column: str) -> DataFrame:
 
 
 def missing_shares(df: DataFrame) -> dict[str, float]:
-    row = df.agg(*[(F.count_if(F.col(c).isNull()) * 100.0 / F.count(F.lit(1))).alias(c)
+    row = df.agg(*[F.try_divide(F.count_if(F.col(c).isNull()) * 100.0, F.count(F.lit(1))).alias(c)
                    for c in df.columns]).first()
     return {c: (row[c] if row[c] is not None else 0.0) for c in df.columns}
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import attributes as A
+from ..sources.messages import strict_object
 from ..schema import (SPEC_BATTERY, SPEC_CPU, SPEC_DESIGN, SPEC_FRONT_CAMERA, SPEC_OS,
                       SPEC_RAM, SPEC_REAR_CAMERA, SPEC_SCREEN, SPEC_SIM, SPEC_STORAGE,
                       VARIANT_COLUMNS)
@@ -48,7 +49,7 @@ def spec_values(specs: Column | str) -> Column:
     Unreadable text or an absent key gives null for that value.
     """
     s = F.col(specs) if isinstance(specs, str) else specs
-    return F.from_json(s, SPEC_SCHEMA)
+    return F.get(strict_object(s, SPEC_SCHEMA), 0)["data"]
 
 
 def spec(key: str) -> Column:

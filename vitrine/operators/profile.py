@@ -104,7 +104,7 @@ def numeric_profile(df: DataFrame, columns: list[str], approx: bool = False,
         else:
             q = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
         stats[c] = {
-            "missing_pct": F.count_if(x.isNull()) * 100.0 / F.count(F.lit(1)),
+            "missing_pct": F.try_divide(F.count_if(x.isNull()) * 100.0, F.count(F.lit(1))),
             "min_value": F.min(x), "max_value": F.max(x), "_q": q,
         }
     types = {"missing_pct": "double", "min_value": "double", "max_value": "double",
@@ -114,9 +114,7 @@ def numeric_profile(df: DataFrame, columns: list[str], approx: bool = False,
     def rnd(e: Column) -> Column:
         return F.bround(e, digits) if digits is not None else e
 
-    cols = [F.col("column_name"), F.col("missing_pct"), rnd(F.col("min_value")).alias("min_value")]
-    if not approx:
-        cols[1] = rnd(F.col("missing_pct")).alias("missing_pct")
+    cols = [F.col("column_name"), rnd(F.col("missing_pct")).alias("missing_pct"), rnd(F.col("min_value")).alias("min_value")]
     cols += [rnd(F.get(F.col("_q"), i)).alias(n) for i, n in enumerate(["q1", "median", "q3"])]
     cols.append(rnd(F.col("max_value")).alias("max_value"))
     return out.select(*cols)
@@ -205,29 +203,15 @@ def category_share(df: DataFrame, columns: list[str]) -> DataFrame:
                        (F.col("rows") * 100.0 / F.sum("rows").over(by_col)).alias("pct"))
 
 
-def distinct_count_approx(df: DataFrame, rsd: float = 0.02, exact_below: int = 200) -> DataFrame:
-    """Estimated distinct non-null values per column (HyperLogLog++, ``rsd`` error).
+def distinct_count_approx(df: DataFrame, log_size: int = 14) -> DataFrame:
+    """Estimated distinct non-null values per column, in one pass.
 
-    Columns whose estimate is at most ``exact_below`` are then counted exactly in a
-    second pass; their distinct sets are small by construction, so the exact count
-    stays cheap while the sketch bounds memory for wide columns.
+    A theta sketch keeps at most about ``2 ** log_size`` hashes per column: up to that many
+    distinct values the count is exact, beyond it the error is under one percent.
     """
-    def key(f: T.StructField) -> Column:
-        c = F.col(f.name)
-        k = F.xxhash64(c) if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)) else c
-        return F.when(c.isNotNull(), k)
-
-    fields = df.schema.fields
-    per = {f.name: {"approx_distinct": F.approx_count_distinct(key(f), rsd)} for f in fields}
-    est = {r["column_name"]: r["approx_distinct"]
-           for r in _unpivot_stats(df, per, {"approx_distinct": "bigint"}).collect()}
-    small = [f for f in fields if est[f.name] <= exact_below]
-    if small:
-        exact = df.agg(*[F.count_distinct(key(f)).alias(f.name) for f in small]).first()
-        est.update({f.name: exact[f.name] for f in small})
-    spark = df.sparkSession
-    return spark.createDataFrame([(f.name, int(est[f.name])) for f in fields],
-                                 "column_name string, approx_distinct bigint")
+    per = {f.name: {"approx_distinct": F.theta_sketch_estimate(F.theta_sketch_agg(
+        F.when(F.col(f.name).isNotNull(), F.xxhash64(F.col(f.name))), log_size))} for f in df.schema.fields}
+    return _unpivot_stats(df, per, {"approx_distinct": "bigint"})
 
 
 def center_stats(df: DataFrame, columns: list[str]) -> DataFrame:

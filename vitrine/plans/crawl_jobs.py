@@ -108,8 +108,8 @@ def crawl_and_publish(spark: SparkSession, folder: str) -> DataFrame:
     return msgs
 
 
-def with_retries(stage: Callable[[], DataFrame], attempts: int = 3, wait_seconds: float = 0.0) -> DataFrame:
-    """Run a stage, retrying a failure up to ``attempts`` times in all, then raise."""
+def with_retries(stage: Callable[[], DataFrame], attempts: int = 4, wait_seconds: float = 0.0) -> DataFrame:
+    """Run a stage up to ``attempts`` times (one run and three retries), then raise."""
     for i in range(attempts):
         try:
             return stage()

@@ -6,7 +6,9 @@ the source, so calling a job again resumes where the last run stopped.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
 
 from ..session import output_path
@@ -49,5 +51,8 @@ def replay_listing_messages(spark: SparkSession, folder: str) -> DataFrame:
     S.stream_replay(S.listing_stream(spark, table_path(folder, MESSAGES)), out, quarantine, ckpt)
     try:
         return S.read_batches(spark, out)
-    except Exception:
+    except AnalysisException as e:
+        # Only a topic without any decodable message leaves no output.
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], REPLAY_SCHEMA)

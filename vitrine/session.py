@@ -54,6 +54,8 @@ def shared_dir(spark: SparkSession) -> str:
         return root.rstrip("/")
     root = conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError(f"set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="vitrine-")
         conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:

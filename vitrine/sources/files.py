@@ -14,12 +14,14 @@ from pyspark.sql import types as T
 from ..functions.derived import value_text
 from ..schema import CAMERA_COLUMNS, VARIANT_COLUMNS, VARIANT_SCHEMA
 
+#: The CSV writer trims text unless told not to.
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 BOM = "﻿"
 
 
 def write_links_csv(links: DataFrame, path: str) -> None:
     """The crawl's link list: headed one-column CSV with header ``links``."""
-    links.select("links").write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    links.select("links").write.mode("overwrite").options(**KEEP_SPACES).option("header", True).option("escape", '"').csv(path)
 
 
 def write_raw_listings_csv(listings: DataFrame, path: str) -> bool:
@@ -37,7 +39,7 @@ def write_raw_listings_csv(listings: DataFrame, path: str) -> bool:
         # The mark is put in front of the first header field, so every part file
         # begins with it.
         cols.append(c.alias(BOM + f.name if i == 0 else f.name))
-    (listings.select(*cols).write.mode("overwrite").option("header", True).option("escape", '"')
+    (listings.select(*cols).write.mode("overwrite").options(**KEEP_SPACES).option("header", True).option("escape", '"')
      .option("encoding", "UTF-8").csv(path))
     return True
 
@@ -77,7 +79,7 @@ def camera_array(c: Column | str) -> Column:
         F.transform(parts, lambda x: F.trim(x).try_cast("double")))
 
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "encoding": "UTF-8"}
+CSV_OPTIONS = {**KEEP_SPACES, "header": "true", "escape": '"', "multiLine": "true", "encoding": "UTF-8"}
 
 
 def write_variant_csv(df: DataFrame, path: str) -> None:

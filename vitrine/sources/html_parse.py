@@ -57,8 +57,6 @@ class Node:
             n = stack.pop()
             if isinstance(n, str):
                 parts.append(n)
-            elif n.tag == "br":
-                parts.append("\n")
             elif n.tag not in ("script", "style"):
                 stack.extend(reversed(n.children))
         return "".join(parts)

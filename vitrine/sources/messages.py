@@ -4,24 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..schema import RAW_LISTING_FIELDS, WIRE_KEYS, WIRE_SCHEMA
 
 
-def is_json_object(value: Column | str) -> Column:
-    """True when the text is one well-formed JSON object (empty object included).
+def strict_object(value: Column | str, schema: T.StructType) -> Column:
+    """One-element array of (is_object, data): ``data`` is the struct of a text that is one
+    well-formed JSON object and nothing else, and null for any other text.
 
-    ``json_object_keys`` returns null for malformed text, empty text and valid
-    JSON that is not an object, so it is a cheap validity check.
+    The parser ignores what follows a complete value, so the text is read as the only
+    element of a list: a second object or junk then breaks the list.  The list is parsed
+    once, however many fields are read.
     """
     v = F.col(value) if isinstance(value, str) else value
-    return F.coalesce(F.json_object_keys(v).isNotNull(), F.lit(False))
+    whole = F.when(v.rlike(r"^\s*\{") & v.rlike(r"\}\s*$"), F.concat(F.lit("["), v, F.lit("]")))
+    listed = F.from_json(whole, T.ArrayType(schema), {"allowSingleQuotes": "false"})
 
+    def only(items: Column) -> Column:
+        one = F.when(F.size(items) == 1, F.get(items, 0))
+        return F.struct(one.isNotNull().alias("is_object"), one.alias("data"))
 
-def decode_value(value: Column | str) -> Column:
-    """The wire struct of one message value; null unless the value is a JSON object."""
-    v = F.col(value) if isinstance(value, str) else value
-    return F.when(is_json_object(v), F.from_json(v, WIRE_SCHEMA))
+    return F.transform(F.array(listed), only)
 
 
 def decode_listing_messages(messages: DataFrame, keep: tuple[str, ...] = ("msg_id", "published_at"),
@@ -37,21 +41,18 @@ def decode_listing_messages(messages: DataFrame, keep: tuple[str, ...] = ("msg_i
     parse per field, and push filters on the fields below it as further parses.
     Behind the generator each value is parsed once.
     """
-    flag = is_json_object("value")
-    data = F.when(flag, F.from_json(F.col("value"), WIRE_SCHEMA))
-    extra = [flag.alias("is_object")] if with_flag else []
-    wide = messages.select(*[F.col(c) for c in keep], *extra, F.inline_outer(F.array(data)))
+    wide = messages.select(*[F.col(c) for c in keep], F.inline_outer(strict_object("value", WIRE_SCHEMA)))
     cols = [F.col(c) for c in keep]
-    cols += [F.col(f"`{key}`").alias(short) for key, short in WIRE_KEYS.items()]
+    cols += [F.col("data").getField(key).alias(short) for key, short in WIRE_KEYS.items()]
     if with_flag:
         cols.append(F.col("is_object"))
     return wide.select(*cols)
 
 
 def encode_listing(df: DataFrame) -> Column:
-    """The wire JSON text of a raw listing row (the inverse of ``decode_value``)."""
+    """The wire JSON text of a raw listing row ."""
     return F.to_json(F.struct(*[F.col(short).alias(key) for key, short in WIRE_KEYS.items()]))
 
 
-__all__ = ["decode_listing_messages", "decode_value", "encode_listing", "is_json_object",
+__all__ = ["decode_listing_messages", "encode_listing", "strict_object",
            "RAW_LISTING_FIELDS"]

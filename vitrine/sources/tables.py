@@ -18,14 +18,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
+#: Session setting: how many partitions to deal a scan over before costly parsing.
+SCAN_PARTITIONS_CONF = "vitrine.scan.partitions"
 
-    CPU-heavy per-row work (JSON decoding, regex parsing, HTML parsing) on a
-    small file would otherwise run in one task.  Large inputs already scan as
-    many partitions and pass through unchanged, with no shuffle.
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a scan over the number of partitions set in ``vitrine.scan.partitions``.
+
+    Without the setting the scan's own partitions stay, whatever their number.  It helps
+    where CPU-heavy parsing meets one small file.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    partitions = df.sparkSession.conf.get(SCAN_PARTITIONS_CONF, None)
+    return df.repartition(int(partitions)) if partitions else df
