@@ -156,7 +156,7 @@ def _counted_terms(rows, terms, known):
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", per_class: int = 3000,
-                 max_terms: int = 4096, min_docs: int = 3, min_z: float = 3.0, neighbours: int = 15,
+                 max_terms: int = 4096, min_docs: int = 3, min_z: float = 4.0, neighbours: int = 15,
                  id_col: str = "doc_id", text_col: str = "text") -> ToxicityIndex | None:
     """Index at most ``per_class`` labelled documents of each label.
 
