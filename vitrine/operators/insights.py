@@ -160,6 +160,48 @@ def brand_price(df: DataFrame, min_rows: int = 10, use_flag: bool = False) -> Da
     return per.select(rank.cast("int").alias("rank"), "brand", "mean_price", "rows")
 
 
+def brand_reviews_per_product(df: DataFrame) -> DataFrame:
+    """Brands by summed review count, every product counted once with its largest count.
+
+    A product is its url, or its name where there is no url.
+    """
+    product = [F.col("url").isNull().alias("unlisted"), F.coalesce("url", "name").alias("product")]
+    products = (df.filter(F.col("review_count").isNotNull()).groupBy("brand", *product)
+                .agg(F.max("review_count").alias("reviews")))
+    brands = products.groupBy("brand").agg(F.count(F.lit(1)).alias("products"),
+                                           F.sum("reviews").alias("total_reviews"))
+    # One row per brand: small.
+    rank = F.row_number().over(Window.orderBy(F.col("total_reviews").desc(), F.col("brand")))
+    return brands.select(rank.alias("brand_rank"), "brand", "products", "total_reviews")
+
+
+def price_by_memory_tier(df: DataFrame) -> DataFrame:
+    """Rows, mean and exact median price per brand, RAM and storage size.
+
+    Equal prices are counted first, so a tier's median is found among its distinct prices.
+    """
+    tier = ["brand", "ram_gb", "storage_gb"]
+    prices = df.dropna(subset=["price", "ram_gb", "storage_gb"]).groupBy(*tier, "price").agg(
+        F.count(F.lit(1)).alias("rows"))
+    total = F.sum(F.col("price").cast("decimal(38,0)") * F.col("rows")).cast("double")
+    return prices.groupBy(*tier).agg(
+        F.sum("rows").alias("variants"), (total / F.sum("rows")).alias("mean_price"),
+        F.percentile("price", 0.5, F.col("rows")).alias("median_price"))
+
+
+def discount_depth_by_brand(df: DataFrame) -> DataFrame:
+    """Per brand: rows, discounted rows, their share and their mean discount in percent.
+
+    Discounts off a price of zero or less have no percentage and stay out of the mean.
+    """
+    price, old = F.col("price"), F.col("old_price")
+    depth = F.when((old > price) & (old > 0), 100.0 * (old - price) / old)
+    return df.groupBy("brand").agg(
+        F.count(F.lit(1)).alias("variants"), F.count_if(old > price).alias("discounted"),
+        (100.0 * F.count_if(old > price) / F.count(F.lit(1))).alias("discounted_pct"),
+        F.avg(depth).alias("mean_discount_pct"))
+
+
 def preview_sample(df: DataFrame, n: int = 5, seed: int = 42) -> DataFrame:
     """A repeatable sample of n rows: the n smallest seeded hashes of whole rows.
 

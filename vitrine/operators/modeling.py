@@ -7,14 +7,16 @@ aggregated across partitions); only the fitted trees reach the driver.
 from __future__ import annotations
 
 import time
+from functools import reduce
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor,
                                    RandomForestRegressor)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .features import predictor_columns
+from .features import encode_features, indicator_columns, modelling_rows, predictor_columns
 
 TEST_FRACTION = 1.0 / 3.0
 SEED = 42
@@ -92,6 +94,39 @@ def fit_and_score(features_split: DataFrame, model: str) -> tuple[dict, DataFram
     return m, pred
 
 
+#: Values a listing must have to be priced; the model has seen no row without them.
+NEEDED_TO_PRICE = ["rating", "review_count", "ram_gb", "storage_gb", "battery_mah", "brand", "screen_inches",
+                   "refresh_hz", "panel_type", "sim_count", "battery_type", "charging_watts"]
+
+
+def save_price_model(variants: DataFrame, path: str, model: str = "boosted_trees") -> dict[str, tuple[str, str]]:
+    """Train a price model on all modelling rows and save it with its encoding to ``path``.
+
+    Returns the indicator columns that rows to be priced must be encoded with.
+    """
+    rows = modelling_rows(variants).persist()
+    indicators = indicator_columns(rows)
+    features = encode_features(rows, indicators)
+    encoder = VectorAssembler(inputCols=predictor_columns(features), outputCol="features")
+    fitted = Pipeline(stages=[encoder, MODELS[model]().setLabelCol("price").setFeaturesCol("features")]).fit(features)
+    fitted.write().overwrite().save(path)
+    rows.unpersist()
+    return indicators
+
+
+def price_listings(listings: DataFrame, path: str, indicators: dict[str, tuple[str, str]]) -> DataFrame:
+    """Predicted price, at least 0, of every variant row by the model saved at ``path``.
+
+    Rows that lack a value the model needs get null.
+    """
+    keys = ("msg_id", "variant_index", "url", "price")
+    complete = reduce(Column.__and__, [F.col(c).isNotNull() for c in NEEDED_TO_PRICE])
+    rows = encode_features(listings.withColumn("complete", complete), indicators, keep=(*keys, "complete"))
+    # The encoder takes no nulls; what stands in for them is never reported.
+    scored = PipelineModel.load(path).transform(rows.fillna(0, subset=[c for c in NEEDED_TO_PRICE if c in rows.columns]))
+    return scored.select(*keys, F.when(F.col("complete"), F.greatest("prediction", F.lit(0.0))).alias("predicted_price"))
+
+
 def metrics(pred: DataFrame) -> DataFrame:
     """n_test, MAE, MSE and R^2 (SST around the test mean) of predicted vs actual."""
     y, p = F.col("actual").cast("double"), F.col("predicted")

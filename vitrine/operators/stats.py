@@ -89,6 +89,34 @@ def linear_fits(specs: list[tuple[str, DataFrame, str, str]]) -> DataFrame:
     return out
 
 
+def regression_bands(long: DataFrame, points: int = 100, z: float = 1.96) -> DataFrame:
+    """Least-squares lines with confidence bands, from a long table (fit, x, y).
+
+    The band allows for a spread of y that varies with x.  Its variance at x is the sum of
+    (w e)^2 over the rows, where w = 1/n + (x - mean) (xi - mean) / sxx is linear in xi.
+    Three sums of the squared residuals e^2 therefore give it at every x.
+    """
+    data = long.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+    lines = data.groupBy("fit").agg(
+        F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"), F.avg("x").alias("mx"),
+        F.avg("y").alias("my"), F.regr_sxx("y", "x").alias("sxx"), F.regr_sxy("y", "x").alias("sxy"))
+    lines = lines.filter((F.col("lo") < F.col("hi")) & (F.col("sxx") > 0)).withColumn("slope", F.col("sxy") / F.col("sxx"))
+    d = F.col("x") - F.col("mx")
+    e2 = F.pow(F.col("y") - F.col("my") - F.col("slope") * d, F.lit(2))
+    # One row per fit: broadcasting it is bounded by the number of fits.
+    spread = (data.join(F.broadcast(lines), "fit").groupBy("fit")
+              .agg(F.sum(e2).alias("e0"), F.sum(e2 * d).alias("e1"), F.sum(e2 * d * d).alias("e2")))
+    grid = lines.join(spread, "fit").withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+    x = F.when(F.col("point") == points - 1, F.col("hi")).otherwise(
+        F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / (points - 1))
+    a, b = 1 / F.col("n"), d / F.col("sxx")
+    variance = a * a * F.col("e0") + 2 * a * b * F.col("e1") + b * b * F.col("e2")
+    half = z * F.sqrt(F.greatest(variance, F.lit(0.0)))
+    return (grid.withColumn("x", x).withColumn("fitted", F.col("my") + F.col("slope") * d)
+            .select("fit", "point", "x", "fitted", (F.col("fitted") - half).alias("low"),
+                    (F.col("fitted") + half).alias("high")))
+
+
 QUARTILE_POINTS = (0.25, 0.5, 0.75)
 
 

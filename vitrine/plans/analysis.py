@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.derived import camera_total, value_text
 from ..operators import features as FT
 from ..operators import insights, modeling, stats
 from ..operators.profile import deduplicate
+from ..session import output_path
+from ..sources.files import publish_table
+from .listing_jobs import current_catalog, folder_key
 from .variant_reports import variants
 
 
@@ -42,6 +45,19 @@ def linear_fits(spark: SparkSession, folder: str) -> DataFrame:
     ])
 
 
+def regression_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of ``linear_fits`` with their 95% confidence bands, 100 points each."""
+    def pair(fit: str, y: str, x: Column) -> Column:
+        return F.struct(F.lit(fit).alias("fit"), x.cast("double").alias("x"), F.col(y).cast("double").alias("y"))
+
+    discount = F.col("old_price") - F.col("price")
+    return stats.regression_bands(variants(spark, folder).select(F.inline(F.array(
+        pair("price~ram_gb", "price", F.col("ram_gb")),
+        pair("price~storage_gb", "price", F.col("storage_gb")),
+        pair("rating~warranty_months", "rating", F.col("warranty_months")),
+        pair("review_count~discount", "review_count", F.when(discount > 0, discount))))))
+
+
 def box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Box-plot numbers: price by RAM, price by storage, reviews by discount flag."""
     v = variants(spark, folder)
@@ -115,6 +131,22 @@ def feature_table(spark: SparkSession, folder: str) -> DataFrame:
     return FT.feature_table(variants(spark, folder))
 
 
+def save_feature_table(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Save the price-modelling table for later training runs, replacing the earlier one,
+    and read it back with its boolean columns gathered into ``indicators``."""
+    target = target or output_path(spark, "feature_table", folder_key(folder))
+    publish_table(FT.feature_table(variants(spark, folder)), target)
+    return FT.gathered_indicators(spark.read.parquet(target)).withColumnsRenamed(
+        {"rear_total": "rear_camera_total", "front_total": "front_camera_total", "Android": "android", "iOS": "ios"})
+
+
+def price_current_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated price of every variant now in the shop, by the saved boosted-trees model."""
+    path = output_path(spark, "price_model", folder_key(folder))
+    indicators = modeling.save_price_model(variants(spark, folder), path)
+    return modeling.price_listings(current_catalog(spark, folder), path, indicators)
+
+
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplicated variants with a seeded one-third test flag."""
     return modeling.train_test_split(deduplicate(variants(spark, folder)))

@@ -44,6 +44,12 @@ def link_frontier(spark: SparkSession, folder: str, max_links: int | None = 3) -
     return P.link_frontier(product_links(spark, folder), max_links)
 
 
+def crawl_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Product links without a usable page or without captured prices."""
+    return P.crawl_gaps(product_links(spark, folder), read_table(spark, folder, "product_pages"),
+                        _captures(spark, folder))
+
+
 def extract_page_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Listing fields and spec sheet of every fetched product page."""
     parsed = P.parse_product_pages(_pages(spark, folder)).filter(F.col("parse_error").isNull())

@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import insights
+from ..operators import catalog, insights
 from ..operators import normalize as N
 from ..session import output_path
 from ..sources import messages as M
@@ -107,3 +107,15 @@ def top_models_from_messages(spark: SparkSession, folder: str) -> DataFrame:
     return insights.top_models_of_top_brands(normalized_variants(spark, folder))
 
 
+def current_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The shop's catalogue now: variant rows of each product's newest listing, written as
+    a table that replaces the earlier one."""
+    out = output_path(spark, "current_catalog", folder_key(folder))
+    decoded = M.decode_listing_messages(messages_for_parsing(spark, folder))
+    catalog.current_catalog(decoded).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def listing_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every price change of each product option, in order of publication."""
+    return catalog.price_history(M.decode_listing_messages(messages_for_parsing(spark, folder)))

@@ -202,3 +202,18 @@ def design_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def brand_price(spark: SparkSession, folder: str) -> DataFrame:
     """Mean price per brand among phones not named used, brands above ten rows."""
     return insights.brand_price(variants(spark, folder))
+
+
+def brand_reviews_per_product(spark: SparkSession, folder: str) -> DataFrame:
+    """All brands by review count, each product counted once."""
+    return insights.brand_reviews_per_product(variants(spark, folder))
+
+
+def price_by_memory_tier(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and median price per brand, RAM and storage size."""
+    return insights.price_by_memory_tier(variants(spark, folder))
+
+
+def discount_depth_by_brand(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and how deeply each brand is discounted."""
+    return insights.discount_depth_by_brand(variants(spark, folder))

@@ -173,6 +173,24 @@ def link_frontier(links: DataFrame, max_links: int | None = 3) -> DataFrame:
     return links.orderBy("links").limit(max_links)
 
 
+def crawl_gaps(links: DataFrame, pages: DataFrame, captures: DataFrame) -> DataFrame:
+    """Links to fetch again: without a page, without a usable page, or without prices.
+
+    Pages and captures are reduced to one row per url before they meet the links.
+    """
+    usable = (F.col("http_status") == 200) & F.col("html").isNotNull()
+    fetched = pages.groupBy(F.col("url").alias("links")).agg(
+        F.count(F.lit(1)).alias("fetches"), F.max(usable).alias("usable"),
+        F.max_by("http_status", F.struct("fetched_at", "page_id")).alias("last_status"))
+    priced = captures.select(F.col("url").alias("links"), F.lit(True).alias("priced")).distinct()
+    gap = (F.when(F.col("fetches").isNull(), "no page").when(~F.col("usable"), "failed page")
+           .when(F.col("priced").isNull(), "no prices"))
+    return (links.join(fetched, "links", "left").join(priced, "links", "left")
+            .select(F.col("links").alias("link"), gap.alias("gap"),
+                    F.coalesce("fetches", F.lit(0)).cast("long").alias("fetches"), "last_status")
+            .filter(F.col("gap").isNotNull()))
+
+
 def variant_grid(parsed: DataFrame) -> DataFrame:
     """Colour x memory options per page, colour-major, '' for an empty axis."""
     colors = F.when(F.size("colors") > 0, F.col("colors")).otherwise(F.array(F.lit("")))
