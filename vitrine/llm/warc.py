@@ -88,7 +88,9 @@ def write_archives(pages: DataFrame, folder: str, level: int = 6, dictionary_byt
               .where("n > 1").select("sha", "first"))
     repeats = scratch.save(digests.where(F.col("size") >= revisit_from).join(firsts, "sha")
                            .where("page_id > first").select("page_id", "first").distinct(), "repeats")
-    sample = (rows.orderBy(F.xxhash64("page_id"), "page_id").limit(sample_records)
+    # Ids are picked first: a top list of texts would send one list per task to the driver.
+    picked = scratch.save(rows.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(sample_records), "sample")
+    sample = (rows.join(F.broadcast(picked), "page_id", "left_semi").dropDuplicates(["page_id"])
               .select("page_id", "url", F.substring("html", 1, sample_bytes).alias("html")).collect())
     shared = train_dictionary([build_record(r.page_id, r.url, r.html.encode(), payload_digest(r.html.encode()), None)
                                for r in sample], dictionary_bytes)
@@ -184,6 +186,7 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                             rows, held = [], 0
                 yield batch_of(rows)
 
-    return archives.select("archive").repartition("archive").mapInArrow(
+    # About one archive a task: their names are too short for Spark to tell how much work they are.
+    return archives.select("archive").repartition(max(1, archives.count())).mapInArrow(
         read, "page_id long, url string, payload binary, payload_bytes long, payload_digest string, "
               "record_type string, refers_to long")
