@@ -96,3 +96,13 @@ def test_crawl_only_linked_pages(spark, sf001):
     for r in msgs.collect():
         assert json.loads(r["value"])["Đường dẫn"] in links
         assert r["key"] is None
+
+
+def test_listings_carry_the_page_variants_and_parse_each_page_once(spark, sf001, capsys):
+    listings = crawl_jobs.raw_listings(spark, sf001)
+    listings.explain()
+    assert capsys.readouterr().out.count("MapInPandas") == 1
+    want: dict = {}
+    for r in crawl_jobs.extract_page_variants(spark, sf001).orderBy("page_id", "variant_index").collect():
+        want.setdefault(r.page_id, []).append([r.color, r.memory, r.price, r.old_price])
+    assert {r.page_id: r.variants for r in listings.collect()} == want

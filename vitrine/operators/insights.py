@@ -19,14 +19,21 @@ from .clean import fill_price_pair
 USED_NAME_MARKER = "cũ"
 
 
+def review_rows(df: DataFrame) -> DataFrame:
+    """Rows per (brand, name, review_count): all that the brand and model rankings need."""
+    return df.groupBy("brand", "name", "review_count").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def top_brands_by_reviews(df: DataFrame, k: int = 10) -> DataFrame:
     """The k brands with the largest summed review count (ties by brand).
 
-    A product's count is added once per variant row.  Aggregation is partial
+    A product's count is added once per variant row, or ``rows`` times in a table of
+    ``review_rows``.  Aggregation is partial
     (map-side), so a dominant brand costs one row per task in the shuffle.
     """
+    reviews = F.col("review_count") * F.col("rows") if "rows" in df.columns else F.col("review_count")
     totals = (df.filter(F.col("brand").isNotNull() & F.col("review_count").isNotNull())
-              .groupBy("brand").agg(F.sum("review_count").cast("bigint").alias("total_reviews")))
+              .groupBy("brand").agg(F.sum(reviews).cast("bigint").alias("total_reviews")))
     top = totals.orderBy(F.col("total_reviews").desc(), F.col("brand")).limit(k)
     # At most k rows remain, so a global ordering window is bounded.
     rank = F.row_number().over(Window.orderBy(F.col("total_reviews").desc(), F.col("brand")))

@@ -163,7 +163,9 @@ def _split_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fit(spark: SparkSession, folder: str, model: str) -> DataFrame:
-    m, _ = modeling.fit_and_score(_split_features(spark, folder), model)
+    split = _split_features(spark, folder).persist()
+    m, _ = modeling.fit_and_score(split, model)
+    split.unpersist()
     return spark.createDataFrame(
         [(m["model"], int(m["n_train"]), int(m["n_test"]), m["mae"], m["mse"], m["r2"], m["fit_seconds"])],
         "model string, n_train bigint, n_test bigint, mae double, mse double, r2 double, fit_seconds double")
@@ -185,7 +187,8 @@ def fit_random_forest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _all_models(spark: SparkSession, folder: str) -> tuple[list[dict], list[DataFrame]]:
-    split = _split_features(spark, folder)
+    # Kept for the predictions, which are computed when the caller reads them.
+    split = _split_features(spark, folder).persist()
     out = [modeling.fit_and_score(split, m) for m in modeling.MODELS]
     return [m for m, _ in out], [p for _, p in out]
 

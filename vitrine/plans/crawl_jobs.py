@@ -67,12 +67,19 @@ def raw_listings(spark: SparkSession, folder: str, pages: DataFrame | None = Non
     """One raw listing per fetched page (lazy)."""
     pages = _pages(spark, folder) if pages is None else pages
     parsed = P.parse_product_pages(pages).filter(F.col("parse_error").isNull())
-    return P.assemble_listings(parsed, P.page_variants(parsed, _captures(spark, folder)))
+    return P.assemble_listings(parsed, _captures(spark, folder))
+
+
+def written_listings(spark: SparkSession, listings: DataFrame, *place: str) -> DataFrame:
+    """The listings as a written table, so that what reads them does not parse pages again."""
+    path = output_path(spark, *place)
+    listings.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def extract_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Raw listings of every fetched page, saved as BOM-prefixed CSV and returned."""
-    listings = raw_listings(spark, folder)
+    listings = written_listings(spark, raw_listings(spark, folder), "listings_table", folder_key(folder))
     files.write_raw_listings_csv(listings, output_path(spark, "raw_listings", folder_key(folder)))
     return listings
 
@@ -85,7 +92,7 @@ def listing_messages_of(listings: DataFrame) -> DataFrame:
 
 def publish_listing_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw listing as a wire-format message, written as text lines."""
-    msgs = listing_messages_of(raw_listings(spark, folder))
+    msgs = listing_messages_of(written_listings(spark, raw_listings(spark, folder), "messages_table", folder_key(folder)))
     out = output_path(spark, "messages", folder_key(folder))
     files.write_messages(msgs, out)
     return msgs
@@ -103,11 +110,7 @@ def crawl_and_publish(spark: SparkSession, folder: str) -> DataFrame:
     # The written list is reused for the page join, so category pages are parsed once.
     links = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(links_path)
     linked = _pages(spark, folder).join(links.withColumnRenamed("links", "url"), "url", "left_semi")
-    listings = raw_listings(spark, folder, linked)
-    # Written once, then read by the two writers and the caller.
-    listings_path = output_path(spark, "crawl", key, "listings_table")
-    listings.write.mode("overwrite").parquet(listings_path)
-    listings = spark.read.parquet(listings_path)
+    listings = written_listings(spark, raw_listings(spark, folder, linked), "crawl", key, "listings_table")
     files.write_raw_listings_csv(listings, output_path(spark, "crawl", key, "raw_listings"))
     msgs = listing_messages_of(listings)
     files.write_messages(msgs, output_path(spark, "crawl", key, "messages"))

@@ -103,8 +103,13 @@ def normalize_listings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_models_from_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Normalize the raw messages, then rank the top models of the top brands."""
-    return insights.top_models_of_top_brands(normalized_variants(spark, folder))
+    """Normalize the raw messages, then rank the top models of the top brands.
+
+    Both rankings read one small written table, so the messages are decoded once.
+    """
+    out = output_path(spark, "review_rows", folder_key(folder))
+    insights.review_rows(normalized_variants(spark, folder)).write.mode("overwrite").parquet(out)
+    return insights.top_models_of_top_brands(spark.read.parquet(out))
 
 
 def current_catalog(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -231,17 +231,25 @@ def page_variants(parsed: DataFrame, captures: DataFrame) -> DataFrame:
         F.when(has, F.col("cap_old_price")).otherwise(F.col("page_old_price")).alias("old_price"))
 
 
-def assemble_listings(parsed: DataFrame, variants: DataFrame) -> DataFrame:
-    """Raw listing records: the page fields, its ordered variant list and the spec JSON.
+def assemble_listings(parsed: DataFrame, captures: DataFrame) -> DataFrame:
+    """Raw listing records: the page fields, the ordered variant list and the spec JSON.
 
-    Variant rows are gathered back per page; a page's list is as long as its
-    option grid, so each group stays small.
+    Captured prices are gathered per url first, as many as the product has options, so each
+    page meets them in one join and builds its option grid in place: pages are parsed once.
     """
-    lists = variants.groupBy("page_id").agg(
-        F.sort_array(F.collect_list(F.struct(
-            "variant_index", F.array("color", "memory", "price", "old_price").alias("v")))).alias("_vs"))
-    out = parsed.join(lists, "page_id", "left")
-    return out.select(
-        "page_id", "name", "category",
-        F.coalesce(F.transform("_vs", lambda x: x["v"]), F.array().cast("array<array<string>>")).alias("variants"),
-        "warranty", F.to_json("specs").alias("specs"), "rating", "review_count", "url")
+    prices = latest_prices(captures).groupBy("url").agg(F.collect_list(
+        F.struct("color", "memory", "cap_price", "cap_old_price")).alias("_captured"))
+    colors = F.when(F.size("colors") > 0, F.col("colors")).otherwise(F.array(F.lit("")))
+    memories = F.when(F.size("memories") > 0, F.col("memories")).otherwise(F.array(F.lit("")))
+
+    def variant(color: Column, memory: Column) -> Column:
+        seen = F.get(F.filter("_captured", lambda c: (c["color"] == color) & (c["memory"] == memory)
+                              & c["cap_price"].isNotNull()), 0)
+        has = seen.isNotNull()
+        return F.array(color, memory, F.when(has, seen["cap_price"]).otherwise(F.col("price")),
+                       F.when(has, seen["cap_old_price"]).otherwise(F.col("old_price")))
+
+    grid = F.flatten(F.transform(colors, lambda color: F.transform(memories, lambda memory: variant(color, memory))))
+    return parsed.join(prices, "url", "left").select(
+        "page_id", "name", "category", grid.alias("variants"), "warranty", F.to_json("specs").alias("specs"),
+        "rating", "review_count", "url")
