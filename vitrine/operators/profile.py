@@ -211,7 +211,7 @@ def distinct_count_approx(df: DataFrame, log_size: int = 14) -> DataFrame:
     """
     per = {f.name: {"approx_distinct": F.theta_sketch_estimate(F.theta_sketch_agg(
         F.when(F.col(f.name).isNotNull(), F.xxhash64(F.col(f.name))), log_size))} for f in df.schema.fields}
-    return _unpivot_stats(df, per, {"approx_distinct": "bigint"})
+    return _unpivot_stats(df, per, {"approx_distinct": "bigint"}).select("column_name", "approx_distinct")
 
 
 def center_stats(df: DataFrame, columns: list[str]) -> DataFrame:
