@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from vitrine.operators import features
+from vitrine.operators import features, insights
 from vitrine.operators.catalog import price_history
 from vitrine.plans import analysis, crawl_jobs, listing_jobs
 from vitrine.sources.messages import decode_listing_messages
@@ -94,3 +94,8 @@ def test_saved_feature_table_keeps_rows_and_values(spark, sf001):
                   for r in rows.collect())
     got = sorted((r["name"], r.price, *r.indicators) for r in analysis.save_feature_table(spark, sf001).collect())
     assert got == want
+
+
+def test_rankings_from_counted_rows_match_those_from_all_rows(spark, sf001):
+    want = insights.top_models_of_top_brands(listing_jobs.normalized_variants(spark, sf001)).collect()
+    assert want and listing_jobs.top_models_from_messages(spark, sf001).collect() == want
