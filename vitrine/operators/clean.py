@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.derived import brand_canonical
+from ..sources.scratch import Scratch
 from .profile import deduplicate
 
 # Labels for missing categorical values: colour "none", unknown processor and
@@ -104,18 +105,6 @@ def fill_mean(df: DataFrame, digits: dict[str, int | None]) -> DataFrame:
     return df
 
 
-def fill_min(df: DataFrame, column: str) -> DataFrame:
-    return _fill_with(df, column, df.agg(F.min(column)).first()[0])
-
-
-def replace_zero_with_mean(df: DataFrame, column: str) -> DataFrame:
-    """Zeros become the column mean, computed with the zeros included."""
-    m = df.agg(F.avg(F.col(column).cast("double"))).first()[0]
-    if m is None:
-        return df
-    return df.withColumn(column, F.when(F.col(column) == 0, F.lit(m)).otherwise(F.col(column)))
-
-
 def missing_shares(df: DataFrame) -> dict[str, float]:
     row = df.agg(*[F.try_divide(F.count_if(F.col(c).isNull()) * 100.0, F.count(F.lit(1))).alias(c)
                    for c in df.columns]).first()
@@ -162,10 +151,11 @@ def clean_variant_table(df: DataFrame, threshold: float = 50.0) -> DataFrame:
     Order matters, since each fill value is taken on the table as it stands at
     that step: colour label, price pair, memory modes, battery top-10 mean,
     rarest charger, CPU/panel/battery-type labels, display means; finally brands
-    are spelled canonically and rare ones grouped.
+    are spelled canonically and rare ones grouped.  The deduplicated table is written
+    once, and each fill value then reads one column of it.
     """
-    dedup = deduplicate(df)
-    _, out = drop_sparse_columns(dedup, threshold)
+    distinct = Scratch(df.sparkSession, "clean-variants").save(deduplicate(df), "distinct")
+    _, out = drop_sparse_columns(distinct, threshold)
     cols = set(out.columns)
 
     def have(*cs: str) -> bool:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.derived import value_text
+from .ranks import QUARTILES, quartiles, running_totals
 
 
 def _simple_type(dt: T.DataType) -> str:
@@ -88,36 +89,41 @@ def missing_profile(df: DataFrame) -> DataFrame:
     )
 
 
+def numeric_values(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(column_name, value, rows): how often each present number stands in each column."""
+    pairs = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns]
+    return (df.select(F.inline(F.array(*pairs))).filter(F.col("value").isNotNull())
+            .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows")))
+
+
+def column_quartiles(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(column_name, n, q1, median, q3), exact, of every column that has values."""
+    ranked = running_totals(numeric_values(df, columns), ["column_name"], [F.col("value")], F.col("rows"))
+    return quartiles(ranked, ["column_name"])
+
+
 def numeric_profile(df: DataFrame, columns: list[str], approx: bool = False,
                     accuracy: int = 10000, digits: int | None = 2) -> DataFrame:
     """Missing share, min, quartiles and max per numeric column.
 
-    Exact quartiles use linear interpolation between order statistics
-    (``percentile``); ``approx=True`` uses ``percentile_approx``, whose memory is
-    bounded by ``accuracy`` instead of the number of distinct values.
+    Exact quartiles interpolate between order statistics of the values sorted across the
+    cluster.  ``approx=True`` takes them in the same pass as the rest, with an error
+    bounded by ``accuracy``.
     """
-    stats = {}
+    stats, types = {}, {"missing_pct": "double", "min_value": "double", "max_value": "double"}
     for c in columns:
         x = F.col(c).cast("double")
+        stats[c] = {"missing_pct": F.try_divide(F.count_if(x.isNull()) * 100.0, F.count(F.lit(1))),
+                    "min_value": F.min(x), "max_value": F.max(x)}
         if approx:
-            q = F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy)
-        else:
-            q = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-        stats[c] = {
-            "missing_pct": F.try_divide(F.count_if(x.isNull()) * 100.0, F.count(F.lit(1))),
-            "min_value": F.min(x), "max_value": F.max(x), "_q": q,
-        }
-    types = {"missing_pct": "double", "min_value": "double", "max_value": "double",
-             "_q": "array<double>"}
-    out = _unpivot_stats(df, stats, types)
-
-    def rnd(e: Column) -> Column:
-        return F.bround(e, digits) if digits is not None else e
-
-    cols = [F.col("column_name"), rnd(F.col("missing_pct")).alias("missing_pct"), rnd(F.col("min_value")).alias("min_value")]
-    cols += [rnd(F.get(F.col("_q"), i)).alias(n) for i, n in enumerate(["q1", "median", "q3"])]
-    cols.append(rnd(F.col("max_value")).alias("max_value"))
-    return out.select(*cols)
+            stats[c]["points"] = F.percentile_approx(x, list(QUARTILES.values()), accuracy)
+    if approx:
+        out = _unpivot_stats(df, stats, types | {"points": "array<double>"})
+        out = out.withColumns({name: F.get("points", F.lit(i)) for i, name in enumerate(QUARTILES)})
+    else:
+        out = _unpivot_stats(df, stats, types).join(column_quartiles(df, columns), "column_name", "left")
+    shown = ["missing_pct", "min_value", *QUARTILES, "max_value"]
+    return out.select("column_name", *[(F.bround(c, digits) if digits is not None else F.col(c)).alias(c) for c in shown])
 
 
 def stack_values(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -151,15 +157,10 @@ def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     Rank 1 is the most frequent value; ties go to the smaller value (numeric order
     for numbers, code point order for text).
     """
-    freq = value_frequencies(df, columns)
-    by_col = Window.partitionBy("column_name")
-    ranked = Window.partitionBy("column_name").orderBy(
-        F.col("rows").desc(), F.col("num").asc_nulls_last(), F.col("value"))
-    return freq.select(
-        "column_name", "value", "rows",
-        F.count(F.lit(1)).over(by_col).alias("distinct_values"),
-        F.row_number().over(ranked).alias("rank"),
-    )
+    order = [F.col("rows").desc(), F.col("num").asc_nulls_last(), F.col("value")]
+    ranked = running_totals(value_frequencies(df, columns), ["column_name"], order, F.lit(1))
+    return ranked.select("column_name", "value", "rows", F.col("total").alias("distinct_values"),
+                         (F.col("before") + 1).cast("int").alias("rank"))
 
 
 def top_k_values(df: DataFrame, lists: dict[str, int], lower_case: tuple[str, ...] = ()) -> DataFrame:
@@ -180,27 +181,28 @@ def top_k_values(df: DataFrame, lists: dict[str, int], lower_case: tuple[str, ..
         "column_name", "rank", "value", "rows")
 
 
+def _with_column_totals(freq: DataFrame) -> DataFrame:
+    """Adds each column's present rows and distinct values: one broadcast row per column."""
+    totals = freq.groupBy("column_name").agg(F.sum("rows").alias("present"), F.count(F.lit(1)).alias("distinct_values"))
+    return freq.join(F.broadcast(totals), "column_name")
+
+
 def categorical_profile(df: DataFrame, columns: list[str]) -> DataFrame:
     """Per categorical column and present value: rows, share of present rows (1 dp),
     the column's missing share and its distinct count."""
     n_rows = df.count()
-    freq = value_frequencies(df, columns)
-    by_col = Window.partitionBy("column_name")
-    present = F.sum("rows").over(by_col)
-    return freq.select(
+    return _with_column_totals(value_frequencies(df, columns)).select(
         "column_name", "value", "rows",
-        F.bround(F.col("rows") * 100.0 / present, 1).alias("value_pct"),
-        ((F.lit(n_rows) - present) * 100.0 / F.lit(n_rows)).alias("missing_pct"),
-        F.count(F.lit(1)).over(by_col).alias("distinct_values"),
+        F.bround(F.col("rows") * 100.0 / F.col("present"), 1).alias("value_pct"),
+        ((F.lit(n_rows) - F.col("present")) * 100.0 / F.lit(n_rows)).alias("missing_pct"),
+        "distinct_values",
     )
 
 
 def category_share(df: DataFrame, columns: list[str]) -> DataFrame:
     """Share of present rows per value, per column (unrounded)."""
-    freq = value_frequencies(df, columns)
-    by_col = Window.partitionBy("column_name")
-    return freq.select("column_name", "value", "rows",
-                       (F.col("rows") * 100.0 / F.sum("rows").over(by_col)).alias("pct"))
+    return _with_column_totals(value_frequencies(df, columns)).select(
+        "column_name", "value", "rows", (F.col("rows") * 100.0 / F.col("present")).alias("pct"))
 
 
 def distinct_count_approx(df: DataFrame, log_size: int = 14) -> DataFrame:
@@ -216,11 +218,7 @@ def distinct_count_approx(df: DataFrame, log_size: int = 14) -> DataFrame:
 
 def center_stats(df: DataFrame, columns: list[str]) -> DataFrame:
     """Mean and exact (interpolated) quartiles per column, over present values."""
-    per = {}
-    for c in columns:
-        x = F.col(c).cast("double")
-        per[c] = {"n_values": F.count(x), "mean": F.avg(x),
-                  "_q": F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))}
-    out = _unpivot_stats(df, per, {"n_values": "bigint", "mean": "double", "_q": "array<double>"})
-    return out.select("column_name", "n_values", "mean",
-                      *[F.get(F.col("_q"), i).alias(n) for i, n in enumerate(["q1", "median", "q3"])])
+    per = {c: {"n_values": F.count(F.col(c)), "mean": F.avg(F.col(c).cast("double"))} for c in columns}
+    return (_unpivot_stats(df, per, {"n_values": "bigint", "mean": "double"})
+            .join(column_quartiles(df, columns), "column_name", "left")
+            .select("column_name", "n_values", "mean", *QUARTILES))

@@ -14,7 +14,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.derived import value_text
+from .ranks import quartiles, running_totals
 
 
 def _pearson(sxy: Column, sxx: Column, syy: Column, n: Column) -> Column:
@@ -70,23 +70,22 @@ def pair_correlation(df: DataFrame, x: str, y: str) -> DataFrame:
                       _pearson(F.col("sxy"), F.col("sxx"), F.col("syy"), F.col("n")).alias("r"))
 
 
-def linear_fits(specs: list[tuple[str, DataFrame, str, str]]) -> DataFrame:
-    """Least-squares line y = slope x + intercept for each (name, frame, y, x)."""
-    out = None
-    for name, frame, y, x in specs:
-        xs, ys = F.col(x).cast("double"), F.col(y).cast("double")
-        agg = frame.agg(F.regr_count(ys, xs).alias("n"), F.regr_sxy(ys, xs).alias("sxy"),
-                        F.regr_sxx(ys, xs).alias("sxx"), F.regr_syy(ys, xs).alias("syy"),
-                        F.regr_avgx(ys, xs).alias("mx"), F.regr_avgy(ys, xs).alias("my"))
-        ok = (F.col("n") >= 2) & (F.col("sxx") > 0)
-        slope = F.when(ok, F.col("sxy") / F.col("sxx"))
-        row = agg.select(
-            F.lit(name).alias("fit"), F.col("n").cast("bigint"), slope.alias("slope"),
-            F.when(ok, F.col("my") - slope * F.col("mx")).alias("intercept"),
-            F.when(ok & (F.col("syy") > 0),
-                   F.col("sxy") * F.col("sxy") / (F.col("sxx") * F.col("syy"))).alias("r2"))
-        out = row if out is None else out.unionByName(row)
-    return out
+def linear_fits(long: DataFrame, fits: list[str]) -> DataFrame:
+    """Least-squares line y = slope x + intercept of each of ``fits``, from a long table
+    (fit, x, y); one scan serves all."""
+    def of(fit: str, f) -> Column:
+        mine = F.col("fit") == fit
+        return f(F.when(mine, F.col("y")), F.when(mine, F.col("x")))
+
+    parts = {"n": F.regr_count, "sxy": F.regr_sxy, "sxx": F.regr_sxx, "syy": F.regr_syy, "mx": F.regr_avgx, "my": F.regr_avgy}
+    sums = long.agg(*[F.struct(F.lit(fit).alias("fit"), *[of(fit, f).alias(name) for name, f in parts.items()]).alias(str(i))
+                      for i, fit in enumerate(fits)])
+    ok = (F.col("n") >= 2) & (F.col("sxx") > 0)
+    slope = F.col("sxy") / F.col("sxx")
+    return sums.select(F.inline(F.array(*[F.col(str(i)) for i in range(len(fits))]))).select(
+        "fit", F.col("n").cast("bigint"), F.when(ok, slope).alias("slope"),
+        F.when(ok, F.col("my") - slope * F.col("mx")).alias("intercept"),
+        F.when(ok & (F.col("syy") > 0), F.col("sxy") * F.col("sxy") / (F.col("sxx") * F.col("syy"))).alias("r2"))
 
 
 def regression_bands(long: DataFrame, points: int = 100, z: float = 1.96) -> DataFrame:
@@ -117,39 +116,22 @@ def regression_bands(long: DataFrame, points: int = 100, z: float = 1.96) -> Dat
                     (F.col("fitted") + half).alias("high")))
 
 
-QUARTILE_POINTS = (0.25, 0.5, 0.75)
-
-
-def quartiles(x: Column) -> Column:
-    """Exact quartiles by linear interpolation between order statistics."""
-    return F.percentile(x, F.array(*[F.lit(p) for p in QUARTILE_POINTS]))
-
-
 def box_stats(long: DataFrame) -> DataFrame:
     """Box-plot numbers per (plot, grp) from a long table (plot, grp, value).
 
-    Pass one takes exact interpolated quartiles per group; pass two joins the
-    per-group fences back (one row per group) to find whiskers and outliers.
+    Rows are first counted per value, so a group that holds most rows moves only its
+    distinct values.  Whiskers and outliers follow from the same counts.
     """
-    data = long.filter(F.col("grp").isNotNull() & F.col("value").isNotNull())
-    q = data.groupBy("plot", "grp").agg(F.count(F.lit(1)).alias("n"),
-                                        quartiles(F.col("value")).alias("_q"))
-    q = q.select("plot", "grp", "n", *[F.get("_q", i).alias(c) for i, c in enumerate(["q1", "median", "q3"])])
-    iqr = F.col("q3") - F.col("q1")
-    fences = q.select("plot", "grp", (F.col("q1") - 1.5 * iqr).alias("lo"), (F.col("q3") + 1.5 * iqr).alias("hi"))
-    v = F.col("value")
-    w = data.join(fences, ["plot", "grp"]).groupBy("plot", "grp").agg(
-        F.min(F.when(v >= F.col("lo"), v)).alias("whisker_low"),
-        F.max(F.when(v <= F.col("hi"), v)).alias("whisker_high"),
-        F.count_if((v < F.col("lo")) | (v > F.col("hi"))).alias("outliers_fence"))
-    out = q.join(w, ["plot", "grp"])
-    outliers = F.col("outliers_fence")
-    return out.select("plot", "grp", F.col("n").cast("bigint"), "q1", "median", "q3",
-                      "whisker_low", "whisker_high", outliers.cast("bigint").alias("outliers"))
-
-
-def group_text(c: Column | str, dtype: str) -> Column:
-    return value_text(c, dtype)
+    group = ["plot", "grp"]
+    counts = (long.filter(F.col("grp").isNotNull() & F.col("value").isNotNull())
+              .groupBy(*group, "value").agg(F.count(F.lit(1)).alias("rows")))
+    ranked = running_totals(counts, group, [F.col("value")], F.col("rows"))
+    boxes = quartiles(ranked, group)
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    v, low, high = F.col("value"), F.col("q1") - reach, F.col("q3") + reach
+    return (ranked.join(boxes, group).groupBy(*group, "n", "q1", "median", "q3").agg(
+        F.min(F.when(v >= low, v)).alias("whisker_low"), F.max(F.when(v <= high, v)).alias("whisker_high"),
+        F.sum(F.when((v < low) | (v > high), F.col("rows")).otherwise(0)).alias("outliers")))
 
 
 def _edge(lo: Column, hi: Column, i: Column, bins: int) -> Column:
@@ -244,9 +226,10 @@ def pairwise_density(df: DataFrame, columns: list[str], bins: int = 10) -> DataF
             binned.append(F.lit(1).alias(f"b{i}"))
         else:
             binned.append(_bin_of(F.col(c).cast("double"), F.lit(lo), F.lit(hi), bins).alias(f"b{i}"))
-    b = df.select(*binned)
+    # Rows with the same bins everywhere are counted first, then expanded into pairs.
+    b = df.select(*binned).groupBy(*[f"b{i}" for i in range(len(columns))]).agg(F.count(F.lit(1)).alias("rows"))
     pairs = [F.struct(F.lit(columns[i]).alias("x"), F.lit(columns[j]).alias("y"),
-                      F.col(f"b{i}").alias("x_bin"), F.col(f"b{j}").alias("y_bin"))
+                      F.col(f"b{i}").alias("x_bin"), F.col(f"b{j}").alias("y_bin"), "rows")
              for i, j in combinations(range(len(columns)), 2)]
     return (b.select(F.inline(F.array(*pairs)))
-            .groupBy("x", "y", "x_bin", "y_bin").agg(F.count(F.lit(1)).alias("count")))
+            .groupBy("x", "y", "x_bin", "y_bin").agg(F.sum("rows").alias("count")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.derived import camera_total, value_text
@@ -33,44 +33,41 @@ def warranty_rating_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return stats.pair_correlation(variants(spark, folder), "warranty_months", "rating")
 
 
+FITS = ["price~ram_gb", "price~storage_gb", "rating~warranty_months", "review_count~discount"]
+
+
+def _fit_table(spark: SparkSession, folder: str) -> DataFrame:
+    """(fit, x, y): the points of every regression line, named 'y~x'; only positive discounts."""
+    discount = F.col("old_price") - F.col("price")
+    x_of = {"discount": F.when(discount > 0, discount)}
+    points = []
+    for fit in FITS:
+        y, x = fit.split("~")
+        points.append(F.struct(F.lit(fit).alias("fit"), x_of.get(x, F.col(x)).cast("double").alias("x"),
+                               F.col(y).cast("double").alias("y")))
+    return variants(spark, folder).select(F.inline(F.array(*points)))
+
+
 def linear_fits(spark: SparkSession, folder: str) -> DataFrame:
     """Regression lines: price on RAM and storage, reviews on discount, rating on warranty."""
-    v = variants(spark, folder)
-    disc = insights.with_discount(v).filter(F.col("discount") > 0)
-    return stats.linear_fits([
-        ("price~ram_gb", v, "price", "ram_gb"),
-        ("price~storage_gb", v, "price", "storage_gb"),
-        ("rating~warranty_months", v, "rating", "warranty_months"),
-        ("review_count~discount", disc, "review_count", "discount"),
-    ])
+    return stats.linear_fits(_fit_table(spark, folder), FITS)
 
 
 def regression_bands(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of ``linear_fits`` with their 95% confidence bands, 100 points each."""
-    def pair(fit: str, y: str, x: Column) -> Column:
-        return F.struct(F.lit(fit).alias("fit"), x.cast("double").alias("x"), F.col(y).cast("double").alias("y"))
-
-    discount = F.col("old_price") - F.col("price")
-    return stats.regression_bands(variants(spark, folder).select(F.inline(F.array(
-        pair("price~ram_gb", "price", F.col("ram_gb")),
-        pair("price~storage_gb", "price", F.col("storage_gb")),
-        pair("rating~warranty_months", "rating", F.col("warranty_months")),
-        pair("review_count~discount", "review_count", F.when(discount > 0, discount))))))
+    return stats.regression_bands(_fit_table(spark, folder))
 
 
 def box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Box-plot numbers: price by RAM, price by storage, reviews by discount flag."""
-    v = variants(spark, folder)
-    d = insights.with_discount(v)
-    long = reduce(DataFrame.unionByName, [
-        v.select(F.lit("price_by_ram").alias("plot"), value_text("ram_gb", "double").alias("grp"),
-                 F.col("price").cast("double").alias("value")),
-        v.select(F.lit("price_by_storage").alias("plot"), value_text("storage_gb", "double").alias("grp"),
-                 F.col("price").cast("double").alias("value")),
-        d.select(F.lit("reviews_by_discount").alias("plot"), value_text("has_discount", "boolean").alias("grp"),
-                 F.col("review_count").cast("double").alias("value")),
-    ])
-    return stats.box_stats(long)
+    def value(plot: str, group: str, dtype: str, y: str):
+        return F.struct(F.lit(plot).alias("plot"), value_text(group, dtype).alias("grp"), F.col(y).cast("double").alias("value"))
+
+    v = variants(spark, folder).withColumn("has_discount", F.col("old_price") > F.col("price"))
+    return stats.box_stats(v.select(F.inline(F.array(
+        value("price_by_ram", "ram_gb", "double", "price"),
+        value("price_by_storage", "storage_gb", "double", "price"),
+        value("reviews_by_discount", "has_discount", "boolean", "review_count")))))
 
 
 HIST_VARIABLES = ["warranty_months", "rating", "review_count", "battery_mah", "screen_inches",

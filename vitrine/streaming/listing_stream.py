@@ -19,6 +19,10 @@ from ..sources import messages as M
 from ..sources.tables import spread
 
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def stream_source_path(path: str) -> str:
     """A path the file stream source accepts: folders as they are; a single local
     file as a glob that matches only that file."""
@@ -106,16 +110,17 @@ def stream_replay(stream: DataFrame, output: str, quarantine: str, checkpoint: s
 
     Redelivered copies are dropped with streaming deduplication on msg_id (its
     state is partitioned by msg_id across the cluster and kept in the
-    checkpoint, so a restart neither repeats nor skips a record).
+    checkpoint, so a restart neither repeats nor skips a record).  A copy may come at any
+    time, so the state holds every msg_id; RocksDB keeps it on disk, not in memory.
     """
     deduped = stream.dropDuplicates(["msg_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        flagged = M.decode_listing_messages(batch, keep=("msg_id", "published_at", "value"), with_flag=True)
-        flagged = flagged.persist()
+        # Persisted first: the deduplication must run once a batch, also to see if it is empty.
+        flagged = M.decode_listing_messages(batch, keep=("msg_id", "published_at", "value"), with_flag=True).persist()
         try:
+            if flagged.isEmpty():
+                return
             flagged.filter("is_object").drop("is_object", "value").write.mode("overwrite").parquet(
                 batch_folder(output, batch_id))
             flagged.filter(~F.col("is_object")).select("msg_id", "value").write.mode("overwrite").parquet(
@@ -125,7 +130,13 @@ def stream_replay(stream: DataFrame, output: str, quarantine: str, checkpoint: s
 
     writer = (deduped.writeStream.queryName(query_name).foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
-    return _run(writer, bounded, timeout_seconds)
+    conf = stream.sparkSession.conf
+    before = conf.get(STATE_STORE_CONF)
+    conf.set(STATE_STORE_CONF, ROCKSDB)
+    try:
+        return _run(writer, bounded, timeout_seconds)
+    finally:
+        conf.set(STATE_STORE_CONF, before)
 
 
 def read_batches(spark: SparkSession, output: str) -> DataFrame:
