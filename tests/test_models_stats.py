@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from vitrine.operators import modeling
@@ -33,7 +34,7 @@ def test_product_split_keeps_products_together(spark, sf01):
 
 
 def test_decision_tree_beats_mean_and_floors(spark, sf01):
-    split = modeling.train_test_split(analysis.FT.feature_table(variant_reports.variants(spark, sf01)))
+    split = modeling.split_inputs(variant_reports.variants(spark, sf01)).persist()
     m, pred = modeling.fit_and_score(split, "decision_tree")
     rows = pred.collect()
     assert len(rows) == m["n_test"] and all(r["predicted"] >= 0 for r in rows)
@@ -45,6 +46,21 @@ def test_decision_tree_beats_mean_and_floors(spark, sf01):
     assert m["r2"] > 0
 
 
+def test_forest_ignores_how_rows_are_partitioned(spark, sf01, monkeypatch):
+    monkeypatch.setitem(modeling.MODELS, "random_forest", lambda: RandomForestRegressor(numTrees=5, maxDepth=6, seed=1))
+    rows = variant_reports.variants(spark, sf01)
+    a, b = (modeling.fit_and_score(modeling.split_inputs(df).persist(), "random_forest")[0]
+            for df in (rows.coalesce(1), rows.repartition(7)))
+    assert a["n_train"] == b["n_train"] and math.isclose(a["mae"], b["mae"], rel_tol=1e-9)
+
+
+def test_training_takes_brands_that_differ_only_in_accents(spark, sf01):
+    rows = variant_reports.variants(spark, sf01)
+    renamed = rows.withColumn("brand", F.when(F.length("name") % 2 == 0, "Mộ").otherwise("Mạ"))
+    m, pred = modeling.fit_and_score(modeling.split_inputs(renamed), "decision_tree", max_train_rows=50)
+    assert m["n_train"] == 50 and pred.count() == m["n_test"] > 0
+
+
 def test_approx_profile_within_rank_tolerance(spark, sf01):
     approx = {r["column_name"]: r for r in variant_reports.numeric_profile_approx(spark, sf01).collect()}
     pdf = pd.read_parquet(f"{sf01}/phone_variants.parquet", columns=NUMERIC_COLUMNS)

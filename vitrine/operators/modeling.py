@@ -10,21 +10,22 @@ import time
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor,
                                    RandomForestRegressor)
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .features import encode_features, indicator_columns, modelling_rows, predictor_columns
+from .features import NUMERIC_PREDICTORS, ONE_HOT, modelling_rows, numeric_predictors
 
 TEST_FRACTION = 1.0 / 3.0
 SEED = 42
 # MLlib's deepest allowed tree stands in for "grow to full depth".
 MAX_TREE_DEPTH = 30
-# Split statistics gathered per pass over the data: a larger budget grows more
-# nodes per pass, so deep trees need far fewer passes (jobs).
-TREE_MEMORY_MB = 1024
+# Session settings: memory for split statistics in each running task (more of it grows more
+# nodes per pass, so deep trees need fewer passes), and the partitions of the training rows.
+TREE_MEMORY_CONF, TREE_MEMORY_MB = "vitrine.training.memory.mb", 512
+TRAINING_PARTITIONS_CONF = "vitrine.training.partitions"
 
 
 def unit_hash(columns: list[str], seed: int) -> Column:
@@ -56,74 +57,99 @@ MODELS = {
     "boosted_trees": lambda: GBTRegressor(maxIter=100, maxDepth=6, stepSize=0.3, lossType="squared",
                                           maxBins=64, seed=SEED),
     # One tree grown as deep as MLlib allows.
-    "decision_tree": lambda: DecisionTreeRegressor(maxDepth=MAX_TREE_DEPTH, maxBins=64, seed=SEED,
-                                                   maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True),
+    "decision_tree": lambda: DecisionTreeRegressor(maxDepth=MAX_TREE_DEPTH, maxBins=64, seed=SEED, cacheNodeIds=True),
     # 100 bootstrapped full-depth trees, every feature considered at each split.
     "random_forest": lambda: RandomForestRegressor(numTrees=100, maxDepth=MAX_TREE_DEPTH, maxBins=64,
                                                    featureSubsetStrategy="all", bootstrap=True,
-                                                   subsamplingRate=1.0, seed=SEED,
-                                                   maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True),
+                                                   subsamplingRate=1.0, seed=SEED, cacheNodeIds=True),
 }
 
 
-def assemble(features: DataFrame) -> DataFrame:
-    cols = [c for c in predictor_columns(features) if c != "is_test"]
-    vec = VectorAssembler(inputCols=cols, outputCol="features")
-    prepared = features.select(*[F.col(c).cast("double").alias(c) for c in cols],
-                               F.col("price").cast("double").alias("label"),
-                               F.col("price").alias("actual"), "is_test")
-    return vec.transform(prepared).select("features", "label", "actual", "is_test")
+def regressor(spark: SparkSession, model: str):
+    return MODELS[model]().setLabelCol("price").setFeaturesCol("features").setMaxMemoryInMB(
+        int(spark.conf.get(TREE_MEMORY_CONF, str(TREE_MEMORY_MB))))
 
 
-def fit_and_score(features_split: DataFrame, model: str) -> tuple[dict, DataFrame]:
-    """Train one model on the training rows; score floored predictions on the test rows.
+def encoder() -> Pipeline:
+    """Numeric predictors and one-hot categories as one sparse vector, however many brands
+    there are.  A missing or unknown category has no mark."""
+    codes, marks = [f"{c}_code" for c in ONE_HOT], [f"{c}_marks" for c in ONE_HOT]
+    return Pipeline(stages=[
+        StringIndexer(inputCols=ONE_HOT, outputCols=codes, stringOrderType="alphabetAsc", handleInvalid="keep"),
+        OneHotEncoder(inputCols=codes, outputCols=marks),
+        VectorAssembler(inputCols=[*NUMERIC_PREDICTORS, *marks], outputCol="features")])
 
-    Returns the metrics row (as a dict) and the (model, actual, predicted) rows.
+
+def in_fixed_order(rows: DataFrame) -> DataFrame:
+    """The rows in partitions and an order that follow from their values alone.
+
+    Bootstrap samples are drawn by position, so a forest is repeatable only if positions
+    are.  One partition per core by default; ``vitrine.training.partitions`` sets another
+    number.
+    """
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get(TRAINING_PARTITIONS_CONF, str(spark.sparkContext.defaultParallelism)))
+    return rows.repartition(partitions, *rows.columns).sortWithinPartitions(*rows.columns)
+
+
+def model_inputs(variants: DataFrame) -> DataFrame:
+    """Price, predictors and categories of every complete row, in a fixed order."""
+    return in_fixed_order(numeric_predictors(modelling_rows(variants), "name", "price", *ONE_HOT))
+
+
+def fit_and_score(split: DataFrame, model: str, max_train_rows: int | None = None) -> tuple[dict, DataFrame]:
+    """Train one model on the training rows of ``split`` (encoded, with ``is_test``); score
+    floored predictions on the test rows.
+
+    ``max_train_rows`` bounds the training rows to those with the smallest hashes; without
+    it all are used.  Returns the metrics row (as a dict) and the (model, actual,
+    predicted) rows.
     """
-    data = assemble(features_split)
-    train = data.filter(~F.col("is_test"))
-    test = data.filter(F.col("is_test"))
+    train = split.filter(~F.col("is_test"))
+    if max_train_rows is not None:
+        picked = [c for c in train.columns if c != "features"]
+        train = train.orderBy(F.xxhash64(*picked), *picked).limit(max_train_rows)
     start = time.perf_counter()
-    fitted = MODELS[model]().setLabelCol("label").setFeaturesCol("features").fit(train)
+    fitted = regressor(split.sparkSession, model).fit(train)
     fit_seconds = time.perf_counter() - start
-    pred = fitted.transform(test).select(
-        F.lit(model).alias("model"), F.col("actual").cast("bigint").alias("actual"),
+    pred = fitted.transform(split.filter("is_test")).select(
+        F.lit(model).alias("model"), F.col("price").cast("bigint").alias("actual"),
         F.greatest(F.coalesce(F.col("prediction"), F.lit(0.0)), F.lit(0.0)).alias("predicted"))
     m = metrics(pred).first().asDict()
     m.update(model=model, n_train=train.count(), fit_seconds=fit_seconds)
     return m, pred
 
 
+def split_inputs(variants: DataFrame) -> DataFrame:
+    """Encoded modelling rows with ``is_test``, ready for ``fit_and_score``."""
+    rows = train_test_split(model_inputs(variants))
+    return encoder().fit(rows).transform(rows).select("name", "price", "is_test", "features")
+
+
 #: Values a listing must have to be priced; the model has seen no row without them.
 NEEDED_TO_PRICE = ["rating", "review_count", "ram_gb", "storage_gb", "battery_mah", "brand", "screen_inches",
                    "refresh_hz", "panel_type", "sim_count", "battery_type", "charging_watts"]
 
 
-def save_price_model(variants: DataFrame, path: str, model: str = "boosted_trees") -> dict[str, tuple[str, str]]:
-    """Train a price model on all modelling rows and save it with its encoding to ``path``.
-
-    Returns the indicator columns that rows to be priced must be encoded with.
-    """
-    rows = modelling_rows(variants).persist()
-    indicators = indicator_columns(rows)
-    features = encode_features(rows, indicators)
-    encoder = VectorAssembler(inputCols=predictor_columns(features), outputCol="features")
-    fitted = Pipeline(stages=[encoder, MODELS[model]().setLabelCol("price").setFeaturesCol("features")]).fit(features)
-    fitted.write().overwrite().save(path)
+def save_price_model(variants: DataFrame, path: str, model: str = "boosted_trees") -> None:
+    """Train a price model on all modelling rows and save it with its encoding to ``path``."""
+    rows = model_inputs(variants).persist()
+    encoding = encoder().fit(rows)
+    fitted = regressor(variants.sparkSession, model).fit(encoding.transform(rows))
+    PipelineModel(stages=[*encoding.stages, fitted]).write().overwrite().save(path)
     rows.unpersist()
-    return indicators
 
 
-def price_listings(listings: DataFrame, path: str, indicators: dict[str, tuple[str, str]]) -> DataFrame:
+def price_listings(listings: DataFrame, path: str) -> DataFrame:
     """Predicted price, at least 0, of every variant row by the model saved at ``path``.
 
     Rows that lack a value the model needs get null.
     """
     keys = ("msg_id", "variant_index", "url", "price")
     complete = reduce(Column.__and__, [F.col(c).isNotNull() for c in NEEDED_TO_PRICE])
-    rows = encode_features(listings.withColumn("complete", complete), indicators, keep=(*keys, "complete"))
+    rows = numeric_predictors(listings, *keys, *ONE_HOT, complete.alias("complete"))
     # The encoder takes no nulls; what stands in for them is never reported.
-    scored = PipelineModel.load(path).transform(rows.fillna(0, subset=[c for c in NEEDED_TO_PRICE if c in rows.columns]))
+    scored = PipelineModel.load(path).transform(rows.fillna(0, subset=NUMERIC_PREDICTORS))
     return scored.select(*keys, F.when(F.col("complete"), F.greatest("prediction", F.lit(0.0))).alias("predicted_price"))
 
 

@@ -140,8 +140,8 @@ def save_feature_table(spark: SparkSession, folder: str, target: str | None = No
 def price_current_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated price of every variant now in the shop, by the saved boosted-trees model."""
     path = output_path(spark, "price_model", folder_key(folder))
-    indicators = modeling.save_price_model(variants(spark, folder), path)
-    return modeling.price_listings(current_catalog(spark, folder), path, indicators)
+    modeling.save_price_model(variants(spark, folder), path)
+    return modeling.price_listings(current_catalog(spark, folder), path)
 
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,13 +154,8 @@ def product_holdout_split(spark: SparkSession, folder: str) -> DataFrame:
     return modeling.product_holdout_split(deduplicate(variants(spark, folder)))
 
 
-def _split_features(spark: SparkSession, folder: str) -> DataFrame:
-    feats = FT.feature_table(variants(spark, folder))
-    return modeling.train_test_split(feats)
-
-
 def _fit(spark: SparkSession, folder: str, model: str) -> DataFrame:
-    split = _split_features(spark, folder).persist()
+    split = modeling.split_inputs(variants(spark, folder)).persist()
     m, _ = modeling.fit_and_score(split, model)
     split.unpersist()
     return spark.createDataFrame(
@@ -185,7 +180,7 @@ def fit_random_forest(spark: SparkSession, folder: str) -> DataFrame:
 
 def _all_models(spark: SparkSession, folder: str) -> tuple[list[dict], list[DataFrame]]:
     # Kept for the predictions, which are computed when the caller reads them.
-    split = _split_features(spark, folder).persist()
+    split = modeling.split_inputs(variants(spark, folder)).persist()
     out = [modeling.fit_and_score(split, m) for m in modeling.MODELS]
     return [m for m, _ in out], [p for _, p in out]
 
