@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from vitrine.llm.decontamination import without_benchmark_passages
 from vitrine.llm.near_duplicates import one_of_each_family
 from vitrine.llm.quality import fit_quality, quality_of
-from vitrine.llm.scratch import Scratch
+from vitrine.sources.scratch import Scratch
 from vitrine.llm.source_mixing import mix_sources
 from vitrine.llm.toxicity import fit_toxicity, toxicity_of
 from vitrine.sources.tables import read_table

@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from vitrine.llm import language_model as lm
-from vitrine.llm.scratch import Scratch
+from vitrine.sources.scratch import Scratch
 
 
 def tokens_of(text):

@@ -23,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .scratch import Scratch, file_store
+from ..sources.scratch import Scratch
+from .stores import file_store
 from .words import BLOCK_BYTES, mix, word_blocks
 
 BEGIN, END = (int(x) for x in mix(np.array([11, 12], dtype=np.uint64)))

@@ -20,7 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .scratch import Scratch, file_store
+from ..sources.scratch import Scratch
+from .stores import file_store
 
 DICTIONARY_FRAME = 0x184D2A5D
 RECORD_ID = "urn:page:"
