@@ -18,42 +18,50 @@ def tokens_of(text):
     return [*re.findall(r"[^\x20\x09-\x0D]+", text), "</s>"]
 
 
-def by_hand(train, texts):
+def by_hand(train, texts, order):
     """(n_tokens, n_known, base, score) per text, straight from the definition."""
     words = Counter(w for t in train for w in tokens_of(t))
-    pairs = Counter(p for t in train for p in zip(["<s>", *tokens_of(t)], tokens_of(t)))
-    total, left = Counter(), Counter()
+    counts = defaultdict(Counter)
+    for t in train:
+        t = ["<s>", *tokens_of(t)]
+        for i in range(1, len(t)):
+            run = tuple(t[max(0, i - order + 1):i + 1])
+            counts[len(run)][run] += 1
+    for k in range(order, 1, -1):
+        for run in counts[k]:
+            counts[k - 1][run[1:]] += 1
     of = defaultdict(list)
-    for (v, w), n in pairs.items():
-        total[v] += n
-        left[w] += 1
-        of[v].append(n)
+    for k in range(1, order + 1):
+        for run, n in counts[k].items():
+            of[run[:-1]].append(n)
 
     def off(counts):
         n = Counter(counts)
         y = n[1] / (n[1] + 2 * n[2])
         return [0, 1 - 2 * y * n[2] / n[1], 2 - 3 * y * n[3] / n[2], 3 - 4 * y * n[4] / n[3]]
 
-    d2, d1 = off(pairs.values()), off(left.values())
-    assert all(0 <= x <= i for d in (d1, d2) for i, x in enumerate(d))
-    rest1 = sum(d1[min(n, 3)] for n in left.values()) / len(pairs)
+    d = {k: off(counts[k].values()) for k in range(1, order + 1)}
+    assert all(0 <= x <= i for off in d.values() for i, x in enumerate(off))
     out = []
     for text in texts:
         base = score = 0.0
-        t = tokens_of(text)
-        for v, w in zip(["<s>", *t], t):
-            base += math.log10((words[w] + 0.1) / (words.total() + 0.1 * (len(words) + 1)))
-            p = max(left[w] - d1[min(left[w], 3)], 0) / len(pairs) + rest1 / (len(words) + 1)
-            if total[v]:
-                n = pairs[v, w]
-                p = (n - d2[min(n, 3)]) / total[v] + sum(d2[min(x, 3)] for x in of[v]) / total[v] * p
+        t = ["<s>", *tokens_of(text)]
+        for i in range(1, len(t)):
+            base += math.log10((words[t[i]] + 0.1) / (words.total() + 0.1 * (len(words) + 1)))
+            p = 1 / (len(words) + 1)
+            for k in range(1, min(order, i + 1) + 1):
+                run = tuple(t[i - k + 1:i + 1])
+                if total := sum(of.get(run[:-1], [])):
+                    n = counts[k][run]
+                    p = (n - d[k][min(n, 3)]) / total + sum(d[k][min(x, 3)] for x in of[run[:-1]]) / total * p
             score += math.log10(p)
-        out.append((len(t), sum(words[w] > 0 for w in t), base, score))
+        out.append((len(t) - 1, sum(words[w] > 0 for w in t[1:]), base, score))
     return out
 
 
-def test_equals_dictionaries(spark, monkeypatch):
-    monkeypatch.setattr(lm, "PAIRS_PER_FILE", 500)
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_equals_dictionaries(spark, monkeypatch, order):
+    monkeypatch.setattr(lm, "GRAMS_PER_FILE", 500)
     monkeypatch.setattr(lm, "WORDS_PER_FILE", 50)
     rng = random.Random(1)
     words = [f"w{i}" for i in range(150)]
@@ -61,15 +69,25 @@ def test_equals_dictionaries(spark, monkeypatch):
     unseen = ["W1 w2\nnever w3", "", None, "w1 " * 3000]
     scratch = Scratch(spark, "test-model")
     model = lm.fit_language_model(spark.createDataFrame([(t,) for t in [*texts, None]], "text string").repartition(3),
-                                  scratch.path("model"), scratch)
-    assert model.pair_files > 3 and model.word_files > 1
+                                  scratch.path("model"), scratch, order=order)
+    assert model.gram_files > 3 and model.word_files > 1
     df = spark.createDataFrame(list(enumerate([*unseen, *texts])), "doc_id long, text string")
     got = {r.doc_id: r for r in lm.score_texts(df, model).collect()}
-    for i, want in enumerate(by_hand([*texts, None], [*unseen, *texts])):
+    for i, want in enumerate(by_hand([*texts, None], [*unseen, *texts], order)):
         assert (got[i].n_tokens, got[i].n_known) == want[:2]
         assert (got[i].base_score, got[i].score) == pytest.approx(want[2:], rel=1e-9)
 
 
+def test_order_of_common_pairs_matters(spark):
+    """Both texts are made of the same known pairs; only one has known runs of three."""
+    scratch = Scratch(spark, "test-model")
+    train = spark.createDataFrame([("a b c",), ("d b e",)] * 20, "text string")
+    model = lm.fit_language_model(train, scratch.path("model"), scratch)
+    df = spark.createDataFrame([(1, "a b c"), (2, "a b e")], "doc_id long, text string")
+    real, salad = (r.score for r in lm.score_texts(df, model).orderBy("doc_id").collect())
+    assert real > salad + 0.5
+
+
 def test_nothing_to_learn_from(spark):
     scratch = Scratch(spark, "test-model")
     none = spark.createDataFrame([], "doc_id long, text string")

@@ -1,12 +1,12 @@
-"""Perplexity under a word-pair model with interpolated modified Kneser-Ney smoothing.
+"""Perplexity under an n-gram model with interpolated modified Kneser-Ney smoothing.
 
-Spark counts words and word pairs over all training texts.  The counts are written as
-arrays sorted by hash, in files of bounded size; workers map these files into memory and
-look up whole blocks of text at once, so a worker's own memory does not grow with the
-model.
+Spark counts words and runs of up to ``order`` words over all training texts.  The counts
+are written as arrays sorted by hash, in files of bounded size; workers map these files
+into memory and look up whole blocks of text at once, so a worker's own memory does not
+grow with the model.
 
-Pairs are kept as two 32-bit word codes.  A few words in a very large vocabulary share a
-code; that blurs their pair counts a little.  Single words are counted by full hashes.
+A run is known by a hash of its context and its last word, a context by a hash of its own
+words; both have 63 bits, and the last bit marks contexts made of frequent words only.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ import os
 import shutil
 import tempfile
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +26,16 @@ from pyspark.sql import functions as F
 
 from ..sources.scratch import Scratch
 from .stores import file_store
-from .words import BLOCK_BYTES, mix, word_blocks
+from .words import BLOCK_BYTES, MULTIPLIER, mix, word_blocks
 
 BEGIN, END = (int(x) for x in mix(np.array([11, 12], dtype=np.uint64)))
-#: Tokens whose pairs a task counts before it passes them on.
-COUNT_TOKENS = 4 << 20
-#: Training tokens per file of pair counts, words per file of word counts.
-PAIRS_PER_FILE, WORDS_PER_FILE = 2 << 20, 4 << 20
-#: Contexts with at least this share of all tokens are spread over the files by word.
-HOT_SHARE = 1e-4
+MARK = np.uint64(1)
+#: Tokens whose runs a task counts before it passes them on.
+COUNT_TOKENS = 2 << 20
+#: Training tokens per file of run counts, words per file of word counts.
+GRAMS_PER_FILE, WORDS_PER_FILE = 1 << 20, 4 << 20
+#: A word is frequent with at least this share of all tokens and of a file.
+HOT_SHARE, HOT_FILE_SHARE = 1e-4, 1 / 64
 
 
 def token_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -43,13 +45,38 @@ def token_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         yield block.row, block.first + np.arange(len(block.first)), tokens
 
 
-def pair_codes(offsets: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """Context code and word code of every token in one 64-bit integer."""
-    code = tokens >> np.uint64(32)
-    before = np.empty_like(code)
-    before[1:] = code[:-1]
-    before[offsets[:-1]] = np.uint64(BEGIN) >> np.uint64(32)
-    return before << np.uint64(32) | code
+def joined(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Code of the run that ``word`` makes with its context; marked if both are."""
+    return mix(context * MULTIPLIER + word) & ~MARK | context & word & MARK
+
+
+def gram_columns(offsets: np.ndarray, tokens: np.ndarray, hot: np.ndarray, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Length of the longest run that ends at each token, and the codes of the ``order``
+    words up to the token, in text order.  A text's beginning counts as one word; what
+    stands before it in other columns means nothing."""
+    begins = offsets[:-1]
+    padded = np.insert(tokens, begins, np.uint64(BEGIN))
+    frequent = hot[np.minimum(np.searchsorted(hot, padded), len(hot) - 1)] == padded
+    codes = padded & ~MARK | frequent.astype(np.uint64)
+    text = np.repeat(np.arange(len(begins)), np.diff(offsets))
+    place = np.arange(len(tokens))
+    at = place + text + 1
+    return np.minimum(place - begins[text] + 2, order), [codes[np.maximum(at - i, 0)] for i in reversed(range(order))]
+
+
+def gram_keys(columns: list[np.ndarray]) -> tuple[np.ndarray | None, np.ndarray]:
+    """Codes of the contexts and of the whole runs with these words; a single word has no context."""
+    context, run = None, columns[0]
+    for word in columns[1:]:
+        context, run = run, joined(run, word)
+    return context, run
+
+
+def gram_files(context: np.ndarray | None, keys: np.ndarray, files: int) -> np.ndarray:
+    """The file of each run: that of its context, unless the context is marked as frequent."""
+    if context is not None:
+        keys = np.where(context & MARK, keys, context)
+    return (mix(keys) % np.uint64(files)).astype(np.int64)
 
 
 def discounts(counts_of_counts: list[int]) -> np.ndarray:
@@ -64,32 +91,79 @@ def discounts(counts_of_counts: list[int]) -> np.ndarray:
     return np.where((out >= 0) & (out <= [0, 1, 2, 3]), out, plain)
 
 
-def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
+def sum_by_key(keys: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(place of one entry of each key, sums of its counts), by key."""
+    order = np.argsort(keys)
+    keys = keys[order]
     start = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, np.int64)
-    return keys[start], np.add.reduceat(counts, start) if len(start) else counts
+    return order[start], *(np.add.reduceat(c[order], start) if len(start) else c for c in counts)
+
+
+def _by_file(file: np.ndarray, files: int, *columns: np.ndarray) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """(file, its entries column by column) for every file that has some."""
+    order = np.argsort(file.astype(np.min_scalar_type(files)), kind="stable")
+    edges = np.searchsorted(file[order], np.arange(files + 1))
+    columns = [c[order] for c in columns]
+    for i in np.flatnonzero(np.diff(edges)):
+        yield int(i), [c[edges[i]:edges[i + 1]] for c in columns]
+
+
+def narrow(counts: np.ndarray) -> np.ndarray:
+    """The same counts in the smallest type that holds the largest."""
+    return counts.astype(np.min_scalar_type(int(counts.max()) if len(counts) else 0))
 
 
-def _write_arrays(folder: str, name: str, *arrays: np.ndarray) -> None:
-    """Write arrays one after the other; a repeated task replaces the file by an equal one."""
+def packed(columns: list[np.ndarray], n: np.ndarray) -> bytes:
+    """Runs and their counts as bytes: each different word once, then numbers of words."""
+    words, at = np.unique(np.concatenate(columns), return_inverse=True)
+    at, n = narrow(at), narrow(n)
+    head = np.array([len(words), len(n), at.itemsize, n.itemsize], np.int64)
+    return b"".join(x.tobytes() for x in (head, words, at, n))
+
+
+def unpacked(data: pa.Buffer) -> tuple[np.ndarray, np.ndarray]:
+    """(words of the runs by column, counts)"""
+    words, runs, size, n_size = np.frombuffer(data, np.int64, 4).tolist()
+    n = np.frombuffer(data, f"u{n_size}", runs, data.size - runs * n_size)
+    at = np.frombuffer(data, f"u{size}", (data.size - runs * n_size - 32 - 8 * words) // size, 32 + 8 * words)
+    return np.frombuffer(data, np.uint64, words, 32)[at].reshape(-1, runs), n.astype(np.int64)
+
+
+def _dealt_grams(columns: list[np.ndarray], n: np.ndarray, files: int) -> Iterator[tuple[int, bytes]]:
+    """Add up equal runs and deal them to their files."""
+    context, keys = gram_keys(columns)
+    file = gram_files(context, keys, files)
+    one, n = sum_by_key(keys, n)
+    for i, (n, *part) in _by_file(file[one], files, n, *(c[one] for c in columns)):
+        yield i, packed(part, n)
+
+
+def _write_arrays(folder: str, name: str, keys: np.ndarray, *counts: np.ndarray) -> None:
+    """Write sorted keys and their counts, each in the smallest type that holds its largest;
+    a repeated task replaces the file by an equal one."""
     store, root = file_store(folder)
     store.create_dir(root, recursive=True)
+    counts = [narrow(c) for c in counts]
     own = f"{root}/{name}.{os.getpid()}.{np.random.default_rng().integers(1 << 60)}"
     with store.open_output_stream(own, compression=None) as out:
-        for array in arrays:
-            out.write(np.ascontiguousarray(array).tobytes())
+        out.write(np.array([len(keys), *(c.itemsize for c in counts)], np.int64).tobytes())
+        for array in (keys, *counts):
+            out.write(array.tobytes() + bytes(-array.nbytes % 8))
     store.move(own, f"{root}/{name}")
 
 
 _copies: dict[str, str] = {}
 
 
-def _mapped(folder: str, name: str, *kinds: str) -> list[np.ndarray]:
-    """Map the arrays of a file; a store that is not a local file system is copied first."""
-    from pyarrow.fs import LocalFileSystem
+@lru_cache(maxsize=4096)
+def _mapped(folder: str, name: str, counts: int) -> list[np.ndarray]:
+    """Map the keys and counts of a file; a store that is not a local file system is copied
+    first.  Files without entries need not exist."""
+    from pyarrow.fs import FileType, LocalFileSystem
     store, root = file_store(folder)
     path = f"{root}/{name}"
+    if store.get_file_info(path).type == FileType.NotFound:
+        return [np.zeros(0, np.uint64)] * (counts + 1)
     if not isinstance(store, LocalFileSystem):
         if path not in _copies:
             own = tempfile.mkdtemp(prefix="language-model-")
@@ -98,11 +172,12 @@ def _mapped(folder: str, name: str, *kinds: str) -> list[np.ndarray]:
                 shutil.copyfileobj(source, out, 1 << 24)
             _copies[path] = f"{own}/part"
         path = _copies[path]
-    n = os.path.getsize(path) // sum(np.dtype(k).itemsize for k in kinds)
-    out, at = [], 0
-    for kind in kinds:
-        out.append(np.memmap(path, kind, "r", at, (n,)) if n else np.zeros(0, kind))
-        at += n * np.dtype(kind).itemsize
+    data = np.memmap(path, np.uint8, "r").view(np.ndarray)
+    n, *sizes = data[:8 * (counts + 1)].view(np.int64).tolist()
+    out, at = [], 8 * (counts + 1)
+    for size in (8, *sizes):
+        out.append(data[at:at + n * size].view(f"u{size}"))
+        at += n * size + -n * size % 8
     return out
 
 
@@ -111,30 +186,28 @@ class LanguageModel:
     """Where the count files are, and the few numbers that hold for all of them."""
 
     folder: str
+    order: int
     tokens: int
     words: int
-    pair_files: int
+    gram_files: int
     word_files: int
-    hot: np.ndarray            # codes of contexts that are spread by word, sorted
-    pair_discounts: np.ndarray
-    word_discounts: np.ndarray
-    pair_kinds: int            # different pairs
-    word_rest: float           # share of the lowest level that is left for any word
-
-    def pair_file(self, pairs: np.ndarray) -> np.ndarray:
-        context = pairs >> np.uint64(32)
-        at = np.minimum(np.searchsorted(self.hot, context), len(self.hot) - 1)
-        return (mix(np.where(self.hot[at] == context, pairs, context)) % np.uint64(self.pair_files)).astype(np.int64)
-
-
-def _looked_up(folder: str, kind: str, files: int, file: np.ndarray, keys: np.ndarray, *kinds: str) -> list[np.ndarray]:
-    """Values of sorted ``keys`` in the files that hold them; 0 where a key is missing."""
-    out = [np.zeros(len(keys), k) for k in kinds]
-    order = np.argsort(file, kind="stable")
+    hot: np.ndarray            # hashes of frequent words, sorted
+    discounts: dict[int, np.ndarray] = field(default_factory=dict)  # by length of the run
+    pair_kinds: int = 0        # different pairs
+    word_rest: float = 1.0     # share of the lowest level that is left for any word
+
+    def files(self, length: int) -> int:
+        return self.gram_files if length > 1 else self.word_files
+
+
+def _looked_up(folder: str, kind: str, files: int, file: np.ndarray, keys: np.ndarray, counts: int = 1) -> list[np.ndarray]:
+    """Counts of sorted ``keys`` in the files that hold them; 0 where a key is missing."""
+    out = [np.zeros(len(keys), np.int64) for _ in range(counts)]
+    order = np.argsort(file.astype(np.min_scalar_type(files)), kind="stable")
     edges = np.searchsorted(file[order], np.arange(files + 1))
     for number in np.flatnonzero(np.diff(edges)):
         mine = order[edges[number]:edges[number + 1]]
-        known, *values = _mapped(folder, f"{kind}-{number}", "uint64", *kinds)
+        known, *values = _mapped(folder, f"{kind}-{number}", counts)
         if len(known):
             at = np.minimum(np.searchsorted(known, keys[mine]), len(known) - 1)
             hit = known[at] == keys[mine]
@@ -143,11 +216,16 @@ def _looked_up(folder: str, kind: str, files: int, file: np.ndarray, keys: np.nd
     return out
 
 
-def fit_language_model(docs: DataFrame, folder: str, scratch: Scratch, text_col: str = "text") -> LanguageModel:
-    """Count all words and word pairs of ``docs`` and write the model to ``folder``.
+def fit_language_model(docs: DataFrame, folder: str, scratch: Scratch, text_col: str = "text", order: int = 3) -> LanguageModel:
+    """Count all words and runs of up to ``order`` words (at least 2) of ``docs`` and write
+    the model to ``folder``.
 
-    Null texts are empty.  An empty table gives a model in which every word is unknown.
+    The longest runs, and those at the beginning of a text, count as often as they occur;
+    shorter ones as often as different words stand before them.  Null texts are empty.  An
+    empty table gives a model in which every word is unknown.
     """
+    if order < 2:
+        raise ValueError("order must be at least 2")
     texts = docs.select(F.col(text_col).alias("text"))
 
     def count_words(batches):
@@ -169,85 +247,102 @@ def fit_language_model(docs: DataFrame, folder: str, scratch: Scratch, text_col:
     words = scratch.save(texts.mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     # At most 1 / HOT_SHARE words can be this frequent.
-    hot = [r["word"] for r in words.where(F.col("n") >= max(1.0, HOT_SHARE * total)).select("word").collect()] if total > 1 / HOT_SHARE else []
-    hot_codes = np.unique(np.array([*hot, np.uint64(BEGIN).view(np.int64)], dtype=np.int64).view(np.uint64) >> np.uint64(32))
-    pair_files, word_files = total // PAIRS_PER_FILE + 1, kinds // WORDS_PER_FILE + 1
-    model = LanguageModel(folder, total, kinds, pair_files, word_files, hot_codes, np.zeros(4), np.zeros(4), 0, 1.0)
-
-    def count_pairs(batches):
+    often = max(HOT_SHARE * total, HOT_FILE_SHARE * GRAMS_PER_FILE)
+    hot = [r["word"] for r in words.where(F.col("n") >= often).select("word").collect()]
+    model = LanguageModel(folder, order, total, kinds, total // GRAMS_PER_FILE + 1, kinds // WORDS_PER_FILE + 1,
+                          np.unique(np.array([*hot, np.uint64(BEGIN).view(np.int64)], dtype=np.int64).view(np.uint64)))
+
+    # Rows of kind "runs" are still to be added up, by length and file; "contexts" are sums
+    # of frequent contexts from one file; "kinds" tell how many runs have counts of 1 to 4.
+    names = ["kind", "length", "file", "data", "n1", "n2", "n3", "n4", "more", "all"]
+    shape = "kind string, length int, file int, data binary, n1 long, n2 long, n3 long, n4 long, more long, all long"
+    schema = pa.schema([("kind", pa.string()), ("length", pa.int32()), ("file", pa.int32()), ("data", pa.binary()),
+                        *((name, pa.int64()) for name in names[4:])])
+
+    def count_runs(batches):
         held, size = [], 0
         for batch in batches:
             for _, offsets, tokens in token_blocks(batch.column(0)):
-                held.append(pair_codes(offsets, tokens))
+                held.append(gram_columns(offsets, tokens, model.hot, order))
                 size += len(tokens)
                 if size > COUNT_TOKENS:
-                    yield pair_rows(held)
+                    yield from run_rows(held)
                     held, size = [], 0
         if held:
-            yield pair_rows(held)
-
-    def pair_rows(held):
-        """One row per file: its pairs in order, context, word and count apart."""
-        pairs, n = np.unique(np.concatenate(held), return_counts=True)
-        file = model.pair_file(pairs)
-        order = np.argsort(file, kind="stable")
-        edges = np.searchsorted(file[order], np.arange(pair_files + 1))
-        used = np.flatnonzero(np.diff(edges))
-        parts = [order[edges[i]:edges[i + 1]] for i in used]
-        columns = ((pairs >> np.uint64(32)).astype(np.uint32), pairs.astype(np.uint32), n.astype(np.uint32))
-        return pa.RecordBatch.from_arrays(
-            [pa.array(used.astype(np.int32)), *(pa.array([c[p].tobytes() for p in parts], pa.binary()) for c in columns)],
-            names=["file", "context", "word", "n"])
-
-    def merge_pairs(table: pa.Table) -> pa.Table:
-        """Sum the counts of one file, write it, and pass on what the contexts and words add up to."""
-        context, word, n = (np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table[c]]).astype(np.uint64)
-                            for c in ("context", "word", "n"))
-        pairs, n = _sum_by_key(context << np.uint64(32) | word, n)
-        _write_arrays(folder, f"pairs-{table['file'][0].as_py()}", pairs, n.astype(np.uint32))
-        context = pairs >> np.uint64(32)
-        start = np.flatnonzero(np.r_[True, context[1:] != context[:-1]])
-        sums = [np.add.reduceat(x.astype(np.int64), start) for x in (n, n == 1, n == 2, n > 2)]
-        followers, left = np.unique(pairs & np.uint64(0xFFFFFFFF), return_counts=True)
-        kinds = [int((n == k).sum()) for k in (1, 2, 3, 4)]
-        rows = [(np.full(len(start), 0), context[start], *sums), (np.full(len(followers), 1), followers, left, *[np.zeros_like(left)] * 3),
-                (np.array([2]), np.array([0]), *[np.array([k]) for k in kinds])]
-        return pa.table({name: np.concatenate([np.asarray(r[i]).astype(np.int64) for r in rows])
-                         for i, name in enumerate(["kind", "code", "a", "b", "c", "d"])})
-
-    shape = "kind long, code long, a long, b long, c long, d long"
-    merged = scratch.save(texts.mapInArrow(count_pairs, "file int, context binary, word binary, n binary")
-                          .groupBy("file").applyInArrow(merge_pairs, shape), "pair-sums")
-    model.pair_discounts = discounts([x or 0 for x in merged.where("kind = 2").agg(*[F.sum(c) for c in "abcd"]).first()])
-    codes = scratch.save(merged.where("kind < 2").groupBy("code").agg(
-        *[F.sum(F.when(F.col("kind") == 0, F.col(c)).otherwise(0)).alias(c) for c in "abcd"],
-        F.sum(F.when(F.col("kind") == 1, F.col("a")).otherwise(0)).alias("k")), "code-sums")
-    scratch.drop("pair-sums")
-    ones = codes.agg(*[F.count_if(F.col("k") == i) for i in (1, 2, 3, 4)], F.coalesce(F.sum("k"), F.lit(0)), F.count_if(F.col("k") > 2)).first()
-    model.word_discounts = discounts(list(ones[:4]))
-    model.pair_kinds = ones[4]
-    d = model.word_discounts
-    model.word_rest = float((d[1] * ones[0] + d[2] * ones[1] + d[3] * ones[5]) / ones[4]) if ones[4] else 1.0
-    d = model.pair_discounts
-
-    def write_codes(table: pa.Table) -> pa.Table:
-        code, a, b, c, e, k = (table[x].to_numpy().astype(np.float64 if x != "code" else np.uint64) for x in ("code", "a", "b", "c", "d", "k"))
-        order = np.argsort(code)
-        rest = np.divide(d[1] * b + d[2] * c + d[3] * e, a, out=np.ones_like(a), where=a > 0)
-        _write_arrays(folder, f"codes-{table['file'][0].as_py()}", code[order], a[order], k[order], rest[order].astype(np.float64))
+            yield from run_rows(held)
+
+    def run_rows(held):
+        longest = np.concatenate([x for x, _ in held])
+        columns = [np.concatenate(c) for c in zip(*(c for _, c in held))]
+        held.clear()
+        for length in range(2, order + 1):
+            mine = np.flatnonzero(longest == length)
+            part = [c[mine] for c in columns[order - length:]]
+            for file, data in _dealt_grams(part, np.ones(len(mine), np.int64), model.gram_files):
+                yield pa.RecordBatch.from_pydict({"length": pa.array([length], pa.int32()), "file": pa.array([file], pa.int32()),
+                                                  "data": pa.array([data], pa.binary())})
+
+    def merge(length: int):
+        def add(table: pa.Table) -> pa.Table:
+            """Sum the counts of one file, write them, and pass on what they add to others."""
+            if table["length"][0].as_py() != length:
+                return pa.table([pa.array(["runs"] * len(table)), table["length"], table["file"], table["data"],
+                                 *[pa.nulls(len(table), pa.int64())] * 6], schema=schema)
+            number = table["file"][0].as_py()
+            parts = [unpacked(x.as_buffer()) for x in table["data"]]
+            columns, n = np.concatenate([x for x, _ in parts], axis=1), np.concatenate([x for _, x in parts])
+            del parts
+            context, keys = gram_keys(columns)
+            one, n = sum_by_key(keys, n)
+            _write_arrays(folder, f"runs-{length}-{number}", keys[one], n)
+            rows = [("kinds", length, number, None, *(int((n == k).sum()) for k in (1, 2, 3, 4)), int((n > 2).sum()), int(n.sum()))]
+            if length > 1:
+                columns, context = [c[one] for c in columns[1:]], context[one]
+                rows += [("runs", length - 1, *x, *[None] * 6)
+                         for x in _dealt_grams(columns, np.ones(len(n), np.int64), model.files(length - 1))]
+                one, *sums = sum_by_key(context, n, *(x.astype(np.int64) for x in (n == 1, n == 2, n > 2)))
+                context = context[one]
+                # All runs of a context that is not marked are in this file.  If there is only
+                # one, seen once, the context is not written: that it is a known run tells all.
+                marked = context & MARK == MARK
+                own = ~marked & (sums[0] > 1)
+                _write_arrays(folder, f"contexts-{length}-{number}", context[own], *(s[own] for s in sums))
+                spread = [x[marked].astype(np.uint64) for x in (context, *sums)]
+                files = gram_files(None, spread[0], model.gram_files)
+                rows += [("contexts", length, i, b"".join(c.tobytes() for c in x), *[None] * 6)
+                         for i, x in _by_file(files, model.gram_files, *spread)]
+            return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
+        return add
+
+    def write_contexts(table: pa.Table) -> pa.Table:
+        context, *sums = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64).reshape(5, -1) for x in table["data"]], axis=1)
+        one, *sums = sum_by_key(context, *sums)
+        _write_arrays(folder, f"spread-{table['length'][0].as_py()}-{table['file'][0].as_py()}", context[one], *sums)
         return pa.table({"file": table["file"][:1]})
 
+    runs = texts.mapInArrow(count_runs, "length int, file int, data binary")
+    for length in range(order, 0, -1):
+        merged = scratch.save(runs.groupBy("length", "file").applyInArrow(merge(length), shape), f"runs-{length}")
+        if length < order:
+            scratch.drop(f"runs-{length + 1}")
+        *ones, more, used = [x or 0 for x in merged.where("kind = 'kinds'").agg(*[F.sum(c) for c in names[4:]]).first()]
+        model.discounts[length] = d = discounts(ones)
+        if length > 1:
+            merged.where("kind = 'contexts'").select("length", "file", "data").groupBy("file").applyInArrow(write_contexts, "file int").count()
+        elif used:
+            model.pair_kinds = used
+            model.word_rest = float((d[1] * ones[0] + d[2] * ones[1] + d[3] * more) / used)
+        runs = merged.where("kind = 'runs'").select("length", "file", "data")
+
     def write_words(table: pa.Table) -> pa.Table:
         word = table["word"].to_numpy().view(np.uint64)
         order = np.argsort(word)
         _write_arrays(folder, f"words-{table['file'][0].as_py()}", word[order], table["n"].to_numpy()[order])
         return pa.table({"file": table["file"][:1]})
 
-    by_file = F.pmod(F.col("code"), F.lit(word_files))
-    codes.withColumn("file", by_file).groupBy("file").applyInArrow(write_codes, "file long").count()
-    words.withColumn("file", F.pmod(F.shiftrightunsigned("word", 32), F.lit(word_files))).groupBy("file") \
+    words.withColumn("file", F.pmod(F.shiftrightunsigned("word", 32), F.lit(model.word_files))).groupBy("file") \
         .applyInArrow(write_words, "file long").count()
-    scratch.drop("word-counts", "code-sums")
+    scratch.drop("word-counts", "runs-1")
     return model
 
 
@@ -276,23 +371,44 @@ def scores_of(model: LanguageModel, text: Column) -> Column:
 def _token_scores(model: LanguageModel, offsets: np.ndarray, tokens: np.ndarray):
     files = np.uint64(model.word_files)
     words, place = np.unique(tokens, return_inverse=True)
-    count, = _looked_up(model.folder, "words", model.word_files, (words >> np.uint64(32)) % files, words, "int64")
+    count, = _looked_up(model.folder, "words", model.word_files, ((words >> np.uint64(32)) % files).astype(np.int64), words)
     base = np.log10((count + 0.1) / (model.tokens + 0.1 * (model.words + 1)))
     yield np.ones(len(tokens))
     yield (count > 0)[place].astype(float)
     yield base[place]
 
-    pairs, pair_place = np.unique(pair_codes(offsets, tokens), return_inverse=True)
-    seen, = _looked_up(model.folder, "pairs", model.pair_files, model.pair_file(pairs), pairs, "uint32")
-    context, word = pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)
-    codes, at = np.unique(np.concatenate([context, word]), return_inverse=True)
-    total, left, rest = _looked_up(model.folder, "codes", model.word_files, codes % files, codes, "float64", "float64", "float64")
-    d = model.word_discounts
-    low = ((left - d[np.minimum(left, 3).astype(int)]) / model.pair_kinds + model.word_rest / (model.words + 1))[at[len(pairs):]]
-    total, rest = total[at[:len(pairs)]], rest[at[:len(pairs)]]
-    seen = seen.astype(float)
-    high = np.divide(seen - model.pair_discounts[np.minimum(seen, 3).astype(int)], total, out=np.zeros_like(seen), where=total > 0)
-    yield np.log10(high + np.where(total > 0, rest, 1.0) * low)[pair_place]
+    longest, columns = gram_columns(offsets, tokens, model.hot, model.order)
+    before = _run_counts(model, columns[-1:])
+    p = (before - model.discounts[1][np.minimum(before, 3)]) / model.pair_kinds + model.word_rest / (model.words + 1)
+    for length in range(2, model.order + 1):
+        mine = np.flatnonzero(longest >= length)
+        part = [c[mine] for c in columns[model.order - length:]]
+        d = model.discounts[length]
+        contexts, at = np.unique(gram_keys(part)[0], return_inverse=True)
+        sums = np.zeros((4, len(contexts)), np.int64)
+        file = gram_files(None, contexts, model.gram_files)
+        for kind, these in (("contexts", contexts & MARK == 0), ("spread", contexts & MARK == 1)):
+            sums[:, these] = _looked_up(model.folder, f"{kind}-{length}", model.gram_files, file[these], contexts[these], 4)
+        total, *kinds = sums[:, at]
+        # Known contexts without sums were seen once; a text's beginning always has sums.
+        once = (total == 0) & (contexts & MARK == 0)[at] & (before[mine - 1] > 0)
+        total[once] = kinds[0][once] = 1
+        seen = _run_counts(model, part)
+        known = total > 0
+        high = np.divide(seen - d[np.minimum(seen, 3)], total, out=np.zeros(len(mine)), where=known)
+        p[mine] = high + np.divide(d[1:] @ np.array(kinds), total, out=np.ones(len(mine)), where=known) * p[mine]
+        before = np.zeros(len(tokens), np.int64)
+        before[mine] = seen
+    yield np.log10(p)
+
+
+def _run_counts(model: LanguageModel, columns: list[np.ndarray]) -> np.ndarray:
+    """How often each run was counted."""
+    context, keys = gram_keys(columns)
+    files = model.files(len(columns))
+    file = gram_files(context, keys, files)
+    keys, one, at = np.unique(keys, return_index=True, return_inverse=True)
+    return _looked_up(model.folder, f"runs-{len(columns)}", files, file[one], keys)[0][at]
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
