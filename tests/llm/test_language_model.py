@@ -7,6 +7,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from vitrine.llm import language_model as lm
@@ -95,3 +97,14 @@ def test_nothing_to_learn_from(spark):
     df = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert lm.score_texts(df, model).collect() == [(1, 3, 0, 0, 0.0, 0.0)]
     assert lm.score_texts(none, model).collect() == []
+
+
+def test_counts_beyond_32_bits_and_words_with_similar_hashes(tmp_path):
+    many = np.array([5 << 32, 1])
+    words = np.array([[7 << 32, 7 << 32], [9 << 32 | 2, 9 << 32 | 4]], np.uint64)
+    again, n = lm.unpacked(pa.py_buffer(lm.packed(list(words), many)))
+    assert (again == words).all() and (n == many).all()
+    keys = lm.gram_keys(list(words))[1]
+    assert keys[0] != keys[1]
+    lm._write_arrays(str(tmp_path), "runs-2-0", np.sort(keys), many)
+    assert lm._looked_up(str(tmp_path), "runs-2", 1, np.zeros(2, int), np.sort(keys))[0].tolist() == many.tolist()
