@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+
+from vitrine.llm import near_duplicates as nd
 from vitrine.llm.near_duplicates import near_duplicates
 
 
@@ -63,3 +66,18 @@ def test_empty_table_and_rows_without_id(spark):
     assert near_duplicates(empty).collect() == []
     df = spark.createDataFrame([(None, "a b"), (4, "a b"), (2, "a b")], "doc_id long, text string")
     assert sorted(map(tuple, near_duplicates(df).collect()), key=str) == [(2, 1, 2), (4, 1, 2), (None, 1, None)]
+
+
+def test_blocks_of_many_tasks_are_combined_few_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(nd, "FAN_IN", 4)
+    steps = [0]
+
+    def add(total, cells):
+        # A group starts with a block as it was read, which cannot be written to.
+        steps[0] = steps[0] + 1 if total.flags.writeable else 1
+        assert steps[0] < 4
+        return total + cells
+
+    rows = [(chunk, part, np.array([part]).tobytes()) for chunk in (0, 1) for part in range(200)]
+    blocks = spark.createDataFrame(rows, "chunk int, part int, cells binary")
+    assert {k: v.tolist() for k, v in nd.combined(blocks, "int64", add).items()} == {0: [19900], 1: [19900]}

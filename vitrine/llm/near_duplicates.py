@@ -17,10 +17,11 @@ the classes are exact: no link is missed and none is invented.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +36,8 @@ CELL_SHIFT = np.uint64(44)
 COUNT_CHUNK = 1 << 16
 #: Bits of the filter that skips documents without a candidate partner.
 FILTER_BITS = 1 << 23
+#: Blocks of different tasks that are combined at once, and how often before the last time.
+FAN_IN, ROUNDS = 64, 3
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -57,34 +60,36 @@ def prefix_length(n: int, percent: int) -> int:
     return n - -(-percent * n // 100) + 1 if n else 0
 
 
-def _sum_blocks(df: DataFrame, dtype: str) -> np.ndarray:
-    """Add up (chunk, cells) rows cell by cell; the sums have a fixed size."""
-    def add(key, frame):
-        total = np.zeros(len(frame["cells"].iloc[0]) // np.dtype(dtype).itemsize, dtype=np.int64)
-        for cells in frame["cells"]:
-            total += np.frombuffer(cells, dtype=dtype)
-        return frame.iloc[:1].assign(cells=[total.tobytes()])
+def combined(blocks: DataFrame, dtype: str, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> dict[int, np.ndarray]:
+    """One block per chunk from the (chunk, part, cells) of all tasks, where ``part`` is the
+    number of the task.  Blocks are combined in rounds, so that no group holds many."""
+    def join(key, frame):
+        total = np.frombuffer(frame["cells"].iloc[0], dtype)
+        for cells in frame["cells"].iloc[1:]:
+            total = combine(total, np.frombuffer(cells, dtype))
+        return frame.iloc[:1].assign(part=frame["part"].iloc[0] // FAN_IN, cells=[total.tobytes()])
 
-    rows = df.groupBy("chunk").applyInPandas(add, df.schema).collect()
-    out = np.zeros(COUNT_CELLS, dtype=np.int64)
-    for row in rows:
-        out[row["chunk"] * COUNT_CHUNK:(row["chunk"] + 1) * COUNT_CHUNK] = np.frombuffer(row["cells"], np.int64)
-    return out
+    for _ in range(ROUNDS):
+        blocks = blocks.groupBy("chunk", F.floor(F.col("part") / FAN_IN)).applyInPandas(join, blocks.schema)
+    rows = blocks.groupBy("chunk").applyInPandas(join, blocks.schema).collect()
+    return {row["chunk"]: np.frombuffer(row["cells"], dtype) for row in rows}
 
 
 def shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
     """In how many documents the shingles of each cell stand, over all documents."""
     def count(batches):
-        cells = np.zeros(COUNT_CELLS, dtype=np.uint32)
+        cells = np.zeros(COUNT_CELLS, dtype=np.int64)
         for batch in batches:
             for _, found in shingle_sets(batch.column(0), words):
                 np.add.at(cells, (found >> CELL_SHIFT).astype(np.int64), 1)
         chunks = cells.reshape(-1, COUNT_CHUNK)
         for i, chunk in enumerate(chunks):
             yield pa.RecordBatch.from_pydict({"chunk": pa.array([i], pa.int32()),
+                                              "part": pa.array([TaskContext.get().partitionId()], pa.int32()),
                                               "cells": pa.array([chunk.tobytes()], pa.binary())})
 
-    return _sum_blocks(docs.select("text").mapInArrow(count, "chunk int, cells binary"), "uint32")
+    sums = combined(docs.select("text").mapInArrow(count, "chunk int, part int, cells binary"), "int64", np.add)
+    return np.concatenate([sums.get(i, np.zeros(COUNT_CHUNK, np.int64)) for i in range(COUNT_CELLS // COUNT_CHUNK)])
 
 
 def signatures(docs: DataFrame, words: int, percent: int, counts: np.ndarray) -> DataFrame:
@@ -127,16 +132,12 @@ def _id_filter(ids: DataFrame) -> np.ndarray:
             bits[batch.column(0).to_numpy()] = True
         if bits.any():
             packed = np.packbits(bits, bitorder="little")
-            yield pa.RecordBatch.from_pydict({"bits": pa.array([packed.tobytes()], pa.binary())})
-
-    def join(key, frame):
-        total = np.frombuffer(frame["bits"].iloc[0], np.uint8).copy()
-        for bits in frame["bits"]:
-            total |= np.frombuffer(bits, np.uint8)
-        return frame.iloc[:1].assign(bits=[total.tobytes()])
+            yield pa.RecordBatch.from_pydict({"chunk": pa.array([0], pa.int32()),
+                                              "part": pa.array([TaskContext.get().partitionId()], pa.int32()),
+                                              "cells": pa.array([packed.tobytes()], pa.binary())})
 
-    rows = hashed.mapInArrow(mark, "bits binary").groupBy().applyInPandas(join, "bits binary").collect()
-    return np.frombuffer(rows[0]["bits"], np.uint8) if rows else np.zeros(FILTER_BITS // 8, np.uint8)
+    found = combined(hashed.mapInArrow(mark, "chunk int, part int, cells binary"), "uint8", np.bitwise_or)
+    return found.get(0, np.zeros(FILTER_BITS // 8, np.uint8))
 
 
 def sets_of(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
