@@ -43,8 +43,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The training mix: a row per use of a document, by position in training.  ``taken``
     is how many words of the text this use takes."""
-    uses = mix_sources(docs).where("taken > 0").select("doc_id", "pass", "taken", "position")
-    return docs.join(uses, "doc_id").repartitionByRange("position", "doc_id").sortWithinPartitions("position", "doc_id")
+    # Ids may repeat or be null, so uses find their document by a number written with it.
+    rows = Scratch(spark, "mix-rows").save(docs.withColumn("row_number", F.monotonically_increasing_id()), "documents")
+    uses = mix_sources(rows, keep=("row_number",)).where("taken > 0").select("row_number", "pass", "taken", "position")
+    return rows.join(uses, "row_number").drop("row_number").repartitionByRange("position", "doc_id").sortWithinPartitions("position", "doc_id")
 
 
 STAGES = [

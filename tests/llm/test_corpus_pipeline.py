@@ -31,3 +31,18 @@ def test_stages(spark, sf01):
         if name != corpus_pipeline.STAGES[-1][0]:
             assert docs.columns == columns
     assert set(columns) < set(docs.columns) and docs.count() >= len(kept) > 0
+
+
+def test_mix_keeps_rows_without_id_and_repeated_ids_apart(spark):
+    rows = [(None, "a b c", "x"), (1, "d e", "x"), (1, "f g", "x"), (2, "h", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix(spark, docs, "").collect()
+    assert sorted(r.text for r in mixed if r["pass"] == 0) == ["a b c", "d e", "f g", "h"]
+    assert sum(r.taken for r in mixed) == 12
+
+
+def test_one_row_of_a_family_stays_whatever_its_ids(spark):
+    rows = [(1, "a b c"), (1, "a b c"), (1, "d e f"), (None, "a b c"), (None, "g h"), (None, "g h")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, "a b c"), (1, "d e f"), (None, "g h")]

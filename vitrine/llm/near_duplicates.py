@@ -265,16 +265,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def one_of_each_family(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        words: int = 5, percent: int = 75) -> DataFrame:
-    """``docs`` without near-duplicates: of each family the document with the smallest id
-    stays, with all its columns.  Rows that repeat an id stay or go together; rows without
-    an id stay.
+    """``docs`` without near-duplicates: of each family the row with the smallest id stays,
+    with all its columns.  Rows are told apart by a number written with them, so of rows
+    that repeat an id and a text one stays, and rows without an id are compared too.
 
-    Only rows whose id hash is among those of the dropped documents are joined, so the
+    Only rows whose number's hash is among those of the dropped rows are joined, so the
     texts of the others are not moved.
     """
     scratch = Scratch(docs.sparkSession, "families")
-    dropped = scratch.save(near_duplicates(docs, id_col, text_col, words, percent).where(f"component_id != `{id_col}`")
-                           .select(F.col(id_col).cast("long").alias("dropped_id")).distinct(), "dropped")
+    rows = scratch.save(docs.withColumn("row_number", F.monotonically_increasing_id()), "documents")
+    families = scratch.save(near_duplicates(rows, "row_number", text_col, words, percent)
+                            .join(rows.select("row_number", F.col(id_col).alias("id")), "row_number"), "members")
+    kept = families.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "row_number")).alias("first")) \
+        .select("first.row_number")
+    dropped = scratch.save(families.select("row_number").join(kept, "row_number", "left_anti"), "dropped")
     bits = _id_filter(dropped.toDF("id"))
 
     @F.arrow_udf("boolean")
@@ -282,6 +286,6 @@ def one_of_each_family(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         h = h.to_numpy()
         return pa.array((bits[h >> 3] >> (h & 7).astype(np.uint8) & 1).astype(bool))
 
-    marked = docs.withColumn("maybe_dropped", maybe(F.pmod(F.xxhash64(F.col(id_col).cast("long")), F.lit(FILTER_BITS))))
-    left = marked.where("maybe_dropped").join(dropped, F.col(id_col) == F.col("dropped_id"), "left_anti")
+    marked = rows.withColumn("maybe_dropped", maybe(F.pmod(F.xxhash64("row_number"), F.lit(FILTER_BITS))))
+    left = marked.where("maybe_dropped").join(dropped, "row_number", "left_anti")
     return marked.where("not maybe_dropped").unionByName(left).select(*docs.columns)

@@ -68,7 +68,8 @@ def training_position(used: Column, change: Column) -> Column:
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5,
                 max_repeats: int = 2, changes: tuple[float, ...] = (0.6, -0.6, 0.0), seed: int = 1,
-                id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+                id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                keep: tuple[str, ...] = ()) -> DataFrame:
     """Training order of the mix: one row per use of a document.
 
     Returns (id, source, size, source_size, target, pass, taken, position): ``taken`` is
@@ -78,11 +79,11 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     position.  ``changes`` gives each source's schedule in turn, as ``weights`` its weight.
 
     Null and empty texts have size 0 and are left out.  A null source is a source.  Rows
-    with equal ids stay apart.  Reruns on the same rows agree.  An empty table gives none.
+    with equal ids stay apart; columns named in ``keep`` are added and tell them from each other.  Reruns on the same rows agree.  An empty table gives none.
     """
     scratch = Scratch(docs.sparkSession, "mix")
     sizes = scratch.save(docs.select(F.col(id_col).cast("long").alias("id"), F.col(source_col).alias("source"),
-                                     text_size(F.col(text_col)).alias("size")), "sizes")
+                                     text_size(F.col(text_col)).alias("size"), *keep), "sizes")
     targets = scratch.save(source_targets(sizes, weights, share, max_repeats, scratch), "targets")
 
     # Running word counts in a shuffled order, without bringing a source into one task.
@@ -92,17 +93,17 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     before = slices.select("source", "slice", (F.sum("words").over(
         Window.partitionBy("source").orderBy("slice")) - F.col("words")).alias("before"))
     # Equal rows in a slice are interchangeable, so any order among them gives the same mix.
-    inside = Window.partitionBy("source", "slice").orderBy("key", "id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("source", "slice").orderBy("key", "id", "size", *keep).rowsBetween(Window.unboundedPreceding, -1)
     placed = (dealt.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0))).alias("d")
               .join(before.alias("b"), F.col("d.source").eqNullSafe(F.col("b.source")) & (F.col("d.slice") == F.col("b.slice")))
-              .select("d.id", "d.source", "d.size", (F.col("before") + F.col("inside")).alias("start")))
+              .select("d.id", "d.source", "d.size", *keep, (F.col("before") + F.col("inside")).alias("start")))
 
     order = Window.orderBy(F.col("source").isNull(), "source")
     change = F.element_at(F.array(*[F.lit(float(c)) for c in changes]),
                           ((F.row_number().over(order) - 1) % len(changes) + 1).cast("int"))
     plan = targets.withColumn("change", change)
     uses = (placed.alias("p").join(plan.alias("t"), F.col("p.source").eqNullSafe(F.col("t.source")))
-            .select("id", "p.source", "size", "source_size", "target", "change", "start",
+            .select("id", *keep, "p.source", "size", "source_size", "target", "change", "start",
                     F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))).alias("pass")))
     begin = F.col("start") + F.col("pass") * F.col("source_size")
     taken = F.greatest(F.lit(0), F.least(F.col("size"), F.round(F.col("target")).cast("long") - begin)).cast("long")
@@ -110,5 +111,5 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     used = F.least(F.lit(1.0), F.try_divide(F.col("begin").cast("double"), F.col("target")))
     position = F.when(F.col("taken") > 0, training_position(used, F.col("change")))
     return (uses.select(F.col("id").alias(id_col), F.col("source").alias(source_col), "size", "source_size", "target",
-                        "pass", "taken", position.alias("position"))
+                        "pass", "taken", position.alias("position"), *keep)
             .repartitionByRange("position", id_col).sortWithinPartitions("position", id_col))
