@@ -32,5 +32,15 @@ def test_notices(spark):
     assert got == {1: "gpl-3", 2: "", 3: "cc-by-nc", 4: "gpl-3", 5: ""}
 
 
+def test_standard_headers(spark):
+    header = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License "
+              "as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    rows = [(1, header.format("General", 3)), (2, header.format("General", 2)), (3, header.format("Affero General", 3)),
+            (4, header.format("Lesser General", 2.1)), (5, "Licensed under CC BY 4.0."), (6, "nothing here"),
+            (7, "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted")]
+    got = {r.doc_id: r.labels for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: "gpl-3", 2: "gpl-2", 3: "agpl-3", 4: "lgpl", 5: "cc-by", 6: "", 7: "isc"}
+
+
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], "doc_id long, text string")).collect() == []

@@ -34,6 +34,22 @@ NOTICES = (
     ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
     ("cc-by-nd", "licensed under cc by nd 4 0", "cc by nd"),
     ("cc0", "dedicated to the public domain under cc0 1 0", "under cc0"),
+    ("gpl-3", "under the terms of the gnu general public license as published by the free software foundation either version 3",
+     "gnu general public license as published by the free software foundation either version 3"),
+    ("gpl-2", "under the terms of the gnu general public license as published by the free software foundation either version 2",
+     "gnu general public license as published by the free software foundation either version 2"),
+    ("lgpl", "under the terms of the gnu lesser general public license as published by the free software foundation",
+     "gnu lesser general public license as published by the free software foundation"),
+    ("agpl-3", "under the terms of the gnu affero general public license as published by the free software foundation either version 3",
+     "gnu affero general public license as published by the free software foundation either version 3"),
+    ("agpl-3", "licensed under the gnu affero general public license version 3", "gnu affero general public license version 3"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+     "for any purpose with or without fee"),
+    ("cc-by", "licensed under cc by 4 0", "cc by 4 0"),
+    ("cc-by", "licensed under a creative commons attribution 4 0 international license", "creative commons attribution 4 0"),
+    ("epl-2", "under the terms of the eclipse public license 2 0", "eclipse public license"),
+    ("bsl-1", "distributed under the boost software license version 1 0", "boost software license"),
+    ("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
 )
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
