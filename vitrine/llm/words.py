@@ -31,7 +31,9 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * MULTIPLIER)
+#: With these codes A-Z differ from a-z; with ``BYTE_CODES`` they count as a-z.
+EXACT_CODES = mix(np.arange(1, 257, dtype=np.uint64) * MULTIPLIER)
+BYTE_CODES = EXACT_CODES.copy()
 BYTE_CODES[65:91] = BYTE_CODES[97:123]
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
@@ -101,10 +103,10 @@ def byte_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tup
         row = stop
 
 
-def running_codes(data: np.ndarray) -> np.ndarray:
+def running_codes(data: np.ndarray, codes: np.ndarray = BYTE_CODES) -> np.ndarray:
     """Running sums from which ``span_hash`` reads the hash of any byte range."""
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(BYTE_CODES[data] * _power_table(BASE, len(data)), out=sums[1:])
+    np.cumsum(codes[data] * _power_table(BASE, len(data)), out=sums[1:])
     return sums
 
 
@@ -113,7 +115,7 @@ def span_hash(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarra
     return mix((sums[end] - sums[start]) * _power_table(INVERSE, len(sums))[start])
 
 
-def word_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[WordBlock]:
+def word_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES, codes: np.ndarray = BYTE_CODES) -> Iterator[WordBlock]:
     """The words of every text of a column, in blocks of whole texts."""
     for row, data, offsets in byte_blocks(texts, block_bytes):
         space = IS_SPACE[data]
@@ -126,7 +128,7 @@ def word_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Wor
         tails = offsets[1:][offsets[1:] > 0] - 1
         ends[tails] = ~space[tails]
         start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-        hashes = span_hash(running_codes(data), start, end)
+        hashes = span_hash(running_codes(data, codes), start, end)
         yield WordBlock(row, np.searchsorted(start, offsets), hashes, start, end, data)
 
 
