@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from vitrine.llm.sharding import balanced_cuts, write_shards
+from vitrine.llm.sharding import balanced_cuts, with_slots, write_shards
 
 
 def least_capacity(sizes: list[int], shards: int) -> int:
@@ -40,7 +40,7 @@ def test_shards_hold_every_document_once(spark, tmp_path):
     texts = [None, "", "é" * 50] + ["copy " * 40] * 700 + [f"text {i} " * (i % 30) for i in range(2000)]
     rows = [(i, t, "x", i % 3) for i, t in enumerate(texts)] + [(5, "copy " * 40, "x", 1)] * 2
     df = spark.createDataFrame(rows, "doc_id long, text string, shard string, place int").repartition(7)
-    got = write_shards(df, f"{tmp_path}/a b").collect()
+    got = with_slots(write_shards(df, f"{tmp_path}/a b")).collect()
     assert sorted(map(str, (tuple(r.doc) for r in got))) == sorted(map(str, rows))
     slots, size, where = defaultdict(list), defaultdict(int), defaultdict(set)
     for r in got:
@@ -57,6 +57,6 @@ def test_shards_hold_every_document_once(spark, tmp_path):
 
 def test_few_or_no_texts(spark, tmp_path):
     df = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "doc_id long, text string")
-    got = {r.doc.doc_id: (r.shard, r.slot) for r in write_shards(df, f"{tmp_path}/few").collect()}
+    got = {r.doc.doc_id: (r.shard, r.slot) for r in with_slots(write_shards(df, f"{tmp_path}/few")).collect()}
     assert {got[1], got[2]} in ({(0, 0), (0, 1)}, {(1, 0), (1, 1)}) and got[3] == (1 - got[1][0], 0)
-    assert write_shards(df.limit(0), f"{tmp_path}/none").collect() == []
+    assert with_slots(write_shards(df.limit(0), f"{tmp_path}/none")).collect() == []

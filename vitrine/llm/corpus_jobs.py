@@ -13,7 +13,7 @@ from .licenses import scan_licenses
 from .near_duplicates import near_duplicates
 from .quality import fit_quality, score_quality
 from ..sources.scratch import Scratch
-from .sharding import text_bytes, write_shards
+from .sharding import text_bytes, with_slots, write_shards
 from .source_mixing import mix_sources
 from .toxicity import fit_toxicity, score_toxicity
 from .warc import read_archives, write_archives
@@ -87,6 +87,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Deal all documents into eight shards of near-equal bytes and list what each holds."""
     scratch = Scratch(spark, "document-shards")
     text = F.col("doc.text")
-    return (write_shards(read_table(spark, folder, "documents"), scratch.path("shards"))
-            .select("doc.doc_id", text_bytes(text).alias("size"), F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"),
-                    F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")))
+    digests = (write_shards(read_table(spark, folder, "documents"), scratch.path("shards"))
+               .select("doc.doc_id", text_bytes(text).alias("size"), F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"),
+                       F.lit("bytes").alias("law"), "shard", "place"))
+    return with_slots(digests).withColumn("grown_shard", F.lit(None).cast("int"))

@@ -174,13 +174,18 @@ def write_shards(docs: DataFrame, path: str, shards: int = 8, text_col: str = "t
 
 
 def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """(shard, slot, doc) of written shards, ``schema`` being that of the documents; slots
-    number a shard's documents from 0 without gaps."""
-    rows = spark.read.schema(StructType().add("doc", schema).add("place", LongType()).add("shard", IntegerType())).parquet(path)
+    """(doc, place, shard) of written shards, ``schema`` being that of the documents."""
+    return spark.read.schema(StructType().add("doc", schema).add("place", LongType()).add("shard", IntegerType())).parquet(path)
+
+
+def with_slots(rows: DataFrame) -> DataFrame:
+    """Replace the ``place`` of all rows of written shards by ``slot``, which numbers a shard's
+    documents from 0 without gaps.  Cheapest on rows that already hold only what is wanted."""
     # A task's rows of one shard were numbered in a row, so only these stretches are counted.
     task = F.shiftright("place", 33).alias("task")
     stretches = rows.groupBy("shard", task).agg(F.min("place").alias("first"), F.count("*").alias("rows"))
     earlier = Window.partitionBy("shard").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    starts = stretches.select("shard", "task", (F.coalesce(F.sum("rows").over(earlier), F.lit(0)) - F.col("first")).alias("offset"))
-    return (rows.withColumn("task", task).join(starts, ["shard", "task"])
-            .select("shard", (F.col("place") + F.col("offset")).alias("slot"), "doc"))
+    starts = stretches.select("shard", "task", (F.coalesce(F.sum("rows").over(earlier), F.lit(0)) - F.col("first")).alias("offset")).alias("s")
+    same = (F.col("r.shard") == F.col("s.shard")) & (F.shiftright("r.place", 33) == F.col("s.task"))
+    kept = [F.col(f"r.`{c}`") for c in rows.columns if c != "place"]
+    return rows.alias("r").join(starts, same).select(*kept, (F.col("place") + F.col("offset")).alias("slot"))
