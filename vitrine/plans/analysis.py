@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.derived import camera_total, value_text
 from ..operators import features as FT
 from ..operators import insights, modeling, stats
+from ..operators.neighbours import nearest_points
 from ..operators.profile import deduplicate
 from ..session import output_path
 from ..sources.files import publish_table
@@ -117,6 +118,12 @@ def price_drivers(spark: SparkSession, folder: str) -> DataFrame:
     return r.select("feature", "r", F.row_number().over(w).alias("rank"))
 
 
+def similar_phones(spark: SparkSession, folder: str) -> DataFrame:
+    """For every phone the five others with the most similar specifications."""
+    near = nearest_points(FT.spec_positions(variants(spark, folder)), 5)
+    return near.select(F.col("id").alias("url"), F.col("rank").alias("similarity_rank"), F.col("other").alias("similar_url"), "distance")
+
+
 def pairwise_density(spark: SparkSession, folder: str, bins: int = 10) -> DataFrame:
     """2-D bin counts of every pair of encoded specifications and price."""
     scores = FT.spec_scores(variants(spark, folder))
