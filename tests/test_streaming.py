@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, spark_rows
 from vitrine.operators import normalize as N
+from vitrine.schema import MESSAGE_SCHEMA
 from vitrine.sources import messages as M
 from vitrine.streaming import listing_stream as S
 
@@ -71,3 +73,24 @@ def test_stream_decode_and_replay(spark, odd):
     objects = log.filter(F.json_object_keys("value").isNotNull()).select("msg_id").distinct().count()
     assert rep.count() == objects
     assert quarantine.filter(F.col("msg_id").isNull()).count() == 0
+
+
+def test_redelivered_messages_leave_only_ranges_in_the_state(spark, tmp_path):
+    """Ids 0 to 29,999 without 100 and 20,000, in any order, with copies in and across files."""
+    rng = np.random.default_rng(3)
+    ids = np.setdiff1d(np.arange(30_000), [100, 20_000])
+    rng.shuffle(ids)
+    source, out, checkpoint = (f"{tmp_path}/{name}" for name in ("source", "out", "checkpoint"))
+    parts = [ids[:9000], np.concatenate([ids[8000:20_000], ids[8500:9500]]), np.concatenate([ids[:50], ids[20_000:]])]
+
+    def run(number: int):
+        log = spark.createDataFrame([(int(i), "t", None, f'{{"n": {i}}}', None) for i in parts[number]], MESSAGE_SCHEMA)
+        log.coalesce(1).write.mode("append").parquet(source)
+        return S.stream_replay(S.listing_stream(spark, source), out, f"{tmp_path}/bad", checkpoint)
+
+    run(0), run(1)
+    state = run(2).lastProgress["stateOperators"][0]
+    assert state["numRowsTotal"] == 2
+    kept = spark.read.format("statestore").load(checkpoint).selectExpr("inline(arrays_zip(value.groupState.starts, value.groupState.ends))")
+    assert sorted(tuple(r) for r in kept.collect()) == [(0, 99), (101, 16_383), (16_384, 19_999), (20_001, 29_999)]
+    assert sorted(r.msg_id for r in S.read_batches(spark, out).select("msg_id").collect()) == sorted(ids.tolist())

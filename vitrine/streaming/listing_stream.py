@@ -17,7 +17,7 @@ from ..operators import normalize as N
 from ..schema import MESSAGE_SCHEMA
 from ..sources import messages as M
 from ..sources.tables import spread
-
+from .seen_ids import drop_redelivered
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -108,12 +108,10 @@ def stream_replay(stream: DataFrame, output: str, quarantine: str, checkpoint: s
                   timeout_seconds: float | None = None):
     """Backfill: each distinct msg_id decoded once; undecodable records quarantined.
 
-    Redelivered copies are dropped with streaming deduplication on msg_id (its
-    state is partitioned by msg_id across the cluster and kept in the
-    checkpoint, so a restart neither repeats nor skips a record).  A copy may come at any
-    time, so the state holds every msg_id; RocksDB keeps it on disk, not in memory.
+    Redelivered copies are dropped however late they come.  The ids seen so far are kept
+    in the checkpoint as ranges, so a restart neither repeats nor skips a record.
     """
-    deduped = stream.dropDuplicates(["msg_id"])
+    deduped = drop_redelivered(stream)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # Persisted first: the deduplication must run once a batch, also to see if it is empty.
