@@ -64,13 +64,13 @@ def test_price_history_against_a_plain_loop(spark, sf001):
 
 def test_crawl_gaps_tell_why_a_link_must_be_fetched_again(spark):
     day = datetime(2026, 6, 1)
-    links = spark.createDataFrame([("a",), ("b",), ("c",), ("d",)], "links string")
+    links = spark.createDataFrame([("a",), ("b",), ("c",), ("d",), ("e",)], "links string")
     pages = spark.createDataFrame(
         [(1, "b", day, 503, None), (2, "b", day, 404, "x"), (3, "c", day, 200, "x"), (4, "c", day + timedelta(1), 503, None),
-         (5, "d", day, 200, "x")], "page_id long, url string, fetched_at timestamp, http_status int, html string")
+         (5, "d", day, 200, "x"), (6, "e", day, None, "x")], "page_id long, url string, fetched_at timestamp, http_status int, html string")
     captures = spark.createDataFrame([("d",), ("d",)], "url string")
     got = {tuple(r) for r in crawl_gaps(links, pages, captures).collect()}
-    assert got == {("a", "no page", 0, None), ("b", "failed page", 2, 404), ("c", "no prices", 2, 503)}
+    assert got == {("a", "no page", 0, None), ("b", "failed page", 2, 404), ("c", "no prices", 2, 503), ("e", "failed page", 1, None)}
 
 
 def test_crawl_gaps_cover_only_collected_links(spark, sf001):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from vitrine.plans import crawl_jobs
 from vitrine.sources import messages as M
 from vitrine.sources import pages as P
+from vitrine.sources.files import read_links_csv, write_links_csv
 
 # Made-up shop pages for the test: every selector present, missing ones, odd spec rows.
 FULL_PAGE = """<html><body>
@@ -62,6 +63,8 @@ def test_variant_grid_and_captured_prices(spark):
     caps = spark.createDataFrame(
         [("u1", "Đen", "8-128GB", "5₫", "6₫", "2026-06-01 00:00:00"),
          ("u1", "Đen", "8-128GB", "7₫", "8₫", "2026-06-02 00:00:00"),
+         ("u1", "Trắng", "12-256GB", "5₫", "6₫", "2026-06-01 00:00:00"),
+         ("u1", "Trắng", "12-256GB", None, None, "2026-06-02 00:00:00"),
          ("u2", None, "", "9₫", "10₫", "2026-06-01 00:00:00")],
         "url string, color string, memory string, price string, old_price string, captured_at string"
     ).withColumn("captured_at", F.to_timestamp("captured_at"))
@@ -71,9 +74,11 @@ def test_variant_grid_and_captured_prices(spark):
         (1, 0, "Đen", "8-128GB", "7₫", "8₫"),
         (1, 1, "Đen", "12-256GB", "1.000.000₫", "1.200.000₫"),
         (1, 2, "Trắng", "8-128GB", "1.000.000₫", "1.200.000₫"),
-        (1, 3, "Trắng", "12-256GB", "1.000.000₫", "1.200.000₫"),
+        (1, 3, "Trắng", "12-256GB", None, None),
         (2, 0, "", "", "9₫", "10₫"),
     ]
+    [listing] = P.assemble_listings(parsed, caps).where("page_id = 1").collect()
+    assert listing.variants == [list(r[2:]) for r in rows[:4]]
 
 
 def test_published_messages_decode_back_to_listings(spark, sf001):
@@ -106,3 +111,24 @@ def test_listings_carry_the_page_variants_and_parse_each_page_once(spark, sf001,
     for r in crawl_jobs.extract_page_variants(spark, sf001).orderBy("page_id", "variant_index").collect():
         want.setdefault(r.page_id, []).append([r.color, r.memory, r.price, r.old_price])
     assert {r.page_id: r.variants for r in listings.collect()} == want
+
+
+def test_link_list_comes_back_as_written(spark, tmp_path):
+    links = ['https://a.example/?q="x",y', "https://a.example/a\nb", " https://a.example/ ", "https://a.example/c"]
+    write_links_csv(spark.createDataFrame([(x,) for x in links], "links string"), f"{tmp_path}/links")
+    assert sorted(r.links for r in read_links_csv(spark, f"{tmp_path}/links").collect()) == sorted(links)
+
+
+def test_runs_visit_all_links_before_any_twice(spark, sf001, tmp_path):
+    links = {r.links for r in crawl_jobs.product_links(spark, sf001).collect()}
+    step = len(links) // 3 + 1
+    before = spark.conf.get("vitrine.output.dir")
+    spark.conf.set("vitrine.output.dir", str(tmp_path))
+    try:
+        runs = [[r.links for r in crawl_jobs.link_frontier(spark, sf001, step).collect()] for _ in range(4)]
+    finally:
+        spark.conf.set("vitrine.output.dir", before)
+    assert all(len(run) == len(set(run)) == step for run in runs)
+    assert set(sum(runs[:3], [])) == links and len(set(sum(runs[:2], []))) == 2 * step
+    # The third run had to take some links again, those visited first.
+    assert set(runs[2]) & set(runs[1]) == set()

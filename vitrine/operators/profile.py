@@ -60,14 +60,31 @@ def schema_summary(df: DataFrame) -> DataFrame:
                       "non_null", "rows")
 
 
+def row_fingerprint(df: DataFrame) -> list[Column]:
+    """Two 64-bit hashes of a whole row, equal just for identical rows but for one chance in
+    2**128 per pair.  Hashing skips nulls, so the places of nulls are hashed as well."""
+    parts = []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, T.ArrayType) and isinstance(f.dataType.elementType, T.AtomicType):
+            parts += [c, F.transform(c, lambda x: x.isNull())]
+        elif isinstance(f.dataType, T.AtomicType):
+            parts.append(c)
+        else:
+            parts.append(F.to_json(F.struct(c), {"ignoreNullFields": "false"}))
+        parts.append(c.isNull())
+    return [F.xxhash64(F.lit(seed), *parts).alias(f"hash_{seed}") for seed in (1, 2)]
+
+
 def duplicate_count(df: DataFrame) -> DataFrame:
-    """Rows, groups of identical rows (null equal to null) and rows beyond the first."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
-    return groups.agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")).select(
-        F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
-        F.col("distinct_rows").cast("bigint"),
-        (F.coalesce(F.col("rows"), F.lit(0)) - F.col("distinct_rows")).cast("bigint").alias("duplicates"),
-    )
+    """Rows, groups of identical rows (null equal to null) and rows beyond the first.
+
+    Only fingerprints are shuffled, whatever the width of the rows.
+    """
+    groups = df.groupBy(*row_fingerprint(df)).agg(F.count(F.lit(1)).alias("n"))
+    rows = F.coalesce(F.sum("n"), F.lit(0))
+    return groups.agg(rows.alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
+                      (rows - F.count(F.lit(1))).alias("duplicates"))
 
 
 def deduplicate(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
@@ -89,25 +106,17 @@ def missing_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def numeric_values(df: DataFrame, columns: list[str]) -> DataFrame:
-    """(column_name, value, rows): how often each present number stands in each column."""
-    pairs = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns]
-    return (df.select(F.inline(F.array(*pairs))).filter(F.col("value").isNotNull())
-            .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows")))
-
-
 def column_quartiles(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column_name, n, q1, median, q3), exact, of every column that has values."""
-    ranked = running_totals(numeric_values(df, columns), ["column_name"], [F.col("value")], F.col("rows"))
-    return quartiles(ranked, ["column_name"])
+    pairs = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns]
+    return quartiles(df.select(F.inline(F.array(*pairs))), ["column_name"])
 
 
 def numeric_profile(df: DataFrame, columns: list[str], approx: bool = False,
                     accuracy: int = 10000, digits: int | None = 2) -> DataFrame:
     """Missing share, min, quartiles and max per numeric column.
 
-    Exact quartiles interpolate between order statistics of the values sorted across the
-    cluster.  ``approx=True`` takes them in the same pass as the rest, with an error
+    Exact quartiles interpolate between order statistics.  ``approx=True`` takes them in the same pass as the rest, with an error
     bounded by ``accuracy``.
     """
     stats, types = {}, {"missing_pct": "double", "min_value": "double", "max_value": "double"}

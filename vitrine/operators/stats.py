@@ -14,7 +14,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .ranks import quartiles, running_totals
+from .ranks import quartiles
 
 
 def _pearson(sxy: Column, sxx: Column, syy: Column, n: Column) -> Column:
@@ -119,19 +119,16 @@ def regression_bands(long: DataFrame, points: int = 100, z: float = 1.96) -> Dat
 def box_stats(long: DataFrame) -> DataFrame:
     """Box-plot numbers per (plot, grp) from a long table (plot, grp, value).
 
-    Rows are first counted per value, so a group that holds most rows moves only its
-    distinct values.  Whiskers and outliers follow from the same counts.
+    Whiskers and outliers follow from the quartiles in one more pass over the values.
     """
     group = ["plot", "grp"]
-    counts = (long.filter(F.col("grp").isNotNull() & F.col("value").isNotNull())
-              .groupBy(*group, "value").agg(F.count(F.lit(1)).alias("rows")))
-    ranked = running_totals(counts, group, [F.col("value")], F.col("rows"))
-    boxes = quartiles(ranked, group)
+    values = long.where("grp is not null and value is not null")
     reach = 1.5 * (F.col("q3") - F.col("q1"))
-    v, low, high = F.col("value"), F.col("q1") - reach, F.col("q3") + reach
-    return (ranked.join(boxes, group).groupBy(*group, "n", "q1", "median", "q3").agg(
-        F.min(F.when(v >= low, v)).alias("whisker_low"), F.max(F.when(v <= high, v)).alias("whisker_high"),
-        F.sum(F.when((v < low) | (v > high), F.col("rows")).otherwise(0)).alias("outliers")))
+    fences = quartiles(values, group).withColumns({"low": F.col("q1") - reach, "high": F.col("q3") + reach})
+    v = F.col("value")
+    return (values.join(fences, group).groupBy(*group, "n", "q1", "median", "q3").agg(
+        F.min(F.when(v >= F.col("low"), v)).alias("whisker_low"), F.max(F.when(v <= F.col("high"), v)).alias("whisker_high"),
+        F.count_if((v < F.col("low")) | (v > F.col("high"))).alias("outliers")))
 
 
 def _edge(lo: Column, hi: Column, i: Column, bins: int) -> Column:
@@ -180,12 +177,16 @@ def histograms(long: DataFrame, bins: int = 30) -> DataFrame:
 SQRT_2PI = math.sqrt(2.0 * math.pi)
 
 
+#: Bandwidths after which the Gaussian kernel is 0 in double precision.
+KERNEL_REACH = 39
+
+
 def density_curves(long: DataFrame, points: int = 200) -> DataFrame:
     """Gaussian kernel density per variable on an evenly spaced grid.
 
     Bandwidth is the sample deviation times n^(-1/5); the grid runs from
-    min - 3h to max + 3h.  Values are first reduced to (value, weight) pairs, so
-    repeated values cost one kernel evaluation per grid point.
+    min - 3h to max + 3h.  Values are first reduced to (value, weight) pairs, and each
+    adds only to the grid points that its kernel reaches.
     """
     data = long.filter(F.col("x").isNotNull())
     st = data.groupBy("variable").agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("x").alias("s"),
@@ -193,20 +194,29 @@ def density_curves(long: DataFrame, points: int = 200) -> DataFrame:
     st = st.filter((F.col("n") >= 2) & (F.col("s") > 0)).select(
         "variable", "n", (F.col("s") * F.pow(F.col("n").cast("double"), -0.2)).alias("h"), "mn", "mx")
     st = st.select("variable", "n", "h", (F.col("mn") - 3 * F.col("h")).alias("g0"),
-                   (F.col("mx") + 3 * F.col("h")).alias("g1"))
-    weights = data.groupBy("variable", "x").agg(F.count(F.lit(1)).alias("w"))
-    step = (F.col("g1") - F.col("g0")) / (points - 1)
-    gx = F.col("g0") + F.col("point") * step
-    z = (gx - F.col("x")) / F.col("h")
-    contrib = F.col("w") * F.exp(-0.5 * z * z)
-    dens = (weights.join(F.broadcast(st), "variable")
-            .select("variable", "x", "w", "n", "h", "g0", "g1",
-                    F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-            .groupBy("variable", "point", "n", "h", "g0", "g1")
-            .agg(F.sum(contrib).alias("_s")))
-    return dens.select(
-        "variable", F.col("point").cast("int"), gx.alias("x"),
-        (F.col("_s") / (F.col("n") * F.col("h") * F.lit(SQRT_2PI))).alias("density"))
+                   ((F.col("mx") - F.col("mn") + 6 * F.col("h")) / (points - 1)).alias("step"))
+    sums = kernel_sums(data.groupBy("variable", "x").agg(F.count(F.lit(1)).alias("w")), st, points)
+    grid = st.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+    return grid.join(sums, ["variable", "point"], "left").select(
+        "variable", F.col("point").cast("int"), (F.col("g0") + F.col("point") * F.col("step")).alias("x"),
+        (F.coalesce("sum", F.lit(0.0)) / (F.col("n") * F.col("h") * F.lit(SQRT_2PI))).alias("density"))
+
+
+def reached_points(weights: DataFrame, grids: DataFrame, points: int) -> DataFrame:
+    """A row per value of (variable, x, w) and grid point that its kernel reaches.
+
+    ``grids`` has a row per variable, with bandwidth ``h``, start ``g0`` and ``step``.
+    """
+    first = F.greatest(F.lit(0), F.ceil((F.col("x") - KERNEL_REACH * F.col("h") - F.col("g0")) / F.col("step")))
+    last = F.least(F.lit(points - 1), F.floor((F.col("x") + KERNEL_REACH * F.col("h") - F.col("g0")) / F.col("step")))
+    reached = F.when(first <= last, F.sequence(first.cast("int"), last.cast("int")))
+    return weights.join(F.broadcast(grids), "variable").select("variable", "x", "w", "h", "g0", "step", F.explode(reached).alias("point"))
+
+
+def kernel_sums(weights: DataFrame, grids: DataFrame, points: int) -> DataFrame:
+    """(variable, point, sum): the kernels of all values added up at each grid point."""
+    z = (F.col("g0") + F.col("point") * F.col("step") - F.col("x")) / F.col("h")
+    return reached_points(weights, grids, points).groupBy("variable", "point").agg(F.sum(F.col("w") * F.exp(-0.5 * z * z)).alias("sum"))
 
 
 def pairwise_density(df: DataFrame, columns: list[str], bins: int = 10) -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,12 +37,24 @@ def collect_product_links(spark: SparkSession, folder: str) -> DataFrame:
     """The crawl's link list, written as a headed one-column CSV and read back."""
     out = output_path(spark, "links", folder_key(folder))
     files.write_links_csv(product_links(spark, folder), out)
-    return spark.read.option("header", True).csv(out)
+    return files.read_links_csv(spark, out)
 
 
 def link_frontier(spark: SparkSession, folder: str, max_links: int | None = 3) -> DataFrame:
-    """At most ``max_links`` distinct valid product links for one crawl run."""
-    return P.link_frontier(product_links(spark, folder), max_links)
+    """The product links that the next crawl run visits, at most ``max_links``.
+
+    The choice is saved as a numbered run, so that runs in turn cover all links."""
+    base = output_path(spark, "visited_links", folder_key(folder))
+    try:
+        visits = spark.read.schema("links string, run bigint").parquet(base)
+        run = (visits.agg(F.max("run")).first()[0] or 0) + 1
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        visits, run = spark.createDataFrame([], "links string, run bigint"), 1
+    chosen = f"{base}/run={run}"
+    P.link_frontier(product_links(spark, folder), visits, max_links).write.mode("overwrite").parquet(chosen)
+    return spark.read.schema("links string").parquet(chosen)
 
 
 def crawl_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,7 +121,7 @@ def crawl_and_publish(spark: SparkSession, folder: str) -> DataFrame:
     links_path = output_path(spark, "crawl", key, "links")
     files.write_links_csv(product_links(spark, folder), links_path)
     # The written list is reused for the page join, so category pages are parsed once.
-    links = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(links_path)
+    links = files.read_links_csv(spark, links_path)
     linked = _pages(spark, folder).join(links.withColumnRenamed("links", "url"), "url", "left_semi")
     listings = written_listings(spark, raw_listings(spark, folder, linked), "crawl", key, "listings_table")
     files.write_raw_listings_csv(listings, output_path(spark, "crawl", key, "raw_listings"))

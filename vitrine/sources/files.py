@@ -16,12 +16,18 @@ from ..schema import CAMERA_COLUMNS, VARIANT_COLUMNS, VARIANT_SCHEMA
 
 #: The CSV writer trims text unless told not to.
 KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+LINKS_OPTIONS = {**KEEP_SPACES, "header": "true", "escape": '"'}
 BOM = "﻿"
 
 
 def write_links_csv(links: DataFrame, path: str) -> None:
     """The crawl's link list: headed one-column CSV with header ``links``."""
-    links.select("links").write.mode("overwrite").options(**KEEP_SPACES).option("header", True).option("escape", '"').csv(path)
+    links.select("links").write.mode("overwrite").options(**LINKS_OPTIONS).csv(path)
+
+
+def read_links_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The link list as it was written, also links with quotes, commas or line breaks."""
+    return spark.read.schema("links string").options(**LINKS_OPTIONS).option("multiLine", True).csv(path)
 
 
 def write_raw_listings_csv(listings: DataFrame, path: str) -> bool:
@@ -79,6 +85,8 @@ def camera_array(c: Column | str) -> Column:
         F.transform(parts, lambda x: F.trim(x).try_cast("double")))
 
 
+#: Cells may hold line breaks, so one task reads a file from start to end.
+CSV_ROWS_PER_FILE = 500_000
 CSV_OPTIONS = {**KEEP_SPACES, "header": "true", "escape": '"', "multiLine": "true", "encoding": "UTF-8"}
 
 
@@ -87,7 +95,7 @@ def write_variant_csv(df: DataFrame, path: str) -> None:
     columns in table order, cameras as bracketed lists."""
     cols = [F.monotonically_increasing_id().alias("index")]
     cols += [camera_text(c).alias(c) if c in CAMERA_COLUMNS else F.col(c) for c in VARIANT_COLUMNS]
-    df.select(*cols).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.select(*cols).write.mode("overwrite").options(**CSV_OPTIONS, maxRecordsPerFile=CSV_ROWS_PER_FILE).csv(path)
 
 
 def read_variant_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -166,11 +166,17 @@ def collect_product_links(category_pages: DataFrame) -> DataFrame:
     return card_links(category_pages).filter(valid_link("links")).distinct()
 
 
-def link_frontier(links: DataFrame, max_links: int | None = 3) -> DataFrame:
-    """At most ``max_links`` distinct links (0 or None: all); the first in text order."""
+def link_frontier(links: DataFrame, visits: DataFrame, max_links: int | None = 3) -> DataFrame:
+    """At most ``max_links`` distinct links (0 or None: all) for the next crawl run.
+
+    ``visits`` holds (links, run) of earlier runs.  Links never visited come first, then
+    those whose last visit is longest ago; ties in text order.  So runs cover all links
+    before any is taken again.
+    """
     if not max_links:
         return links
-    return links.orderBy("links").limit(max_links)
+    last = visits.groupBy("links").agg(F.max("run").alias("run"))
+    return links.join(last, "links", "left").orderBy(F.col("run").asc_nulls_first(), "links").limit(max_links).select("links")
 
 
 def crawl_gaps(links: DataFrame, pages: DataFrame, captures: DataFrame) -> DataFrame:
@@ -178,7 +184,7 @@ def crawl_gaps(links: DataFrame, pages: DataFrame, captures: DataFrame) -> DataF
 
     Pages and captures are reduced to one row per url before they meet the links.
     """
-    usable = (F.col("http_status") == 200) & F.col("html").isNotNull()
+    usable = F.coalesce(F.col("http_status") == 200, F.lit(False)) & F.col("html").isNotNull()
     fetched = pages.groupBy(F.col("url").alias("links")).agg(
         F.count(F.lit(1)).alias("fetches"), F.max(usable).alias("usable"),
         F.max_by("http_status", F.struct("fetched_at", "page_id")).alias("last_status"))
@@ -223,8 +229,8 @@ def latest_prices(captures: DataFrame) -> DataFrame:
 def page_variants(parsed: DataFrame, captures: DataFrame) -> DataFrame:
     """Per page and option: colour, memory and the captured (else page) price pair."""
     grid = variant_grid(parsed)
-    joined = grid.join(latest_prices(captures), ["url", "color", "memory"], "left")
-    has = F.col("cap_price").isNotNull()
+    joined = grid.join(latest_prices(captures).withColumn("captured", F.lit(True)), ["url", "color", "memory"], "left")
+    has = F.col("captured").isNotNull()
     return joined.select(
         "page_id", "variant_index", "color", "memory",
         F.when(has, F.col("cap_price")).otherwise(F.col("page_price")).alias("price"),
@@ -243,8 +249,7 @@ def assemble_listings(parsed: DataFrame, captures: DataFrame) -> DataFrame:
     memories = F.when(F.size("memories") > 0, F.col("memories")).otherwise(F.array(F.lit("")))
 
     def variant(color: Column, memory: Column) -> Column:
-        seen = F.get(F.filter("_captured", lambda c: (c["color"] == color) & (c["memory"] == memory)
-                              & c["cap_price"].isNotNull()), 0)
+        seen = F.get(F.filter("_captured", lambda c: (c["color"] == color) & (c["memory"] == memory)), 0)
         has = seen.isNotNull()
         return F.array(color, memory, F.when(has, seen["cap_price"]).otherwise(F.col("price")),
                        F.when(has, seen["cap_old_price"]).otherwise(F.col("old_price")))
