@@ -11,6 +11,7 @@ from ..operators import catalog, insights
 from ..operators import normalize as N
 from ..session import output_path
 from ..sources import messages as M
+from ..sources.scratch import Scratch
 from ..sources.tables import read_table, spread
 
 MESSAGES = "listing_messages"
@@ -124,3 +125,19 @@ def current_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def listing_price_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every price change of each product option, in order of publication."""
     return catalog.price_history(M.decode_listing_messages(messages_for_parsing(spark, folder)))
+
+
+def _kept_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """What the reports on prices over time need of every message, decoded once."""
+    decoded = M.decode_listing_messages(messages_for_parsing(spark, folder))
+    return Scratch(spark, "price-reports").save(decoded.select("msg_id", "published_at", "name", "category", "url", "variants"), "listings")
+
+
+def check_discounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Is each advertised discount a good price, compared with the 30 days before?"""
+    return catalog.discount_checks(_kept_listings(spark, folder))
+
+
+def brand_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """How each brand's prices move from week to week, like for like."""
+    return catalog.brand_price_index(_kept_listings(spark, folder))

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from ..session import output_path
 from ..sources.tables import table_path
 from ..streaming import listing_stream as S
+from ..streaming.coverage import stream_coverage
 from .listing_jobs import folder_key
 
 MESSAGES = "listing_messages"
@@ -37,6 +38,14 @@ def stream_normalize_listings(spark: SparkSession, folder: str) -> DataFrame:
     return S.read_batches(spark, out)
 
 
+def stream_field_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and field, how many listings carry it, kept up to date by the stream."""
+    counts, ckpt = _paths(spark, folder, "stream_field_coverage")
+    table = output_path(spark, "field_coverage", folder_key(folder))
+    stream_coverage(S.listing_stream(spark, table_path(folder, MESSAGES)), counts, table, ckpt)
+    return spark.read.parquet(table)
+
+
 REPLAY_SCHEMA = T.StructType([
     T.StructField("msg_id", T.LongType()), T.StructField("published_at", T.TimestampType()),
     *[T.StructField(n, T.ArrayType(T.ArrayType(T.StringType())) if n == "variants" else T.StringType())

@@ -56,7 +56,7 @@ def listing_stream(spark: SparkSession, source: str, fmt: str = "parquet",
     return reader.load(stream_source_path(source))
 
 
-def _run(writer, bounded: bool, timeout_seconds: float | None):
+def run_bounded(writer, bounded: bool, timeout_seconds: float | None):
     if bounded:
         writer = writer.trigger(availableNow=True)
     q = writer.start()
@@ -77,7 +77,7 @@ def stream_decode(stream: DataFrame, output: str, checkpoint: str, query_name: s
     decoded = M.decode_listing_messages(stream)
     writer = (decoded.writeStream.queryName(query_name).format("parquet").outputMode("append")
               .option("path", output).option("checkpointLocation", checkpoint))
-    return _run(writer, bounded, timeout_seconds)
+    return run_bounded(writer, bounded, timeout_seconds)
 
 
 def batch_folder(output: str, batch_id: int) -> str:
@@ -100,7 +100,7 @@ def stream_normalize(stream: DataFrame, output: str, checkpoint: str,
 
     writer = (stream.writeStream.queryName(query_name).foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
-    return _run(writer, bounded, timeout_seconds)
+    return run_bounded(writer, bounded, timeout_seconds)
 
 
 def stream_replay(stream: DataFrame, output: str, quarantine: str, checkpoint: str,
@@ -132,7 +132,7 @@ def stream_replay(stream: DataFrame, output: str, quarantine: str, checkpoint: s
     before = conf.get(STATE_STORE_CONF)
     conf.set(STATE_STORE_CONF, ROCKSDB)
     try:
-        return _run(writer, bounded, timeout_seconds)
+        return run_bounded(writer, bounded, timeout_seconds)
     finally:
         conf.set(STATE_STORE_CONF, before)
 
