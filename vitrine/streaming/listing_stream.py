@@ -8,8 +8,6 @@ its own output, and an empty batch writes nothing.  A bounded run
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,13 +21,13 @@ STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def stream_source_path(path: str) -> str:
-    """A path the file stream source accepts: folders as they are; a single local
-    file as a glob that matches only that file."""
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in local and os.path.isfile(local):
-        head, name = os.path.split(local)
-        return f"{head}/[{name[0]}]{name[1:]}"
+def stream_source_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts: folders as they are; a single file as a glob
+    that matches only that file."""
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if file.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(file).isFile():
+        name = path.rfind("/") + 1
+        return f"{path[:name]}[{path[name]}]{path[name + 1:]}"
     return path
 
 
@@ -53,7 +51,7 @@ def listing_stream(spark: SparkSession, source: str, fmt: str = "parquet",
     reader = spark.readStream.schema(MESSAGE_SCHEMA).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(stream_source_path(source))
+    return reader.load(stream_source_path(spark, source))
 
 
 def run_bounded(writer, bounded: bool, timeout_seconds: float | None):
