@@ -5,7 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 
-from vitrine.llm.warc import read_archives, write_archives
+from vitrine.llm.warc import build_record, parse_record, payload_digest, read_archives, write_archives
 
 
 def made_up_pages():
@@ -37,3 +37,17 @@ def test_no_pages(spark, tmp_path):
     none = spark.createDataFrame([], "page_id long, url string, html string")
     archives = write_archives(none, str(tmp_path / "none"))
     assert archives.collect() == [] and read_archives(archives, str(tmp_path / "none")).collect() == []
+
+
+def test_repeated_ids_keep_every_payload(spark, tmp_path):
+    rows = [(1, "u", "same page"), (2, "u", "same page"), (2, "u", "another page"), (3, "u", "another page"), (3, "u", "third")]
+    folder = f"file://{tmp_path}/with space"
+    got = read_archives(write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), folder), folder).collect()
+    assert sorted((r.page_id, r.record_type, r.refers_to, r.payload and r.payload.decode()) for r in got if r.payload) == [
+        (1, "response", None, "same page"), (2, "response", None, "another page"), (3, "response", None, "third")]
+    assert sorted((r.page_id, r.refers_to) for r in got if not r.payload) == [(2, 1), (3, 2)]
+
+
+def test_records_carry_their_date():
+    fields, body = parse_record(build_record(5, None, b"x", payload_digest(b"x"), None, "2026-06-01T00:00:00Z"))
+    assert fields["WARC-Date"] == "2026-06-01T00:00:00Z" and body == b"x"

@@ -13,6 +13,7 @@ import hashlib
 import re
 import struct
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 import zstandard
@@ -37,10 +38,10 @@ def _header_value(value: str) -> str:
     return re.sub(r"[\x00-\x1f\x7f\x85  ]", lambda m: "".join(f"%{b:02X}" for b in m[0].encode()), value)
 
 
-def build_record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
-    """One WARC/1.1 record; a revisit carries the payload's digest and length, not the payload."""
+def build_record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+    """One WARC/1.1 record of that date; a revisit carries the payload's digest and length, not the payload."""
     body = payload if refers_to is None else b""
-    fields = [("WARC-Type", "response" if refers_to is None else "revisit"), ("WARC-Record-ID", f"<{RECORD_ID}{page_id}>"),
+    fields = [("WARC-Type", "response" if refers_to is None else "revisit"), ("WARC-Record-ID", f"<{RECORD_ID}{page_id}>"), ("WARC-Date", date),
               ("WARC-Payload-Digest", f"sha1:{digest}"), ("X-Payload-Length", str(len(payload)))]
     if url is not None:
         fields.append(("WARC-Target-URI", _header_value(url)))
@@ -70,17 +71,19 @@ def train_dictionary(samples: list[bytes], size: int) -> bytes:
 def write_archives(pages: DataFrame, folder: str, level: int = 6, dictionary_bytes: int = 64 << 10,
                    sample_records: int = 400, sample_bytes: int = 16 << 10, archive_bytes: int = 64 << 20,
                    revisit_from: int = 0, scratch: Scratch | None = None, id_col: str = "page_id",
-                   url_col: str = "url", html_col: str = "html") -> DataFrame:
+                   url_col: str = "url", html_col: str = "html", written_at: datetime | None = None) -> DataFrame:
     """Write (page_id, url, html) as ``.warc.zst`` files in ``folder``; return their names
     and record counts.
 
     Of pages with equal payloads of at least ``revisit_from`` bytes, the one with the
     smallest id is a response and the others revisit it; smaller payloads are always
     stored.  A null html is an empty payload; a null url is left out; rows without an id
-    are not written.  Rows that repeat an id are all written.  The dictionary comes from at
+    are not written.  Rows that repeat an id are all written, each different payload in full.
+    ``written_at`` is the date of all records, by default now.  The dictionary comes from at
     most ``sample_records`` records, each cut at ``sample_bytes``.  A task that runs again
     replaces its own files, so a lost executor leaves no half archive.  No pages, no files.
     """
+    date = (written_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     scratch = scratch or Scratch(pages.sparkSession, "warc")
     rows = (pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"),
                          F.coalesce(html_col, F.lit("")).alias("html")).where("page_id is not null"))
@@ -88,12 +91,12 @@ def write_archives(pages: DataFrame, folder: str, level: int = 6, dictionary_byt
     firsts = (digests.where(F.col("size") >= revisit_from).groupBy("sha").agg(F.min("page_id").alias("first"), F.count("page_id").alias("n"))
               .where("n > 1").select("sha", "first"))
     repeats = scratch.save(digests.where(F.col("size") >= revisit_from).join(firsts, "sha")
-                           .where("page_id > first").select("page_id", "first").distinct(), "repeats")
+                           .where("page_id > first").select("page_id", "sha", "first").distinct(), "repeats")
     # Ids are picked first: a top list of texts would send one list per task to the driver.
     picked = scratch.save(rows.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(sample_records), "sample")
     sample = (rows.join(F.broadcast(picked), "page_id", "left_semi").dropDuplicates(["page_id"])
               .select("page_id", "url", F.substring("html", 1, sample_bytes).alias("html")).collect())
-    shared = train_dictionary([build_record(r.page_id, r.url, r.html.encode(), payload_digest(r.html.encode()), None)
+    shared = train_dictionary([build_record(r.page_id, r.url, r.html.encode(), payload_digest(r.html.encode()), None, date)
                                for r in sample], dictionary_bytes)
     frame = struct.pack("<II", DICTIONARY_FRAME, len(shared)) + shared
 
@@ -118,7 +121,7 @@ def write_archives(pages: DataFrame, folder: str, level: int = 6, dictionary_byt
                     out.write(frame)
                     size, count = len(frame), 0
                 payload = html.encode()
-                packed = press.compress(build_record(page, url, payload, payload_digest(payload), first))
+                packed = press.compress(build_record(page, url, payload, payload_digest(payload), first, date))
                 out.write(packed)
                 size, count = size + len(packed), count + 1
                 if size >= archive_bytes:
@@ -129,7 +132,7 @@ def write_archives(pages: DataFrame, folder: str, level: int = 6, dictionary_byt
         yield pa.RecordBatch.from_arrays([pa.array([d[0] for d in done], pa.string()),
                                           pa.array([d[1] for d in done], pa.int64())], names=["archive", "records"])
 
-    marked = rows.join(repeats, "page_id", "left").select("page_id", "url", "html", "first")
+    marked = rows.withColumn("sha", F.sha1("html")).join(repeats, ["page_id", "sha"], "left").select("page_id", "url", "html", "first")
     return scratch.save(marked.mapInArrow(write, "archive string, records long"), "archives")
 
 
