@@ -5,7 +5,10 @@ from __future__ import annotations
 import math
 import random
 
-from vitrine.llm.exact_search import exact_top_k
+import numpy as np
+import pytest
+
+from vitrine.llm.exact_search import exact_scores, exact_top_k
 
 
 def test_equals_comparison_of_every_pair(spark):
@@ -29,3 +32,21 @@ def test_empty_sides(spark):
     df = spark.createDataFrame([(1, [0.5]), (2, [0.5])], "vec_id long, embedding array<float>")
     assert exact_top_k(df.limit(0), df).collect() == []
     assert exact_top_k(df, df.where("vec_id = 1")).collect() == [(2, 1, 1, 16384)]
+
+
+def test_large_components_stay_exact(spark):
+    rows = [(1, [1.1e7, 1.0]), (2, [1.1e7, 2.0]), (3, [-1.1e7, 0.5]), (4, [0.0, 1e12]), (5, [0.5, 0.25])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    whole = {i: [math.floor(256 * x) for x in v] for i, v in rows}
+    want = set()
+    for i in whole:
+        near = sorted((-sum(a * b for a, b in zip(whole[i], whole[j])), j) for j in whole if j != i)
+        want |= {(i, r, j, -s) for r, (s, j) in enumerate(near, 1)}
+    assert {tuple(r) for r in exact_top_k(df, df).collect()} == want
+
+
+def test_scores_beyond_64_bits_are_an_error():
+    big = np.array([[1 << 40, 1 << 40]])
+    with pytest.raises(OverflowError):
+        exact_scores(big, big, np.array([[False]]))
+    assert exact_scores(big, -big // (1 << 19), np.array([[False]])).tolist() == [[-(1 << 62)]]

@@ -19,12 +19,13 @@ TILE = 4096
 
 def scaled_vectors(df: DataFrame, id_col: str, vector_col: str, scale: float) -> DataFrame:
     """(id, v) with integer components floor(scale * x); vectors that are null, empty or
-    hold a null, non-finite or too large component are left out."""
+    hold a null or non-finite component are left out.  A component beyond 64 bits is an error."""
     x = F.transform(F.col(vector_col), lambda c: c.cast("double"))
-    fits = F.forall(x, lambda c: F.coalesce(F.abs(c * scale) < 2.0 ** 31, F.lit(False)) & ~F.isnan(c))
+    fits = F.forall(x, lambda c: F.coalesce(F.abs(c) < float("inf"), F.lit(False)) & ~F.isnan(c))
+    too_large = F.raise_error(F.lit("a vector component is too large for exact scores")).cast("long")
     return (df.select(F.col(id_col).cast("long").alias("id"), x.alias("x"), fits.alias("fits"))
             .where("id is not null and x is not null and size(x) > 0 and fits")
-            .select("id", F.transform("x", lambda c: F.floor(c * scale).cast("long")).alias("v")))
+            .select("id", F.transform("x", lambda c: F.when(F.abs(c * scale) < 2.0 ** 63, F.floor(c * scale)).otherwise(too_large)).alias("v")))
 
 
 def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -33,19 +34,35 @@ def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return table["id"].to_numpy(), flat.to_numpy().reshape(len(table), -1)
 
 
+def exact_scores(q: np.ndarray, c: np.ndarray, same: np.ndarray) -> np.ndarray:
+    """Inner products of all rows of ``q`` with all of ``c``, exact or an error; lowest where
+    both are the ``same`` vector."""
+    low = np.iinfo(np.int64).min
+    a, b = (np.abs(x.astype(float)).max(axis=1, initial=0) for x in (q, c))
+    largest = float(a.max(initial=0)) * float(b.max(initial=0)) * q.shape[1]
+    if largest < 2 ** 53:
+        return np.where(same, low, (q.astype(float) @ c.astype(float).T).astype(np.int64))
+    score = q @ c.T
+    if largest >= 2 ** 62:
+        # Few vectors are that large; their sums are taken without a limit on digits.
+        for i, j in np.argwhere(~same & (np.multiply.outer(a, b) * q.shape[1] >= 2 ** 62)):
+            exact = sum(int(x) * int(y) for x, y in zip(q[i], c[j]))
+            if abs(exact) >= 2 ** 63:
+                raise OverflowError("an inner product is too large for a 64-bit score")
+            score[i, j] = exact
+    return np.where(same, low, score)
+
+
 def tile_top(q_ids, q, c_ids, c, k: int):
     """(query position, candidate id, score) of each query's ``k`` best candidates; ties to
     the smaller id, a query is no candidate of its own."""
     order = np.argsort(c_ids, kind="stable")
     c_ids, c = c_ids[order], c[order]
-    largest = float(np.abs(q).max(initial=0)) * float(np.abs(c).max(initial=0)) * q.shape[1]
-    kind = np.float64 if largest < 2 ** 53 else np.int64  # exact either way
     best = None
     for a in range(0, len(c), TILE):
         ids = c_ids[a:a + TILE]
-        score = (q.astype(kind) @ c[a:a + TILE].astype(kind).T).astype(np.int64)
+        score = exact_scores(q, c[a:a + TILE], q_ids[:, None] == ids[None, :])
         low = np.iinfo(np.int64).min
-        score[q_ids[:, None] == ids[None, :]] = low
         if len(ids) > k:
             # Everything above the k-th score, and of those equal to it the smallest ids.
             cut = np.partition(score, len(ids) - k, axis=1)[:, len(ids) - k, None]
@@ -71,7 +88,7 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, id_col: s
 
     Components are taken as floor(scale * x), so scores are exact integers.  Ties go to
     the smaller id; a query is never its own candidate.  Vectors that are null, empty or
-    hold null or non-finite components take no part, and only vectors of equal length are
+    hold null or non-finite components take no part; a score beyond 64 bits is an error.  And only vectors of equal length are
     compared.  Repeated ids are separate queries' duplicates and are counted once.  Fewer
     than ``k`` candidates give fewer rows; an empty side gives none.
     """
