@@ -7,6 +7,7 @@ import random
 from vitrine.llm.decontamination import align, benchmark_passages, without_benchmark_passages
 
 import numpy as np
+import pytest
 
 
 def test_align_equals_full_table():
@@ -59,6 +60,21 @@ def test_finds_edited_copies_and_leaves_clean_texts(spark):
     assert kept.columns == df.columns
 
 
+def test_short_items_count_as_whole_words(spark):
+    question = "What is the capital of France?"
+    items = spark.createDataFrame([(1, question), (2, "is it so"), (3, "it is")], "item_id long, text string")
+    texts = ["Quiz: what IS  the capital of France? Paris.", "what is the capital of Franc?", "this it so", "Or is it so?", "it is", question]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in benchmark_passages(df, items).collect()) == [(0, 1), (3, 2), (5, 1)]
+    assert sorted(r.doc_id for r in without_benchmark_passages(df, items).collect()) == [1, 2, 4]
+
+
+def test_edit_share_that_q_grams_cannot_serve(spark):
+    df = spark.createDataFrame([(1, "some text")], "item_id long, text string")
+    with pytest.raises(ValueError, match="edit_share"):
+        benchmark_passages(df.toDF("doc_id", "text"), df, edit_share=0.125)
+
+
 def test_no_usable_passages(spark):
     df = spark.createDataFrame([(1, "a text")], "doc_id long, text string")
     none = spark.createDataFrame([(1, None)], "item_id long, text string")

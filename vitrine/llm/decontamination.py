@@ -20,8 +20,10 @@ from .words import IS_SPACE, MULTIPLIER, byte_blocks
 
 #: Length of the q-grams in bytes: as many as one 64-bit integer holds.
 GRAM = 8
-#: Shorter passages stand in innocent texts too and are not searched.
-SHORTEST = 32
+#: Passages under so many bytes count only if they stand there unchanged, as whole words.
+SHORT = 32
+#: Fewer words stand in innocent texts too and are not searched.
+LEAST_WORDS = 3
 CELLS = 1 << 22
 CELL_SHIFT = np.uint64(42)
 #: Passage bytes indexed at a time; a larger benchmark is searched in several passes.
@@ -66,14 +68,18 @@ class PassageIndex:
 
 
 def index_passages(rows: list[tuple[int, str]], edit_share: float) -> PassageIndex | None:
-    """Index passages long enough to be told apart by q-grams within their edit budget."""
-    ids, texts = [], []
+    """Index the passages; those too short to be told apart by q-grams after edits allow none."""
+    if not 0 <= edit_share < 1 / GRAM:
+        raise ValueError(f"edit_share must be at least 0 and under {1 / GRAM}: more edits can touch every q-gram of a passage")
+    ids, texts, edits = [], [], []
     for item, text in rows:
         raw = np.frombuffer((text or "").strip().encode(), np.uint8)
         plain = plain_text(raw, np.array([0, len(raw)]))[0].tobytes().strip() if len(raw) else b""
-        if len(plain) >= max(SHORTEST, GRAM + GRAM * int(edit_share * len(plain))):
+        if len(plain) >= GRAM and plain.count(b" ") >= LEAST_WORDS - 1 or len(plain) >= SHORT:
+            allowed = int(edit_share * len(plain))
             ids.append(item)
             texts.append(plain)
+            edits.append(allowed if len(plain) >= max(SHORT, GRAM + GRAM * allowed) else 0)
     if not ids:
         return None
     size = np.array([len(t) for t in texts])
@@ -85,7 +91,7 @@ def index_passages(rows: list[tuple[int, str]], edit_share: float) -> PassageInd
     order = np.argsort(grams, kind="stable")
     cells = np.zeros(CELLS, dtype=bool)
     cells[cell_of(grams)] = True
-    return PassageIndex(np.array(ids), texts, (edit_share * size).astype(np.int64), grams[order], passage[order],
+    return PassageIndex(np.array(ids), texts, np.array(edits, dtype=np.int64), grams[order], passage[order],
                         place[order], np.packbits(cells))
 
 
@@ -110,6 +116,12 @@ def align(passage: np.ndarray, region: np.ndarray, low: int, high: int) -> tuple
     return int(cost[best]), int(diagonals[best] + len(passage))
 
 
+def _whole_words(text: np.ndarray, start: int, end: int) -> bool:
+    """Whether no letter or digit stands right before or after a stretch."""
+    around = [*text[max(0, start - 1):start].tolist(), *text[end:end + 1].tolist()]
+    return not any(b >= 128 or chr(b).isalnum() for b in around)
+
+
 def find_passages(texts: pa.Array, index: PassageIndex, cells: np.ndarray):
     """(row, passage, start, end, edits) of the best copy of each passage in each text;
     ``start`` and ``end`` are byte places in the text, the start give or take the edits."""
@@ -149,11 +161,13 @@ def find_passages(texts: pa.Array, index: PassageIndex, cells: np.ndarray):
             width = 2 * edits + 1
             low = int(band) * width - m
             text = plain[ends[r]:ends[r + 1]]
-            begin = max(0, low - edits)
-            region = text[begin:low + 2 * width + m + edits]
+            begin = max(0, low - edits - 1)
+            region = text[begin:low + 2 * width + m + edits + 1]
             exact = region.tobytes().find(index.texts[p])
             cost, end = (0, exact + m) if exact >= 0 else \
                 align(np.frombuffer(index.texts[p], np.uint8), region, low - begin, low - begin + 2 * width)
+            if m < SHORT and cost == 0 and not _whole_words(region, end - m, end):
+                continue
             if cost <= edits:
                 end += begin
                 found = (cost, int(origin[ends[r] + max(0, end - m)] - offsets[r]), int(origin[ends[r] + end - 1] + 1 - offsets[r]))
@@ -192,8 +206,9 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, edit_share: float
     """(id, item_id, start, end, edits) for every benchmark passage that a document holds.
 
     Case of A-Z and the amount of white space don't count.  A passage may differ by
-    ``edit_share`` of its length.  Null, empty and very short passages (under
-    ``SHORTEST`` bytes) are not searched; null and empty documents hold nothing.  Repeated rows
+    ``edit_share`` of its length; one under ``SHORT`` bytes must stand there unchanged, as whole
+    words.  Passages of fewer than ``LEAST_WORDS`` words and under ``SHORT`` bytes, or under
+    ``GRAM`` bytes, are no evidence and not searched; null and empty documents hold nothing.  Repeated rows
     on either side give repeated results; other columns are not read.
     """
     out = None
