@@ -46,3 +46,14 @@ def test_one_row_of_a_family_stays_whatever_its_ids(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
     assert sorted(map(tuple, kept), key=str) == [(1, "a b c"), (1, "d e f"), (None, "g h")]
+
+
+def test_columns_with_names_of_the_pipeline_stay(spark):
+    extra = ["row_number", "maybe_dropped", "pass", "taken", "position"]
+    rows = [(i, f"text number {i} says little", "x", *"abcde") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, " + ", ".join(f"{c} string" for c in extra))
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == rows
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    assert mixed.columns == [*docs.columns, "pass_", "taken_", "position_"]
+    assert {tuple(r)[:8] for r in mixed.collect()} == set(rows)

@@ -263,6 +263,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     .alias("component_id")))
 
 
+def unused_names(df: DataFrame, *names: str) -> list[str]:
+    """The names, each with underscores behind it until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    found = []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        found.append(name)
+    return found
+
+
 def one_of_each_family(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        words: int = 5, percent: int = 75) -> DataFrame:
     """``docs`` without near-duplicates: of each family the row with the smallest id stays,
@@ -273,9 +284,10 @@ def one_of_each_family(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     texts of the others are not moved.
     """
     scratch = Scratch(docs.sparkSession, "families")
-    rows = scratch.save(docs.withColumn("row_number", F.monotonically_increasing_id()), "documents")
-    families = scratch.save(near_duplicates(rows, "row_number", text_col, words, percent)
-                            .join(rows.select("row_number", F.col(id_col).alias("id")), "row_number"), "members")
+    number, maybe_dropped = unused_names(docs, "row_number", "maybe_dropped")
+    rows = scratch.save(docs.withColumn(number, F.monotonically_increasing_id()), "documents")
+    families = scratch.save(near_duplicates(rows, number, text_col, words, percent).withColumnRenamed(number, "row_number")
+                            .join(rows.select(F.col(number).alias("row_number"), F.col(id_col).alias("id")), "row_number"), "members")
     kept = families.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "row_number")).alias("first")) \
         .select("first.row_number")
     dropped = scratch.save(families.select("row_number").join(kept, "row_number", "left_anti"), "dropped")
@@ -286,6 +298,6 @@ def one_of_each_family(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         h = h.to_numpy()
         return pa.array((bits[h >> 3] >> (h & 7).astype(np.uint8) & 1).astype(bool))
 
-    marked = rows.withColumn("maybe_dropped", maybe(F.pmod(F.xxhash64("row_number"), F.lit(FILTER_BITS))))
-    left = marked.where("maybe_dropped").join(dropped, "row_number", "left_anti")
-    return marked.where("not maybe_dropped").unionByName(left).select(*docs.columns)
+    marked = rows.withColumn(maybe_dropped, maybe(F.pmod(F.xxhash64(number), F.lit(FILTER_BITS))))
+    left = marked.where(F.col(maybe_dropped)).join(dropped.withColumnRenamed("row_number", number), number, "left_anti")
+    return marked.where(~F.col(maybe_dropped)).unionByName(left).select(*docs.columns)
