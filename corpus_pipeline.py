@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.decontamination import without_benchmark_passages
-from vitrine.llm.near_duplicates import one_of_each_family
+from vitrine.llm.near_duplicates import one_of_each_family, unused_names
 from vitrine.llm.quality import fit_quality, quality_of
 from vitrine.sources.scratch import Scratch
 from vitrine.llm.source_mixing import mix_sources
@@ -42,11 +42,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The training mix: a row per use of a document, by position in training.  ``taken``
-    is how many words of the text this use takes."""
+    is how many words of the text this use takes.  Documents keep all their columns; where one
+    has the name ``taken``, ``pass`` or ``position``, the mix's own gets an underscore behind it."""
     # Ids may repeat or be null, so uses find their document by a number written with it.
-    rows = Scratch(spark, "mix-rows").save(docs.withColumn("row_number", F.monotonically_increasing_id()), "documents")
-    uses = mix_sources(rows, keep=("row_number",)).where("taken > 0").select("row_number", "pass", "taken", "position")
-    return rows.join(uses, "row_number").drop("row_number").repartitionByRange("position", "doc_id").sortWithinPartitions("position", "doc_id")
+    number, *names = unused_names(docs, "row_number", "pass", "taken", "position")
+    rows = Scratch(spark, "mix-rows").save(docs.withColumn(number, F.monotonically_increasing_id()), "documents")
+    uses = mix_sources(rows, keep=(number,)).where("taken > 0").select(number, "pass", "taken", "position").toDF(number, *names)
+    order = [names[-1], "doc_id"]
+    return rows.join(uses, number).drop(number).repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 STAGES = [
