@@ -28,6 +28,12 @@ TREE_MEMORY_CONF, TREE_MEMORY_MB = "vitrine.training.memory.mb", 512
 TRAINING_PARTITIONS_CONF = "vitrine.training.partitions"
 
 
+def training_partitions(rows: int) -> int:
+    """How many partitions so many training rows take: up to 8 for a small table, so that each
+    has work, and one per 200,000 rows of a large one."""
+    return max(1, min(8, -(-rows // 2048)), -(-rows // 200_000))
+
+
 def unit_hash(columns: list[str], seed: int) -> Column:
     """A number in [0, 1) fixed by the given values and the seed."""
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in columns])
@@ -84,12 +90,11 @@ def in_fixed_order(rows: DataFrame) -> DataFrame:
     """The rows in partitions and an order that follow from their values alone.
 
     Bootstrap samples are drawn by position, so a forest is repeatable only if positions
-    are.  One partition per core by default; ``vitrine.training.partitions`` sets another
-    number.
+    are.  The number of partitions follows from the number of rows, not from the cores;
+    ``vitrine.training.partitions`` sets another.
     """
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get(TRAINING_PARTITIONS_CONF, str(spark.sparkContext.defaultParallelism)))
-    return rows.repartition(partitions, *rows.columns).sortWithinPartitions(*rows.columns)
+    partitions = rows.sparkSession.conf.get(TRAINING_PARTITIONS_CONF, None) or training_partitions(rows.count())
+    return rows.repartition(int(partitions), *rows.columns).sortWithinPartitions(*rows.columns)
 
 
 def model_inputs(variants: DataFrame) -> DataFrame:
