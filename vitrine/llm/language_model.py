@@ -5,8 +5,11 @@ are written as arrays sorted by hash, in files of bounded size; workers map thes
 into memory and look up whole blocks of text at once, so a worker's own memory does not
 grow with the model.
 
-A run is known by a hash of its context and its last word, a context by a hash of its own
-words; both have 63 bits, and the last bit marks contexts made of frequent words only.
+Words are numbered once, frequent ones low, so that runs travel as small numbers.  A run is
+known by a hash of its context and its last word, a context by a hash of its own words; the
+last bit marks contexts made of frequent words only.  Of such a hash a file keeps 32 bits
+beyond those that follow from its place there: of 2**28 runs that the model lacks, about one
+is taken for a known one.  Words are kept with their whole hash.
 """
 
 from __future__ import annotations
@@ -28,8 +31,10 @@ from ..sources.scratch import Scratch
 from .stores import file_store
 from .words import BLOCK_BYTES, MULTIPLIER, mix, word_blocks
 
-BEGIN, END = (int(x) for x in mix(np.array([11, 12], dtype=np.uint64)))
+END = int(mix(np.array([12], dtype=np.uint64))[0])
 MARK = np.uint64(1)
+#: Codes of a word that the model lacks and of a text's beginning; the words' own follow.
+UNKNOWN, BEGIN, FIRST_NUMBER = 0, 3, 2
 #: Tokens whose runs a task counts before it passes them on.
 COUNT_TOKENS = 2 << 20
 #: Training tokens per file of run counts, words per file of word counts.
@@ -50,23 +55,21 @@ def joined(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix(context * MULTIPLIER + word) & ~MARK | context & word & MARK
 
 
-def gram_columns(offsets: np.ndarray, tokens: np.ndarray, hot: np.ndarray, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
+def gram_columns(offsets: np.ndarray, codes: np.ndarray, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """Length of the longest run that ends at each token, and the codes of the ``order``
     words up to the token, in text order.  A text's beginning counts as one word; what
     stands before it in other columns means nothing."""
     begins = offsets[:-1]
-    padded = np.insert(tokens, begins, np.uint64(BEGIN))
-    frequent = hot[np.minimum(np.searchsorted(hot, padded), len(hot) - 1)] == padded
-    codes = padded & ~MARK | frequent.astype(np.uint64)
+    padded = np.insert(codes, begins, np.uint64(BEGIN))
     text = np.repeat(np.arange(len(begins)), np.diff(offsets))
-    place = np.arange(len(tokens))
+    place = np.arange(len(codes))
     at = place + text + 1
-    return np.minimum(place - begins[text] + 2, order), [codes[np.maximum(at - i, 0)] for i in reversed(range(order))]
+    return np.minimum(place - begins[text] + 2, order), [padded[np.maximum(at - i, 0)] for i in reversed(range(order))]
 
 
 def gram_keys(columns: list[np.ndarray]) -> tuple[np.ndarray | None, np.ndarray]:
     """Codes of the contexts and of the whole runs with these words; a single word has no context."""
-    context, run = None, columns[0]
+    context, run = None, mix(columns[0]) & ~MARK | columns[0] & MARK
     for word in columns[1:]:
         context, run = run, joined(run, word)
     return context, run
@@ -114,19 +117,28 @@ def narrow(counts: np.ndarray) -> np.ndarray:
 
 
 def packed(columns: list[np.ndarray], n: np.ndarray) -> bytes:
-    """Runs and their counts as bytes: each different word once, then numbers of words."""
-    words, at = np.unique(np.concatenate(columns), return_inverse=True)
-    at, n = narrow(at), narrow(n)
-    head = np.array([len(words), len(n), at.itemsize, n.itemsize], np.int64)
-    return b"".join(x.tobytes() for x in (head, words, at, n))
+    """Runs and their counts as bytes, in the order of their first words, of which only the
+    steps are kept.  All lowest bytes of a column stand together, then the next ones: the
+    higher bytes are nearly all zero and compress well."""
+    order = np.argsort(columns[0])
+    first, *rest = (c[order] for c in columns)
+    arrays = [np.diff(first, prepend=np.uint64(0)), *rest, n[order].astype(np.uint64)]
+    sizes = [max(1, -(-int(a.max()).bit_length() // 8)) for a in arrays]
+    body = b"".join(a.view(np.uint8).reshape(-1, 8)[:, :size].T.tobytes() for a, size in zip(arrays, sizes))
+    return np.array([len(arrays), len(n), *sizes], np.int64).tobytes() + pa.compress(body, "zstd", asbytes=True)
 
 
 def unpacked(data: pa.Buffer) -> tuple[np.ndarray, np.ndarray]:
     """(words of the runs by column, counts)"""
-    words, runs, size, n_size = np.frombuffer(data, np.int64, 4).tolist()
-    n = np.frombuffer(data, f"u{n_size}", runs, data.size - runs * n_size)
-    at = np.frombuffer(data, f"u{size}", (data.size - runs * n_size - 32 - 8 * words) // size, 32 + 8 * words)
-    return np.frombuffer(data, np.uint64, words, 32)[at].reshape(-1, runs), n.astype(np.int64)
+    arrays, runs = np.frombuffer(data, np.int64, 2).tolist()
+    sizes = np.frombuffer(data, np.int64, arrays, 16).tolist()
+    body = np.frombuffer(pa.decompress(data.slice(16 + 8 * arrays), runs * sum(sizes), "zstd"), np.uint8)
+    out, at = np.zeros((arrays, runs, 8), np.uint8), 0
+    for array, size in zip(out, sizes):
+        array[:, :size] = body[at:at + runs * size].reshape(size, runs).T
+        at += runs * size
+    first, *rest = out.view(np.uint64)[:, :, 0]
+    return np.array([np.cumsum(first), *rest[:-1]]), rest[-1].astype(np.int64)
 
 
 def _dealt_grams(columns: list[np.ndarray], n: np.ndarray, files: int) -> Iterator[tuple[int, bytes]]:
@@ -138,16 +150,25 @@ def _dealt_grams(columns: list[np.ndarray], n: np.ndarray, files: int) -> Iterat
         yield i, packed(part, n)
 
 
-def _write_arrays(folder: str, name: str, keys: np.ndarray, *counts: np.ndarray) -> None:
-    """Write sorted keys and their counts, each in the smallest type that holds its largest;
-    a repeated task replaces the file by an equal one."""
+def _bucket(keys: np.ndarray, bits: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``bits`` bits of each key, and the ``size`` bytes that follow them."""
+    return (keys >> np.uint64(64 - bits)).astype(np.int64), (keys << np.uint64(bits) >> np.uint64(64 - 8 * size)).astype(f"u{size}")
+
+
+def _write_arrays(folder: str, name: str, keys: np.ndarray, *counts: np.ndarray, key_bytes: int = 4) -> None:
+    """Write sorted keys and their counts, each in the smallest type that holds its largest.
+    Keys lie in buckets of about 16 by their first bits, which are not kept.  A repeated task
+    replaces the file by an equal one."""
     store, root = file_store(folder)
     store.create_dir(root, recursive=True)
-    counts = [narrow(c) for c in counts]
+    bits = max(1, len(keys).bit_length() - 4)
+    bucket, rest = _bucket(keys, bits, key_bytes)
+    starts = np.searchsorted(bucket, np.arange((1 << bits) + 1)).astype(np.uint32)
+    arrays = [starts, rest, *(narrow(c) for c in counts)]
     own = f"{root}/{name}.{os.getpid()}.{np.random.default_rng().integers(1 << 60)}"
     with store.open_output_stream(own, compression=None) as out:
-        out.write(np.array([len(keys), *(c.itemsize for c in counts)], np.int64).tobytes())
-        for array in (keys, *counts):
+        out.write(np.array([x for a in arrays for x in (len(a), a.itemsize)], np.int64).tobytes())
+        for array in arrays:
             out.write(array.tobytes() + bytes(-array.nbytes % 8))
     store.move(own, f"{root}/{name}")
 
@@ -157,13 +178,13 @@ _copies: dict[str, str] = {}
 
 @lru_cache(maxsize=4096)
 def _mapped(folder: str, name: str, counts: int) -> list[np.ndarray]:
-    """Map the keys and counts of a file; a store that is not a local file system is copied
+    """Map the bucket starts, keys and counts of a file; a store that is not a local file system is copied
     first.  Files without entries need not exist."""
     from pyarrow.fs import FileType, LocalFileSystem
     store, root = file_store(folder)
     path = f"{root}/{name}"
     if store.get_file_info(path).type == FileType.NotFound:
-        return [np.zeros(0, np.uint64)] * (counts + 1)
+        return [np.zeros(0, np.uint64)] * (counts + 2)
     if not isinstance(store, LocalFileSystem):
         if path not in _copies:
             own = tempfile.mkdtemp(prefix="language-model-")
@@ -173,11 +194,11 @@ def _mapped(folder: str, name: str, counts: int) -> list[np.ndarray]:
             _copies[path] = f"{own}/part"
         path = _copies[path]
     data = np.memmap(path, np.uint8, "r").view(np.ndarray)
-    n, *sizes = data[:8 * (counts + 1)].view(np.int64).tolist()
-    out, at = [], 8 * (counts + 1)
-    for size in (8, *sizes):
-        out.append(data[at:at + n * size].view(f"u{size}"))
-        at += n * size + -n * size % 8
+    at = 16 * (counts + 2)
+    out = []
+    for length, size in data[:at].view(np.int64).reshape(-1, 2).tolist():
+        out.append(data[at:at + length * size].view(f"u{size}"))
+        at += length * size + -length * size % 8
     return out
 
 
@@ -191,7 +212,7 @@ class LanguageModel:
     words: int
     gram_files: int
     word_files: int
-    hot: np.ndarray            # hashes of frequent words, sorted
+    often: float               # count from which a word is frequent
     discounts: dict[int, np.ndarray] = field(default_factory=dict)  # by length of the run
     pair_kinds: int = 0        # different pairs
     word_rest: float = 1.0     # share of the lowest level that is left for any word
@@ -207,15 +228,32 @@ def _looked_up(folder: str, kind: str, files: int, file: np.ndarray, keys: np.nd
     edges = np.searchsorted(file[order], np.arange(files + 1))
     for number in np.flatnonzero(np.diff(edges)):
         mine = order[edges[number]:edges[number + 1]]
-        known, *values = _mapped(folder, f"{kind}-{number}", counts)
+        starts, known, *values = _mapped(folder, f"{kind}-{number}", counts)
         if len(known):
-            at = np.minimum(np.searchsorted(known, keys[mine]), len(known) - 1)
-            hit = known[at] == keys[mine]
+            bucket, rest = _bucket(keys[mine], (len(starts) - 1).bit_length() - 1, known.itemsize)
+            at, end = starts[bucket].astype(np.int64), starts[bucket + 1].astype(np.int64)
+            stop = end
+            while (wide := at < end).any():
+                middle = np.where(wide, (at + end) // 2, 0)
+                less = wide & (known[middle] < rest)
+                at, end = np.where(less, middle + 1, at), np.where(wide & ~less, middle, end)
+            hit = np.flatnonzero(at < stop)
+            hit = hit[known[at[hit]] == rest[hit]]
             for o, v in zip(out, values):
                 o[mine[hit]] = v[at[hit]]
     return out
 
 
+def _word_codes(model: LanguageModel, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Code and training count of each token.  A code is the word's number, and a mark if the
+    word is frequent."""
+    words, place = np.unique(tokens, return_inverse=True)
+    file = ((words >> np.uint64(32)) % np.uint64(model.word_files)).astype(np.int64)
+    count, rank = _looked_up(model.folder, "words", model.word_files, file, words, 2)
+    codes = (rank * model.word_files + file + FIRST_NUMBER) << 1 | (count >= model.often)
+    return np.where(count > 0, codes, UNKNOWN).astype(np.uint64)[place], count[place]
+
+
 def fit_language_model(docs: DataFrame, folder: str, scratch: Scratch, text_col: str = "text", order: int = 3) -> LanguageModel:
     """Count all words and runs of up to ``order`` words (at least 2) of ``docs`` and write
     the model to ``folder``.
@@ -246,11 +284,21 @@ def fit_language_model(docs: DataFrame, folder: str, scratch: Scratch, text_col:
 
     words = scratch.save(texts.mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    # At most 1 / HOT_SHARE words can be this frequent.
     often = max(HOT_SHARE * total, HOT_FILE_SHARE * GRAMS_PER_FILE)
-    hot = [r["word"] for r in words.where(F.col("n") >= often).select("word").collect()]
-    model = LanguageModel(folder, order, total, kinds, total // GRAMS_PER_FILE + 1, kinds // WORDS_PER_FILE + 1,
-                          np.unique(np.array([*hot, np.uint64(BEGIN).view(np.int64)], dtype=np.int64).view(np.uint64)))
+    model = LanguageModel(folder, order, total, kinds, total // GRAMS_PER_FILE + 1, kinds // WORDS_PER_FILE + 1, often)
+
+    def write_words(table: pa.Table) -> pa.Table:
+        word, n = table["word"].to_numpy().view(np.uint64), table["n"].to_numpy()
+        order = np.argsort(word)
+        word, n = word[order], n[order]
+        rank = np.empty(len(n), np.int64)
+        rank[np.argsort(-n, kind="stable")] = np.arange(len(n))
+        _write_arrays(folder, f"words-{table['file'][0].as_py()}", word, n, rank, key_bytes=8)
+        return pa.table({"file": table["file"][:1]})
+
+    words.withColumn("file", F.pmod(F.shiftrightunsigned("word", 32), F.lit(model.word_files))).groupBy("file") \
+        .applyInArrow(write_words, "file long").count()
+    scratch.drop("word-counts")
 
     # Rows of kind "runs" are still to be added up, by length and file; "contexts" are sums
     # of frequent contexts from one file; "kinds" tell how many runs have counts of 1 to 4.
@@ -263,7 +311,7 @@ def fit_language_model(docs: DataFrame, folder: str, scratch: Scratch, text_col:
         held, size = [], 0
         for batch in batches:
             for _, offsets, tokens in token_blocks(batch.column(0)):
-                held.append(gram_columns(offsets, tokens, model.hot, order))
+                held.append(gram_columns(offsets, _word_codes(model, tokens)[0], order))
                 size += len(tokens)
                 if size > COUNT_TOKENS:
                     yield from run_rows(held)
@@ -334,15 +382,7 @@ def fit_language_model(docs: DataFrame, folder: str, scratch: Scratch, text_col:
             model.word_rest = float((d[1] * ones[0] + d[2] * ones[1] + d[3] * more) / used)
         runs = merged.where("kind = 'runs'").select("length", "file", "data")
 
-    def write_words(table: pa.Table) -> pa.Table:
-        word = table["word"].to_numpy().view(np.uint64)
-        order = np.argsort(word)
-        _write_arrays(folder, f"words-{table['file'][0].as_py()}", word[order], table["n"].to_numpy()[order])
-        return pa.table({"file": table["file"][:1]})
-
-    words.withColumn("file", F.pmod(F.shiftrightunsigned("word", 32), F.lit(model.word_files))).groupBy("file") \
-        .applyInArrow(write_words, "file long").count()
-    scratch.drop("word-counts", "runs-1")
+    scratch.drop("runs-1")
     return model
 
 
@@ -369,15 +409,12 @@ def scores_of(model: LanguageModel, text: Column) -> Column:
 
 
 def _token_scores(model: LanguageModel, offsets: np.ndarray, tokens: np.ndarray):
-    files = np.uint64(model.word_files)
-    words, place = np.unique(tokens, return_inverse=True)
-    count, = _looked_up(model.folder, "words", model.word_files, ((words >> np.uint64(32)) % files).astype(np.int64), words)
-    base = np.log10((count + 0.1) / (model.tokens + 0.1 * (model.words + 1)))
+    codes, count = _word_codes(model, tokens)
     yield np.ones(len(tokens))
-    yield (count > 0)[place].astype(float)
-    yield base[place]
+    yield (count > 0).astype(float)
+    yield np.log10((count + 0.1) / (model.tokens + 0.1 * (model.words + 1)))
 
-    longest, columns = gram_columns(offsets, tokens, model.hot, model.order)
+    longest, columns = gram_columns(offsets, codes, model.order)
     before = _run_counts(model, columns[-1:])
     p = (before - model.discounts[1][np.minimum(before, 3)]) / model.pair_kinds + model.word_rest / (model.words + 1)
     for length in range(2, model.order + 1):
