@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import time
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -15,6 +16,7 @@ from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor,
                                    RandomForestRegressor)
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from .features import NUMERIC_PREDICTORS, ONE_HOT, modelling_rows, numeric_predictors
 
@@ -145,6 +147,60 @@ def save_price_model(variants: DataFrame, path: str, model: str = "boosted_trees
     rows.unpersist()
 
 
+PARTS = ["training", "validation", "test"]
+
+
+def dealt_by_name(rows: DataFrame, seed: int = SEED) -> DataFrame:
+    """Adds ``part``: training, validation or test, about a third of the names each.
+
+    All rows of a name share its part, which follows from the name and the seed alone.
+    """
+    part = F.pmod(F.xxhash64(F.lit(seed), "name"), F.lit(len(PARTS))).cast("int")
+    return rows.withColumn("part", F.array(*map(F.lit, PARTS))[part])
+
+
+def errors(fitted, rows: DataFrame) -> dict:
+    """n_test, MAE, MSE and R^2 of a fitted model's floored predictions."""
+    return metrics(fitted.transform(rows).select(
+        F.col("price").alias("actual"), F.greatest("prediction", F.lit(0.0)).alias("predicted"))).first().asDict()
+
+
+def tune_price_model(variants: DataFrame, path: str, depths: tuple[int, ...] = (4, 6, 8)) -> list[dict]:
+    """Choose the depth of the boosted trees on phones they haven't seen, and save the best
+    model with its encoding to ``path``, where ``price_listings`` finds it.
+
+    One model per depth is trained on the training part, all at the same time, and scored on
+    the validation part.  The best depth, at a tie the smallest, is trained again on both
+    parts and scored on the test part, which had no say in the choice.  Without validation
+    rows the smallest depth is taken; without training rows there is an error.
+    """
+    spark = variants.sparkSession
+    rows = dealt_by_name(model_inputs(variants)).persist()
+    try:
+        sizes = {r["part"]: r["count"] for r in rows.groupBy("part").count().collect()}
+        if not sizes.get("training"):
+            raise ValueError("no complete rows to train a price model on")
+        encoding = encoder().fit(rows.where("part != 'test'"))
+        encoded = encoding.transform(rows)
+        training, validation, test = (encoded.where(F.col("part") == part) for part in PARTS)
+
+        def fit(depth: int, train: DataFrame):
+            return regressor(spark, "boosted_trees").setMaxDepth(depth).fit(train)
+
+        depths = tuple(sorted(depths))
+        with ThreadPool(len(depths)) as pool:
+            found = pool.map(inheritable_thread_target(spark)(lambda depth: errors(fit(depth, training), validation)["mae"]), depths)
+        best = min(zip(depths, found), key=lambda x: float("inf") if x[1] is None else x[1])[0]
+        final = fit(best, encoded.where("part != 'test'"))
+        PipelineModel(stages=[*encoding.stages, final]).write().overwrite().save(path)
+        unseen = errors(final, test)
+    finally:
+        rows.unpersist()
+    return [{"max_depth": depth, **{f"n_{part}": sizes.get(part, 0) for part in PARTS}, "validation_mae": mae,
+             "chosen": depth == best, "test_mae": unseen["mae"] if depth == best else None,
+             "test_r2": unseen["r2"] if depth == best else None} for depth, mae in zip(depths, found)]
+
+
 def price_listings(listings: DataFrame, path: str) -> DataFrame:
     """Predicted price, at least 0, of every variant row by the model saved at ``path``.
 

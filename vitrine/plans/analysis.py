@@ -151,6 +151,15 @@ def price_current_listings(spark: SparkSession, folder: str) -> DataFrame:
     return modeling.price_listings(current_catalog(spark, folder), path)
 
 
+def tune_price_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors of boosted price models of three depths on unseen phones; the best one is saved."""
+    found = modeling.tune_price_model(variants(spark, folder), output_path(spark, "tuned_price_model", folder_key(folder)))
+    return spark.createDataFrame(
+        [tuple(row.values()) for row in found],
+        "max_depth int, n_training bigint, n_validation bigint, n_test bigint, validation_mae double, chosen boolean, "
+        "test_mae double, test_r2 double").withColumnRenamed("n_training", "n_train")
+
+
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplicated variants with a seeded one-third test flag."""
     return modeling.train_test_split(deduplicate(variants(spark, folder)))
