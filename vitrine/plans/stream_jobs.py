@@ -14,6 +14,7 @@ from ..session import output_path
 from ..sources.tables import table_path
 from ..streaming import listing_stream as S
 from ..streaming.coverage import stream_coverage
+from ..streaming.snapshots import Snapshots
 from .listing_jobs import folder_key
 
 MESSAGES = "listing_messages"
@@ -35,7 +36,7 @@ def stream_normalize_listings(spark: SparkSession, folder: str) -> DataFrame:
     """The listing normalization run on the stream, one output folder per micro-batch."""
     out, ckpt = _paths(spark, folder, "stream_normalize_listings")
     S.stream_normalize(S.listing_stream(spark, table_path(folder, MESSAGES)), out, ckpt)
-    return S.read_batches(spark, out)
+    return Snapshots(spark, out).read()
 
 
 def stream_field_coverage(spark: SparkSession, folder: str) -> DataFrame:

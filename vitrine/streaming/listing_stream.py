@@ -16,6 +16,7 @@ from ..schema import MESSAGE_SCHEMA
 from ..sources import messages as M
 from ..sources.tables import spread
 from .seen_ids import drop_redelivered
+from .snapshots import Snapshots, batch_folder
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -78,23 +79,21 @@ def stream_decode(stream: DataFrame, output: str, checkpoint: str, query_name: s
     return run_bounded(writer, bounded, timeout_seconds)
 
 
-def batch_folder(output: str, batch_id: int) -> str:
-    return f"{output.rstrip('/')}/batch_id={batch_id}"
-
-
 def stream_normalize(stream: DataFrame, output: str, checkpoint: str,
                      query_name: str = "normalize_listing_stream", bounded: bool = True,
                      timeout_seconds: float | None = None):
     """Normalize each micro-batch into variant rows, written to its own batch folder.
 
-    The output folder (all batch folders together) is a snapshot of every row seen
-    so far; rerunning a batch overwrites only that batch's folder.
+    All batch folders together are a snapshot of every row seen so far; ``Snapshots.read``
+    reads it whole at any time.  A batch that failed is written anew to its own folder.
     """
+    snapshots = Snapshots(stream.sparkSession, output)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         rows = N.normalize_listings(M.decode_listing_messages(spread(batch), keep=("msg_id",)))
-        rows.write.mode("overwrite").parquet(batch_folder(output, batch_id))
+        snapshots.write(rows, batch_id)
 
     writer = (stream.writeStream.queryName(query_name).foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
