@@ -154,7 +154,8 @@ def clean_variant_table(df: DataFrame, threshold: float = 50.0) -> DataFrame:
     are spelled canonically and rare ones grouped.  The deduplicated table is written
     once, and each fill value then reads one column of it.
     """
-    distinct = Scratch(df.sparkSession, "clean-variants").save(deduplicate(df), "distinct")
+    scratch = Scratch(df.sparkSession, "clean-variants")
+    distinct = scratch.save(deduplicate(df), "distinct")
     _, out = drop_sparse_columns(distinct, threshold)
     cols = set(out.columns)
 
@@ -178,12 +179,11 @@ def clean_variant_table(df: DataFrame, threshold: float = 50.0) -> DataFrame:
         out = fill_mean(out, means)
     if have("brand"):
         out = out.withColumn("brand", brand_canonical("brand"))
-        # Per-brand counts are as small as the brand vocabulary; AQE broadcasts
-        # them at run time when they fit its size threshold.
-        counts = out.groupBy("brand").agg(F.count(F.lit(1)).alias("_n"))
-        out = out.join(counts, "brand", "left").withColumn(
-            "brand",
-            F.when(F.col("brand").isNull(), F.col("brand"))
-            .when(F.col("_n") >= 10, F.col("brand")).otherwise(F.lit(OTHER))).drop("_n")
+        # Written first, so that Spark knows the size of this table: below its broadcast
+        # threshold no row is shuffled by brand.
+        frequent = scratch.save(out.groupBy("brand").count().where("brand IS NOT NULL AND count >= 10").select("brand", F.lit(True).alias("_frequent")),
+                                "frequent-brands")
+        out = out.join(frequent, "brand", "left").withColumn(
+            "brand", F.when(F.col("brand").isNull() | F.col("_frequent"), F.col("brand")).otherwise(F.lit(OTHER)))
         out = out.select(*[c for c in df.columns if c in cols])
     return out
