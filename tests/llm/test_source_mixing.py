@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vitrine.llm.source_mixing import mix_sources
+from vitrine.llm.source_mixing import mix_sources, training_position
 
 
 def targets_by_hand(sizes: dict[str | None, int]) -> dict[str | None, float]:
@@ -50,7 +51,7 @@ def test_targets_and_taken_words(spark):
 def test_schedule_draws_sources_early_or_late(spark):
     df = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("a b c").alias("text"),
                                   F.when(F.col("id") % 2 == 0, "early").otherwise("late").alias("source"))
-    rows = mix_sources(df, weights=(1, 1), share=1.0, changes=(0.8, -0.8)).collect()
+    rows = mix_sources(df, weights=(1, 1), share=1.0, schedules=((1.8, 0.2), (0.2, 1.8))).collect()
     used = [r for r in rows if r.taken]
     assert [r.position for r in used] == sorted(r.position for r in used)
     first = [r.source for r in used if r.position < 0.25]
@@ -59,5 +60,23 @@ def test_schedule_draws_sources_early_or_late(spark):
     assert first.count("late") == pytest.approx(0.1 * 1500, abs=15)
 
 
+@pytest.mark.parametrize("schedule", [(1,), (3, 1), (0, 2, 0), (1, 0, 0, 4), (0, 0, 5, 5, 1), (2, 2, 0, 0)])
+def test_positions_invert_the_integral_of_any_schedule(spark, schedule):
+    shares = np.linspace(0, 1, 201)
+    got = [r[0] for r in spark.createDataFrame([(float(x),) for x in shares], "used double")
+           .select(training_position(F.col("used"), schedule)).collect()]
+    time = np.linspace(0, 1, 120_001)
+    drawn = np.interp(time, np.linspace(0, 1, max(len(schedule), 2)), schedule if len(schedule) > 1 else schedule * 2)
+    integral = np.concatenate([[0], np.cumsum((drawn[1:] + drawn[:-1]) / 2)])
+    assert np.interp(got, time, integral / integral[-1]) == pytest.approx(shares, abs=1e-6)
+    assert got == sorted(got) and 0 <= got[0] and got[-1] <= 1
+
+
+def test_schedules_that_draw_nothing_are_refused(spark):
+    for schedule in [(), (0, 0), (1, -1)]:
+        with pytest.raises(ValueError, match="intensities"):
+            training_position(F.lit(0.5), schedule)
+
+
 def test_empty_table(spark):
     assert mix_sources(spark.createDataFrame([], "doc_id long, text string, source string")).collect() == []

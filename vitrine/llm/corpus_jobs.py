@@ -51,10 +51,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of every document the training mix takes, repeats counted."""
+    """How many words of every document the training mix takes, repeats counted, and where in
+    training (0 to 1) the document comes first."""
     return (mix_sources(read_table(spark, folder, "documents"))
             .groupBy("doc_id").agg(F.first("size").alias("size"), F.first("source_size").alias("source_size"),
-                                   F.first("target").alias("target"), F.sum("taken").alias("taken")))
+                                   F.first("target").alias("target"), F.sum("taken").alias("taken"),
+                                   F.min("position").alias("first_position")))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,20 +54,35 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
     return table.select("source", "source_size", "weight", target.alias("target"))
 
 
-def training_position(used: Column, change: Column) -> Column:
+def training_position(used: Column, schedule: tuple[float, ...]) -> Column:
     """Where in training (0 to 1) a share ``used`` of a source's target is reached.
 
-    The source is drawn with intensity ``1 + change * (1 - 2 t)`` at time t: with a
-    positive change early, with a negative one late.  The integral is
-    ``t + change * (t - t^2)``, solved here for t.
+    The source is drawn with the intensities of ``schedule`` at equal steps of time, first
+    and last included, and in between along straight lines; a single one holds throughout.
+    Only their proportions matter.  The running integral is a parabola in each step, solved
+    here for the time.
     """
-    b = 1 + change
-    return F.when(F.abs(change) < 1e-9, used).otherwise(
-        2 * used / (b + F.sqrt(F.greatest(b * b - 4 * change * used, F.lit(0.0)))))
+    points = schedule if len(schedule) > 1 else schedule * 2
+    if not points or min(points) < 0 or not max(points) > 0:
+        raise ValueError("a schedule needs intensities of 0 and more, and one above 0")
+    steps = len(points) - 1
+    areas = [(a + b) / 2 for a, b in zip(points, points[1:])]
+    demand, done, position = used * F.lit(float(sum(areas))), 0.0, None
+    last = max(i for i, area in enumerate(areas) if area)
+    for i, (a, b, area) in enumerate(zip(points, points[1:], areas)):
+        if not area:
+            continue
+        rest = F.greatest(demand - F.lit(done), F.lit(0.0))
+        root = F.sqrt(F.greatest(F.lit(float(a * a)) + 2.0 * (b - a) * rest, F.lit(0.0)))
+        time = (i + F.least(F.lit(1.0), F.coalesce(F.try_divide(2 * rest, a + root), F.lit(0.0)))) / steps
+        done += area
+        here = F.lit(True) if i == last else demand < F.lit(done)
+        position = F.when(here, time) if position is None else position.when(here, time)
+    return position
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5,
-                max_repeats: int = 2, changes: tuple[float, ...] = (0.6, -0.6, 0.0), seed: int = 1,
+                max_repeats: int = 2, schedules: tuple[tuple[float, ...], ...] = ((1.6, 0.4), (0.4, 1.6), (1.0,)), seed: int = 1,
                 id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 keep: tuple[str, ...] = ()) -> DataFrame:
     """Training order of the mix: one row per use of a document.
@@ -76,7 +91,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     how many words this use takes from the start of the text (the last use of a source may
     stop within a document), ``position`` where in training it comes; rows are range-sorted
     by position.  A document that the mix leaves out has one row with ``taken`` 0 and a null
-    position.  ``changes`` gives each source's schedule in turn, as ``weights`` its weight.
+    position.  Sources take the ``schedules`` in turn, as they do the ``weights``; see
+    ``training_position``.
 
     Null and empty texts have size 0 and are left out.  A null source is a source.  Rows
     with equal ids stay apart; columns named in ``keep`` are added and tell them from each other.  Reruns on the same rows agree.  An empty table gives none.
@@ -99,17 +115,16 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
               .select("d.id", "d.source", "d.size", *keep, (F.col("before") + F.col("inside")).alias("start")))
 
     order = Window.orderBy(F.col("source").isNull(), "source")
-    change = F.element_at(F.array(*[F.lit(float(c)) for c in changes]),
-                          ((F.row_number().over(order) - 1) % len(changes) + 1).cast("int"))
-    plan = targets.withColumn("change", change)
+    plan = targets.withColumn("turn", (F.row_number().over(order) - 1) % len(schedules))
     uses = (placed.alias("p").join(plan.alias("t"), F.col("p.source").eqNullSafe(F.col("t.source")))
-            .select("id", *keep, "p.source", "size", "source_size", "target", "change", "start",
+            .select("id", *keep, "p.source", "size", "source_size", "target", "turn", "start",
                     F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))).alias("pass")))
     begin = F.col("start") + F.col("pass") * F.col("source_size")
     taken = F.greatest(F.lit(0), F.least(F.col("size"), F.round(F.col("target")).cast("long") - begin)).cast("long")
     uses = uses.withColumn("begin", begin).withColumn("taken", taken).where("taken > 0 or pass = 0")
     used = F.least(F.lit(1.0), F.try_divide(F.col("begin").cast("double"), F.col("target")))
-    position = F.when(F.col("taken") > 0, training_position(used, F.col("change")))
+    by_turn = F.coalesce(*[F.when(F.col("turn") == i, training_position(used, x)) for i, x in enumerate(schedules)])
+    position = F.when(F.col("taken") > 0, by_turn)
     return (uses.select(F.col("id").alias(id_col), F.col("source").alias(source_col), "size", "source_size", "target",
                         "pass", "taken", position.alias("position"), *keep)
             .repartitionByRange("position", id_col).sortWithinPartitions("position", id_col))
