@@ -108,3 +108,18 @@ def test_counts_beyond_32_bits_and_words_with_similar_hashes(tmp_path):
     assert keys[0] != keys[1]
     lm._write_arrays(str(tmp_path), "runs-2-0", np.sort(keys), many)
     assert lm._looked_up(str(tmp_path), "runs-2", 1, np.zeros(2, int), np.sort(keys))[0].tolist() == many.tolist()
+
+
+def test_texts_of_many_blocks_are_looked_up_together(monkeypatch):
+    """Nearly all files are read for each portion, so there must be few portions."""
+    texts = pa.array([f"w{i} w{i + 1} " * (i % 7) if i % 5 else None for i in range(300)])
+    _, offsets, tokens = next(lm.token_blocks(texts))
+    monkeypatch.setattr(lm, "BLOCK_BYTES", 100)
+    assert len(list(lm.token_blocks(texts))) > 50
+    (row, joined_offsets, joined_tokens), = lm.token_portions(texts)
+    assert row == 0 and (joined_offsets == offsets).all() and (joined_tokens == tokens).all()
+    monkeypatch.setattr(lm, "SCORE_TOKENS", 500)
+    portions = list(lm.token_portions(texts))
+    assert len(portions) > 1 and all(len(tokens) >= 500 for _, _, tokens in portions[:-1])
+    assert [row for row, _, _ in portions] == np.cumsum([0, *(len(x) - 1 for _, x, _ in portions[:-1])]).tolist()
+    assert (np.concatenate([t for _, _, t in portions]) == tokens).all()

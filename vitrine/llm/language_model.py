@@ -35,8 +35,12 @@ END = int(mix(np.array([12], dtype=np.uint64))[0])
 MARK = np.uint64(1)
 #: Codes of a word that the model lacks and of a text's beginning; the words' own follow.
 UNKNOWN, BEGIN, FIRST_NUMBER = 0, 3, 2
-#: Tokens whose runs a task counts before it passes them on.
-COUNT_TOKENS = 2 << 20
+#: Tokens whose runs a task counts before it passes them on, and tokens scored at once.  Each
+#: time nearly every file is read, so small portions would make the work grow with their
+#: number times that of the files.
+COUNT_TOKENS, SCORE_TOKENS = 2 << 20, 1 << 20
+#: Files that a worker keeps mapped: those of a model of several thousand million words.
+MAPPED_FILES = 1 << 15
 #: Training tokens per file of run counts, words per file of word counts.
 GRAMS_PER_FILE, WORDS_PER_FILE = 1 << 20, 4 << 20
 #: A word is frequent with at least this share of all tokens and of a file.
@@ -50,6 +54,21 @@ def token_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         yield block.row, block.first + np.arange(len(block.first)), tokens
 
 
+def token_portions(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The same for as many texts at once as have about ``SCORE_TOKENS`` tokens."""
+    row, ends, held, size = 0, [np.zeros(1, np.int64)], [], 0
+    for _, offsets, tokens in token_blocks(texts):
+        ends.append(offsets[1:] + size)
+        held.append(tokens)
+        size += len(tokens)
+        if size >= SCORE_TOKENS:
+            offsets = np.concatenate(ends)
+            yield row, offsets, np.concatenate(held)
+            row, ends, held, size = row + len(offsets) - 1, [np.zeros(1, np.int64)], [], 0
+    if held:
+        yield row, np.concatenate(ends), np.concatenate(held)
+
+
 def joined(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     """Code of the run that ``word`` makes with its context; marked if both are."""
     return mix(context * MULTIPLIER + word) & ~MARK | context & word & MARK
@@ -176,7 +195,7 @@ def _write_arrays(folder: str, name: str, keys: np.ndarray, *counts: np.ndarray,
 _copies: dict[str, str] = {}
 
 
-@lru_cache(maxsize=4096)
+@lru_cache(maxsize=MAPPED_FILES)
 def _mapped(folder: str, name: str, counts: int) -> list[np.ndarray]:
     """Map the bucket starts, keys and counts of a file; a store that is not a local file system is copied
     first.  Files without entries need not exist."""
@@ -326,9 +345,10 @@ def fit_language_model(docs: DataFrame, folder: str, scratch: Scratch, text_col:
         for length in range(2, order + 1):
             mine = np.flatnonzero(longest == length)
             part = [c[mine] for c in columns[order - length:]]
-            for file, data in _dealt_grams(part, np.ones(len(mine), np.int64), model.gram_files):
-                yield pa.RecordBatch.from_pydict({"length": pa.array([length], pa.int32()), "file": pa.array([file], pa.int32()),
-                                                  "data": pa.array([data], pa.binary())})
+            dealt = list(_dealt_grams(part, np.ones(len(mine), np.int64), model.gram_files))
+            yield pa.RecordBatch.from_pydict({"length": pa.array([length] * len(dealt), pa.int32()),
+                                              "file": pa.array([file for file, _ in dealt], pa.int32()),
+                                              "data": pa.array([data for _, data in dealt], pa.binary())})
 
     def merge(length: int):
         def add(table: pa.Table) -> pa.Table:
@@ -399,7 +419,7 @@ def scores_of(model: LanguageModel, text: Column) -> Column:
             for row, offsets, _ in token_blocks(texts):
                 out[0, row:row + len(offsets) - 1] = np.diff(offsets)
         else:
-            for row, offsets, tokens in token_blocks(texts):
+            for row, offsets, tokens in token_portions(texts):
                 for i, x in enumerate(_token_scores(model, offsets, tokens)):
                     out[i, row:row + len(offsets) - 1] = np.add.reduceat(x, offsets[:-1])
         return pa.StructArray.from_arrays([pa.array(out[0].astype(np.int64)), pa.array(out[1].astype(np.int64)),
@@ -433,7 +453,7 @@ def _token_scores(model: LanguageModel, offsets: np.ndarray, tokens: np.ndarray)
         seen = _run_counts(model, part)
         known = total > 0
         high = np.divide(seen - d[np.minimum(seen, 3)], total, out=np.zeros(len(mine)), where=known)
-        p[mine] = high + np.divide(d[1:] @ np.array(kinds), total, out=np.ones(len(mine)), where=known) * p[mine]
+        p[mine] = high + np.divide(d[1] * kinds[0] + d[2] * kinds[1] + d[3] * kinds[2], total, out=np.ones(len(mine)), where=known) * p[mine]
         before = np.zeros(len(tokens), np.int64)
         before[mine] = seen
     yield np.log10(p)
