@@ -95,3 +95,14 @@ def test_density_of_a_long_tail(spark):
     grids = spark.createDataFrame([("v", float(h), float(grid[0]), float(grid[1] - grid[0]))], "variable string, h double, g0 double, step double")
     weights = long.groupBy("variable", "x").agg(F.count("*").alias("w"))
     assert stats.reached_points(weights, grids, 200).count() < 0.2 * 200 * weights.count()
+
+
+def test_values_in_small_files_are_not_broadcast(spark, tmp_path):
+    """A million equal rows take few bytes on disk, but not in memory."""
+    row = [F.lit(x).alias(c) for x, c in (("p", "plot"), ("g", "grp"), (1.0, "value"))]
+    spark.range(1_000_000).select(*row, *[F.lit("x").alias(f"c{i}") for i in range(20)]).write.parquet(f"{tmp_path}/long")
+    long = spark.read.parquet(f"{tmp_path}/long")
+    for df in (stats.box_stats(long), ranks.bracketed_counts(long, ["plot", "grp"], "value", 1000)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "BuildRight" in plan and "BuildLeft" not in plan
+    assert stats.box_stats(long).collect() == [("p", "g", 1_000_000, 1.0, 1.0, 1.0, 1.0, 1.0, 0)]

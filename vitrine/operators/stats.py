@@ -14,6 +14,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.scratch import Scratch
 from .ranks import quartiles
 
 
@@ -124,7 +125,9 @@ def box_stats(long: DataFrame) -> DataFrame:
     group = ["plot", "grp"]
     values = long.where("grp is not null and value is not null")
     reach = 1.5 * (F.col("q3") - F.col("q1"))
-    fences = quartiles(values, group).withColumns({"low": F.col("q1") - reach, "high": F.col("q3") + reach})
+    # Written first, so that Spark knows that these are few and broadcasts them, not the values.
+    fences = Scratch(long.sparkSession, "box-stats").save(
+        quartiles(values, group).withColumns({"low": F.col("q1") - reach, "high": F.col("q3") + reach}), "fences")
     v = F.col("value")
     return (values.join(fences, group).groupBy(*group, "n", "q1", "median", "q3").agg(
         F.min(F.when(v >= F.col("low"), v)).alias("whisker_low"), F.max(F.when(v <= F.col("high"), v)).alias("whisker_high"),
