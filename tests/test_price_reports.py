@@ -96,6 +96,14 @@ def test_field_coverage_by_hand(spark, tmp_path):
     assert all(got[2, f] == ((1, 0) if f == "message" else (0, 0)) for _, f in got)
 
 
+def test_field_coverage_sorts_no_texts_by_id(spark, tmp_path, monkeypatch):
+    seen = []
+    monkeypatch.setattr(coverage, "drop_redelivered", lambda messages: seen.append(messages) or messages)
+    spark.createDataFrame([(1, "t", None, "{}", pd.Timestamp("2026-06-01").to_pydatetime())], MESSAGE_SCHEMA).write.parquet(f"{tmp_path}/source")
+    coverage.stream_coverage(S.listing_stream(spark, f"{tmp_path}/source"), *[f"{tmp_path}/{name}" for name in ("counts", "table", "checkpoint")])
+    assert [f.dataType.typeName() for f in seen[0].schema] == ["long", "timestamp", "integer"]
+
+
 def test_field_coverage_counts_every_message_once(spark, folder):
     days = defaultdict(set)
     for r in listing_jobs.messages(spark, folder).select("msg_id", "published_at").collect():

@@ -5,6 +5,8 @@ A changed page layout shows as a field that suddenly comes empty or as a placeho
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,23 +25,32 @@ def _filled(text: Column, placeholder: str | None = None) -> Column:
     return F.coalesce(filled & (text != placeholder) if placeholder else filled, F.lit(False))
 
 
-def field_coverage(messages: DataFrame) -> DataFrame:
-    """(day, field, records, filled) of a batch of messages, with zeros for absent fields.
+FIELDS = ["message", *HEADER_FIELDS, "variants", *N.SPEC_FIELDS]
+
+
+def field_marks(messages: DataFrame) -> DataFrame:
+    """(msg_id, published_at, marks) per message: bit i of ``marks`` tells whether the field
+    ``FIELDS[i]`` is filled; ``message`` is, where the record is a JSON object."""
+    decoded = N.with_specs(M.decode_listing_messages(messages, with_flag=True))
+    priced = F.coalesce(F.exists("variants", lambda v: _filled(F.get(v, F.lit(2)), PLACEHOLDERS["price"])), F.lit(False))
+    filled = [F.lit(True), *[_filled(F.col(name), PLACEHOLDERS.get(name)) for name in HEADER_FIELDS], priced,
+              *[_filled(N.spec(key)) for key in N.SPEC_FIELDS]]
+    marks = reduce(Column.__add__, [F.when(f, F.lit(1 << i)).otherwise(F.lit(0)) for i, f in enumerate(filled)])
+    return decoded.select("msg_id", "published_at", F.when(F.col("is_object"), marks).otherwise(F.lit(0)).alias("marks"))
+
+
+def field_coverage(marked: DataFrame) -> DataFrame:
+    """(day, field, records, filled) of a batch of ``field_marks``, with zeros for absent fields.
 
     ``message`` counts all records, filled where they are JSON objects; every other field
     counts the objects.
     """
-    decoded = N.with_specs(M.decode_listing_messages(messages, keep=("published_at",), with_flag=True))
-    priced = F.coalesce(F.exists("variants", lambda v: _filled(F.get(v, F.lit(2)), PLACEHOLDERS["price"])), F.lit(False))
-    fields = {name: _filled(F.col(name), PLACEHOLDERS.get(name)) for name in HEADER_FIELDS} | {"variants": priced}
-    fields |= {key: _filled(N.spec(key)) for key in N.SPEC_FIELDS}
-
-    def count(field: str, records: Column, filled: Column) -> Column:
-        return F.struct(F.lit(field).alias("field"), records.cast("bigint").alias("records"), filled.cast("bigint").alias("filled"))
+    def bit(i: int) -> Column:
+        return F.shiftright("marks", i).bitwiseAND(F.lit(1)).cast("bigint")
 
-    is_object = F.col("is_object")
-    counts = [count("message", F.lit(1), is_object), *[count(name, is_object, is_object & filled) for name, filled in fields.items()]]
-    return (decoded.select(F.to_date("published_at").alias("day"), F.inline(F.array(*counts)))
+    counts = [F.struct(F.lit(field).alias("field"), (bit(0) if i else F.lit(1).cast("bigint")).alias("records"), bit(i).alias("filled"))
+              for i, field in enumerate(FIELDS)]
+    return (marked.select(F.to_date("published_at").alias("day"), F.inline(F.array(*counts)))
             .groupBy("day", "field").agg(F.sum("records").alias("records"), F.sum("filled").alias("filled")))
 
 
@@ -48,13 +59,14 @@ def stream_coverage(stream: DataFrame, counts: str, table: str, checkpoint: str,
 
     Each micro-batch writes its own counts under ``counts``, replacing them if it is run
     again, and the table is their sum: late records correct their own day, and a restart
-    neither loses nor repeats any.  Redelivered messages count once.
+    neither loses nor repeats any.  Redelivered messages count once; they are told apart after
+    the fields are read, so that only a few numbers per message are sorted by id.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         field_coverage(batch).write.mode("overwrite").parquet(batch_folder(counts, batch_id))
         total = read_batches(batch.sparkSession, counts).groupBy("day", "field").agg(F.sum("records").alias("records"), F.sum("filled").alias("filled"))
         total.coalesce(1).write.mode("overwrite").parquet(table)
 
-    writer = (drop_redelivered(stream).writeStream.queryName("listing_field_coverage").foreachBatch(write_batch)
+    writer = (drop_redelivered(field_marks(stream)).writeStream.queryName("listing_field_coverage").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
     return run_bounded(writer, bounded, timeout_seconds)
