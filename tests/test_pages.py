@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import gc
 import json
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from vitrine.plans import crawl_jobs
 from vitrine.sources import messages as M
 from vitrine.sources import pages as P
 from vitrine.sources.files import read_links_csv, write_links_csv
+from vitrine.sources.html_parse import parse_html
 
 # Made-up shop pages for the test: every selector present, missing ones, odd spec rows.
 FULL_PAGE = """<html><body>
@@ -132,3 +135,18 @@ def test_runs_visit_all_links_before_any_twice(spark, sf001, tmp_path):
     assert set(sum(runs[:3], [])) == links and len(set(sum(runs[:2], []))) == 2 * step
     # The third run had to take some links again, those visited first.
     assert set(runs[2]) & set(runs[1]) == set()
+
+
+def test_few_pages_are_held_at_once():
+    ids = list(range(300))
+    batch = pd.DataFrame({"page_id": ids, "url": "u", "html": FULL_PAGE})
+    parts = list(P._parse_pages(iter([batch])))
+    assert [i for part in parts for i in part["page_id"]] == ids
+    assert max(len(part) for part in parts) <= P.PAGES_AT_ONCE
+    gc.collect()
+    gc.disable()
+    try:
+        parse_html(FULL_PAGE)
+        assert gc.collect() == 0
+    finally:
+        gc.enable()

@@ -40,6 +40,9 @@ NO_SPECS = {"Không có thông số kỹ thuật": "N/A"}
 # Phrase that follows the review count on the page ("reviews and questions").
 REVIEW_SUFFIX = "đánh giá và hỏi đáp"
 
+#: Pages parsed before their fields are passed on.
+PAGES_AT_ONCE = 128
+
 PAGE_SCHEMA = T.StructType([
     T.StructField("page_id", T.LongType()),
     T.StructField("url", T.StringType()),
@@ -114,9 +117,16 @@ def page_record(page_id, url, html: str) -> dict:
     return rec
 
 
+def _few_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same pages in small portions, so that the fields of few of them are held at once."""
+    for batch in batches:
+        for at in range(0, len(batch), PAGES_AT_ONCE):
+            yield batch.iloc[at:at + PAGES_AT_ONCE]
+
+
 def _parse_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     cols = [f.name for f in PAGE_SCHEMA.fields]
-    for b in batches:
+    for b in _few_pages(batches):
         out = []
         for pid, url, html in zip(b["page_id"], b["url"], b["html"]):
             try:
@@ -138,7 +148,7 @@ LINK_SCHEMA = T.StructType([T.StructField("links", T.StringType())])
 
 
 def _card_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for b in batches:
+    for b in _few_pages(batches):
         links = []
         for html in b["html"]:
             root = parse_html(html)
