@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -123,3 +124,15 @@ def test_texts_of_many_blocks_are_looked_up_together(monkeypatch):
     assert len(portions) > 1 and all(len(tokens) >= 500 for _, _, tokens in portions[:-1])
     assert [row for row, _, _ in portions] == np.cumsum([0, *(len(x) - 1 for _, x, _ in portions[:-1])]).tolist()
     assert (np.concatenate([t for _, _, t in portions]) == tokens).all()
+
+
+def test_dealing_runs_to_files_takes_little_memory():
+    """Two such tasks share an executor with its JVM, so runs must not be copied whole."""
+    columns = [lm.mix(np.arange(i, i + (1 << 18), dtype=np.uint64)) >> np.uint64(40) << np.uint64(1) for i in range(3)]
+    tracemalloc.start()
+    try:
+        dealt = sum(np.frombuffer(data, np.int64, 2)[1] for _, data in lm._dealt_grams(columns, np.ones(1 << 18, np.int64), 64))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert dealt == 1 << 18 and peak < 90 * (1 << 18)

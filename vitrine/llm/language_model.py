@@ -86,6 +86,17 @@ def gram_columns(offsets: np.ndarray, codes: np.ndarray, order: int) -> tuple[np
     return np.minimum(place - begins[text] + 2, order), [padded[np.maximum(at - i, 0)] for i in reversed(range(order))]
 
 
+def grams_of_length(texts: list[tuple[np.ndarray, np.ndarray]], length: int, order: int) -> list[np.ndarray]:
+    """The words, column by column, of the runs of ``length`` words that are the longest at
+    their last token, from blocks of (offsets, codes)."""
+    found = []
+    for offsets, codes in texts:
+        longest, columns = gram_columns(offsets, codes, order)
+        mine = np.flatnonzero(longest == length)
+        found.append([c[mine] for c in columns[order - length:]])
+    return [np.concatenate(c) for c in zip(*found)]
+
+
 def gram_keys(columns: list[np.ndarray]) -> tuple[np.ndarray | None, np.ndarray]:
     """Codes of the contexts and of the whole runs with these words; a single word has no context."""
     context, run = None, mix(columns[0]) & ~MARK | columns[0] & MARK
@@ -125,9 +136,8 @@ def _by_file(file: np.ndarray, files: int, *columns: np.ndarray) -> Iterator[tup
     """(file, its entries column by column) for every file that has some."""
     order = np.argsort(file.astype(np.min_scalar_type(files)), kind="stable")
     edges = np.searchsorted(file[order], np.arange(files + 1))
-    columns = [c[order] for c in columns]
     for i in np.flatnonzero(np.diff(edges)):
-        yield int(i), [c[edges[i]:edges[i + 1]] for c in columns]
+        yield int(i), [c[order[edges[i]:edges[i + 1]]] for c in columns]
 
 
 def narrow(counts: np.ndarray) -> np.ndarray:
@@ -161,12 +171,14 @@ def unpacked(data: pa.Buffer) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _dealt_grams(columns: list[np.ndarray], n: np.ndarray, files: int) -> Iterator[tuple[int, bytes]]:
-    """Add up equal runs and deal them to their files."""
+    """Add up equal runs and deal them to their files.  The words are picked file by file, so
+    that they are never held twice."""
     context, keys = gram_keys(columns)
-    file = gram_files(context, keys, files)
     one, n = sum_by_key(keys, n)
-    for i, (n, *part) in _by_file(file[one], files, n, *(c[one] for c in columns)):
-        yield i, packed(part, n)
+    file = gram_files(None if context is None else context[one], keys[one], files)
+    del context, keys
+    for i, (n, at) in _by_file(file, files, n, one):
+        yield i, packed([c[at] for c in columns], n)
 
 
 def _bucket(keys: np.ndarray, bits: int, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -330,7 +342,7 @@ def fit_language_model(docs: DataFrame, folder: str, scratch: Scratch, text_col:
         held, size = [], 0
         for batch in batches:
             for _, offsets, tokens in token_blocks(batch.column(0)):
-                held.append(gram_columns(offsets, _word_codes(model, tokens)[0], order))
+                held.append((offsets, _word_codes(model, tokens)[0]))
                 size += len(tokens)
                 if size > COUNT_TOKENS:
                     yield from run_rows(held)
@@ -339,13 +351,9 @@ def fit_language_model(docs: DataFrame, folder: str, scratch: Scratch, text_col:
             yield from run_rows(held)
 
     def run_rows(held):
-        longest = np.concatenate([x for x, _ in held])
-        columns = [np.concatenate(c) for c in zip(*(c for _, c in held))]
-        held.clear()
         for length in range(2, order + 1):
-            mine = np.flatnonzero(longest == length)
-            part = [c[mine] for c in columns[order - length:]]
-            dealt = list(_dealt_grams(part, np.ones(len(mine), np.int64), model.gram_files))
+            part = grams_of_length(held, length, order)
+            dealt = list(_dealt_grams(part, np.ones(len(part[0]), np.int64), model.gram_files))
             yield pa.RecordBatch.from_pydict({"length": pa.array([length] * len(dealt), pa.int32()),
                                               "file": pa.array([file for file, _ in dealt], pa.int32()),
                                               "data": pa.array([data for _, data in dealt], pa.binary())})
