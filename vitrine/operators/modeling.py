@@ -1,7 +1,9 @@
 """Price models with Spark MLlib: split, fit, predict, score and compare.
 
 Training is MLlib's distributed tree induction (per-node split statistics are
-aggregated across partitions); only the fitted trees reach the driver.
+aggregated across partitions); only the fitted trees reach the driver.  A forest of full
+depth is as large as all its samples together, so to be scored it is grown in ``forest``,
+which gathers it nowhere.
 """
 
 from __future__ import annotations
@@ -18,7 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
+from ..sources.scratch import Scratch
 from .features import NUMERIC_PREDICTORS, ONE_HOT, modelling_rows, numeric_predictors
+from .forest import forest_predictions
 
 TEST_FRACTION = 1.0 / 3.0
 SEED = 42
@@ -66,7 +70,8 @@ MODELS = {
                                           maxBins=64, seed=SEED),
     # One tree grown as deep as MLlib allows.
     "decision_tree": lambda: DecisionTreeRegressor(maxDepth=MAX_TREE_DEPTH, maxBins=64, seed=SEED, cacheNodeIds=True),
-    # 100 bootstrapped full-depth trees, every feature considered at each split.
+    # 100 bootstrapped full-depth trees, every feature considered at each split, to be saved:
+    # all their nodes pass through the driver.
     "random_forest": lambda: RandomForestRegressor(numTrees=100, maxDepth=MAX_TREE_DEPTH, maxBins=64,
                                                    featureSubsetStrategy="all", bootstrap=True,
                                                    subsamplingRate=1.0, seed=SEED, cacheNodeIds=True),
@@ -114,12 +119,17 @@ def fit_and_score(split: DataFrame, model: str, max_train_rows: int | None = Non
     """
     train = split.filter(~F.col("is_test"))
     if max_train_rows is not None:
-        picked = [c for c in train.columns if c != "features"]
+        picked = [c for c in train.columns if c not in ("features", "predictors")]
         train = train.orderBy(F.xxhash64(*picked), *picked).limit(max_train_rows)
     start = time.perf_counter()
-    fitted = regressor(split.sparkSession, model).fit(train)
+    if model == "random_forest":
+        # Its branches are applied where they grow, so this time includes the predictions.
+        rows = train.unionByName(split.filter("is_test")).select(F.col("price").alias("label"), F.col("is_test").alias("sought"), "predictors")
+        scored = forest_predictions(rows, len(NUMERIC_PREDICTORS), Scratch(split.sparkSession, "forest")).withColumnRenamed("label", "price")
+    else:
+        scored = regressor(split.sparkSession, model).fit(train).transform(split.filter("is_test"))
     fit_seconds = time.perf_counter() - start
-    pred = fitted.transform(split.filter("is_test")).select(
+    pred = scored.select(
         F.lit(model).alias("model"), F.col("price").cast("bigint").alias("actual"),
         F.greatest(F.coalesce(F.col("prediction"), F.lit(0.0)), F.lit(0.0)).alias("predicted"))
     m = metrics(pred).first().asDict()
@@ -130,7 +140,8 @@ def fit_and_score(split: DataFrame, model: str, max_train_rows: int | None = Non
 def split_inputs(variants: DataFrame) -> DataFrame:
     """Encoded modelling rows with ``is_test``, ready for ``fit_and_score``."""
     rows = train_test_split(model_inputs(variants))
-    return encoder().fit(rows).transform(rows).select("name", "price", "is_test", "features")
+    predictors = F.array(*[F.col(c).cast("double") for c in [*NUMERIC_PREDICTORS, *(f"{c}_code" for c in ONE_HOT)]])
+    return encoder().fit(rows).transform(rows).select("name", "price", "is_test", "features", predictors.alias("predictors"))
 
 
 #: Values a listing must have to be priced; the model has seen no row without them.
