@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from vitrine.operators import forest
+from vitrine.operators import forest, modeling
 from vitrine.sources.scratch import Scratch
 
 NUMBERS = 3  # the fourth predictor is a category
@@ -54,6 +54,27 @@ def test_forest_is_the_same_however_large_its_branches(spark):
     assert len(whole) == 200 and np.array(dealt) == pytest.approx(np.array(whole))
 
 
+def test_one_tree_takes_every_row_once(spark):
+    """A single tree, dealt out in branches, says what plain recursion says."""
+    x, y = made_up(200)
+    x[:, 1] %= 9
+    rows = spark.createDataFrame([(int(b), i >= 170, a.tolist()) for i, (a, b) in enumerate(zip(x, y))],
+                                 "label long, sought boolean, predictors array<double>")
+    got = forest.forest_predictions(rows, NUMBERS, Scratch(spark, "test-forest"), trees=1, branch_rows=40, weights=forest.every_row_once)
+    want = [(b, by_recursion(x[:170], y[:170], np.ones(170), row)) for row, b in zip(x[170:], y[170:])]
+    assert np.array(sorted(map(tuple, got.collect()))) == pytest.approx(np.array(sorted(want)))
+
+
+@pytest.mark.parametrize("model", ["decision_tree", "random_forest"])
+def test_scored_models_of_full_depth_are_not_gathered(spark, monkeypatch, model):
+    monkeypatch.delitem(modeling.MODELS, model)  # what grows whole trees in the driver
+    x, y = made_up(90)
+    split = spark.createDataFrame([(int(b), i % 3 == 0, [*map(float, range(12)), *a.tolist()]) for i, (a, b) in enumerate(zip(x, y))],
+                                  "price long, is_test boolean, predictors array<double>")
+    found, predicted = modeling.fit_and_score(split, model)
+    assert (found["n_train"], found["n_test"], predicted.count()) == (60, 30, 30) and found["r2"] > 0.5
+
+
 def test_no_tree_passes_through_the_driver(spark, monkeypatch):
     """Only the few upper nodes are planned in one place: about two for each branch."""
     planned, plan = [], forest._planned

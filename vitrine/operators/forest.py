@@ -1,6 +1,6 @@
-"""Random forests whose rows and nodes never have to be in one place.
+"""Regression trees, one or a forest, whose rows and nodes never have to be in one place.
 
-A forest of full depth has about as many nodes per tree as there are training rows.  So only
+A tree of full depth has about as many nodes as there are training rows.  So only
 the upper part of each tree, down to branches of ``branch_rows`` rows, is planned from sums that
 Spark adds up over all rows.  Each branch is then grown to its full depth in a task of its own,
 which applies it at once to the rows that are to be predicted.
@@ -8,7 +8,7 @@ which applies it at once to the rows that are to be predicted.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,8 @@ MOST_VALUES = 1024
 PORTION = 1 << 17
 #: How likely a bootstrap sample takes a row at most 0, 1, 2 ... times.
 TIMES = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 16)]))
+#: How often a tree takes each row, from the rows' random numbers and the tree's number.
+Weights = Callable[[np.ndarray, int], np.ndarray]
 
 
 def sample_weights(draws: np.ndarray, tree: int) -> np.ndarray:
@@ -34,6 +36,11 @@ def sample_weights(draws: np.ndarray, tree: int) -> np.ndarray:
     return np.searchsorted(TIMES, (x >> np.uint64(11)) / 2.0**53, side="right")
 
 
+def every_row_once(draws: np.ndarray, tree: int) -> np.ndarray:
+    """The weights of a tree that is grown on the training rows themselves."""
+    return np.ones(len(draws), np.int64)
+
+
 def best_splits(node: np.ndarray, feature: np.ndarray, code: np.ndarray, rows: np.ndarray, total: np.ndarray, numbers: int
                 ) -> tuple[np.ndarray, ...]:
     """(node, feature, code, rows on the left, gain) of the best split of every node that has one.
@@ -169,7 +176,7 @@ def _coded(rows: DataFrame, numbers: int) -> DataFrame:
     return rows.withColumn("codes", codes("predictors")).drop("predictors")
 
 
-def _planned(train: DataFrame, numbers: int, trees: int, branch_rows: int) -> Tops:
+def _planned(train: DataFrame, numbers: int, trees: int, branch_rows: int, weights: Weights) -> Tops:
     """Split the nodes of all trees, a level at a time, until none has more than ``branch_rows`` rows."""
     tops = Tops(trees)
     count = train.count()
@@ -180,7 +187,7 @@ def _planned(train: DataFrame, numbers: int, trees: int, branch_rows: int) -> To
         def add_up(batches):
             for codes, label, draw, *_ in _portions(batches):
                 for tree in range(trees):
-                    weight, node = sample_weights(draw, tree), tops.reached(tree, codes, numbers)
+                    weight, node = weights(draw, tree), tops.reached(tree, codes, numbers)
                     mine = np.flatnonzero((weight > 0) & np.isin(node, large))
                     if len(mine):
                         own, node = np.unique(node[mine], return_inverse=True)
@@ -207,23 +214,25 @@ def _planned(train: DataFrame, numbers: int, trees: int, branch_rows: int) -> To
     return tops
 
 
-def forest_predictions(rows: DataFrame, numbers: int, scratch: Scratch, trees: int = 100, branch_rows: int = 1 << 15) -> DataFrame:
+def forest_predictions(rows: DataFrame, numbers: int, scratch: Scratch, trees: int = 100, branch_rows: int = 1 << 15,
+                       weights: Weights = sample_weights) -> DataFrame:
     """(label, prediction) of every row that is ``sought``, by a forest grown on all others.
 
     ``rows`` holds ``label`` (a whole number), ``sought`` and ``predictors``, equally long arrays
     of ``numbers`` numbers and then codes of categories.  Each tree is grown to full depth on a
-    bootstrap sample, with every predictor considered at each split.  The forest is the same
-    whatever ``branch_rows`` is, and follows from the rows and their order.
+    bootstrap sample, or on what else ``weights`` says, with every predictor considered at each
+    split.  The forest is the same whatever ``branch_rows`` is, and follows from the rows and
+    their order.
     """
     numbered = rows.select(F.monotonically_increasing_id().alias("id"), F.col("label").cast("long").alias("label"), "sought", "predictors")
     rows = scratch.save(_coded(numbered.withColumn("draw", F.xxhash64("id")), numbers), "rows")
-    tops = _planned(rows.where("not sought"), numbers, trees, branch_rows)
+    tops = _planned(rows.where("not sought"), numbers, trees, branch_rows, weights)
 
     def deal(batches):
         for codes, label, draw, ids, sought in _portions(batches):
             for tree in range(trees):
                 # Rows that are sought have weight 0, and their id in place of the label.
-                weight, node = np.where(sought, 0, sample_weights(draw, tree)), tops.reached(tree, codes, numbers)
+                weight, node = np.where(sought, 0, weights(draw, tree)), tops.reached(tree, codes, numbers)
                 settled = ~np.isnan(tops.answer[node])
                 mine = np.flatnonzero(sought | (weight > 0) & ~settled)
                 mine = mine[np.argsort(node[mine], kind="stable")]

@@ -1,9 +1,9 @@
 """Price models with Spark MLlib: split, fit, predict, score and compare.
 
 Training is MLlib's distributed tree induction (per-node split statistics are
-aggregated across partitions); only the fitted trees reach the driver.  A forest of full
-depth is as large as all its samples together, so to be scored it is grown in ``forest``,
-which gathers it nowhere.
+aggregated across partitions); only the fitted trees reach the driver.  A tree of full
+depth is as large as its training rows, so to be scored such trees are grown in ``forest``,
+which gathers them nowhere.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.util import inheritable_thread_target
 
 from ..sources.scratch import Scratch
 from .features import NUMERIC_PREDICTORS, ONE_HOT, modelling_rows, numeric_predictors
-from .forest import forest_predictions
+from .forest import every_row_once, forest_predictions
 
 TEST_FRACTION = 1.0 / 3.0
 SEED = 42
@@ -68,7 +68,7 @@ MODELS = {
     # Squared-error boosting: 100 trees of depth 6, learning rate 0.3.
     "boosted_trees": lambda: GBTRegressor(maxIter=100, maxDepth=6, stepSize=0.3, lossType="squared",
                                           maxBins=64, seed=SEED),
-    # One tree grown as deep as MLlib allows.
+    # One tree grown as deep as MLlib allows, to be saved.
     "decision_tree": lambda: DecisionTreeRegressor(maxDepth=MAX_TREE_DEPTH, maxBins=64, seed=SEED, cacheNodeIds=True),
     # 100 bootstrapped full-depth trees, every feature considered at each split, to be saved:
     # all their nodes pass through the driver.
@@ -78,6 +78,10 @@ MODELS = {
 }
 
 
+# How the models of full depth are grown where they are only scored.
+FULL_DEPTH = {"decision_tree": {"trees": 1, "weights": every_row_once}, "random_forest": {"trees": 100}}
+
+
 def regressor(spark: SparkSession, model: str):
     return MODELS[model]().setLabelCol("price").setFeaturesCol("features").setMaxMemoryInMB(
         int(spark.conf.get(TREE_MEMORY_CONF, str(TREE_MEMORY_MB))))
@@ -122,10 +126,10 @@ def fit_and_score(split: DataFrame, model: str, max_train_rows: int | None = Non
         picked = [c for c in train.columns if c not in ("features", "predictors")]
         train = train.orderBy(F.xxhash64(*picked), *picked).limit(max_train_rows)
     start = time.perf_counter()
-    if model == "random_forest":
-        # Its branches are applied where they grow, so this time includes the predictions.
+    if model in FULL_DEPTH:
+        # Branches are applied where they grow, so this time includes the predictions.
         rows = train.unionByName(split.filter("is_test")).select(F.col("price").alias("label"), F.col("is_test").alias("sought"), "predictors")
-        scored = forest_predictions(rows, len(NUMERIC_PREDICTORS), Scratch(split.sparkSession, "forest")).withColumnRenamed("label", "price")
+        scored = forest_predictions(rows, len(NUMERIC_PREDICTORS), Scratch(split.sparkSession, model), **FULL_DEPTH[model]).withColumnRenamed("label", "price")
     else:
         scored = regressor(split.sparkSession, model).fit(train).transform(split.filter("is_test"))
     fit_seconds = time.perf_counter() - start
