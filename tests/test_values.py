@@ -110,5 +110,15 @@ def test_models_are_compared_on_one_split(spark, priced_by_ram, monkeypatch):
     assert all(r.r2 > 0.8 for r in got.values())
 
 
+def test_predictions_outlive_models_and_cached_rows(spark, priced_by_ram, monkeypatch):
+    monkeypatch.setitem(modeling.MODELS, "boosted_trees", lambda: modeling.GBTRegressor(maxIter=3, maxDepth=3, seed=1))
+    held = set(spark.sparkContext._jsc.getPersistentRDDs())
+    predicted = analysis.predict_price(spark, priced_by_ram)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= held
+    plan = predicted._jdf.queryExecution().optimizedPlan().toString()
+    assert "UDF" not in plan and "InMemoryRelation" not in plan  # nothing is scored again when read
+    assert {r["model"] for r in predicted.collect()} == set(modeling.MODELS)
+
+
 def test_training_partitions_follow_the_rows():
     assert [modeling.training_partitions(n) for n in (0, 2048, 2049, 10**5, 10**8)] == [1, 1, 2, 8, 500]

@@ -136,6 +136,9 @@ def fit_and_score(split: DataFrame, model: str, max_train_rows: int | None = Non
     pred = scored.select(
         F.lit(model).alias("model"), F.col("price").cast("bigint").alias("actual"),
         F.greatest(F.coalesce(F.col("prediction"), F.lit(0.0)), F.lit(0.0)).alias("predicted"))
+    if model not in FULL_DEPTH:
+        # Written like the others' predictions, so that the model needn't be kept for them.
+        pred = Scratch(split.sparkSession, model).save(pred, "predictions")
     m = metrics(pred).first().asDict()
     m.update(model=model, n_train=train.count(), fit_seconds=fit_seconds)
     return m, pred

@@ -195,9 +195,9 @@ def fit_random_forest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _all_models(spark: SparkSession, folder: str) -> tuple[list[dict], list[DataFrame]]:
-    # Kept for the predictions, which are computed when the caller reads them.
     split = modeling.split_inputs(variants(spark, folder)).persist()
     out = [modeling.fit_and_score(split, m) for m in modeling.MODELS]
+    split.unpersist()
     return [m for m, _ in out], [p for _, p in out]
 
 
