@@ -136,3 +136,36 @@ def test_dealing_runs_to_files_takes_little_memory():
     finally:
         tracemalloc.stop()
     assert dealt == 1 << 18 and peak < 90 * (1 << 18)
+
+
+def peak_of(work):
+    tracemalloc.start()
+    try:
+        result = work()
+        return result, tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_only_one_file_of_runs_is_sorted_at_a_time():
+    columns = [lm.mix(np.arange(i, i + (1 << 18), dtype=np.uint64)) >> np.uint64(40) for i in range(3)]
+    dealt, peak = peak_of(lambda: sum(len(lm.unpacked(pa.py_buffer(data))[1]) for _, data in lm._dealt_grams(columns, np.ones(1 << 18, np.int64), 64)))
+    assert dealt == 1 << 18 and peak < 45 * (1 << 18)
+
+
+def test_scoring_takes_little_memory_a_token(tmp_path):
+    """Nothing is known here, so that only the work on the tokens themselves counts."""
+    n = 1 << 19
+    tokens = lm.mix(np.arange(n, dtype=np.uint64))
+    model = lm.LanguageModel(str(tmp_path), 3, 1000, 10, 4, 1, 10.0, {k: np.array([0, 0.5, 1, 1.5]) for k in (1, 2, 3)}, 10)
+    scored, peak = peak_of(lambda: [x.sum() for x in lm._token_scores(model, np.array([0, n]), tokens)])
+    assert scored[:2] == [n, 0] and peak < 130 * n
+
+
+def test_equal_runs_of_many_parts_are_added_up_as_they_come(monkeypatch):
+    monkeypatch.setattr(lm, "GRAMS_PER_FILE", 1 << 15)
+    words = np.arange(1 << 14, dtype=np.uint64)
+    parts = pa.chunked_array([pa.array([lm.packed([words, words + np.uint64(1)], np.full(len(words), i))], pa.binary()) for i in range(1, 201)])
+    (columns, n), peak = peak_of(lambda: lm._added_up(parts))
+    assert sorted(zip(*(c.tolist() for c in columns))) == [(i, i + 1) for i in range(1 << 14)]
+    assert set(n.tolist()) == {200 * 201 // 2} and peak < 20 * 16 * len(words)

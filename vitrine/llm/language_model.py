@@ -42,7 +42,9 @@ COUNT_TOKENS, SCORE_TOKENS = 2 << 20, 1 << 20
 #: Files that a worker keeps mapped: those of a model of several thousand million words.
 MAPPED_FILES = 1 << 15
 #: Training tokens per file of run counts, words per file of word counts.
-GRAMS_PER_FILE, WORDS_PER_FILE = 1 << 20, 4 << 20
+GRAMS_PER_FILE, WORDS_PER_FILE = 1 << 20, 1 << 20
+#: Runs that are hashed or looked up at once, so that what this needs besides stays small.
+SLICE = 1 << 16
 #: A word is frequent with at least this share of all tokens and of a file.
 HOT_SHARE, HOT_FILE_SHARE = 1e-4, 1 / 64
 
@@ -112,6 +114,16 @@ def gram_files(context: np.ndarray | None, keys: np.ndarray, files: int) -> np.n
     return (mix(keys) % np.uint64(files)).astype(np.int64)
 
 
+def hashed(columns: list[np.ndarray], files: int) -> tuple[np.ndarray, np.ndarray]:
+    """Code and file of each run, worked out slice by slice."""
+    keys = np.empty(len(columns[0]), np.uint64)
+    file = np.empty(len(keys), np.min_scalar_type(files))
+    for i in range(0, len(keys), SLICE):
+        context, part = gram_keys([c[i:i + SLICE].astype(np.uint64) for c in columns])
+        keys[i:i + SLICE], file[i:i + SLICE] = part, gram_files(context, part, files)
+    return keys, file
+
+
 def discounts(counts_of_counts: list[int]) -> np.ndarray:
     """What is taken off counts of 0, 1, 2 and 3 or more, from how many entries have each
     count; plain values where the counts are too few to tell."""
@@ -171,14 +183,28 @@ def unpacked(data: pa.Buffer) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _dealt_grams(columns: list[np.ndarray], n: np.ndarray, files: int) -> Iterator[tuple[int, bytes]]:
-    """Add up equal runs and deal them to their files.  The words are picked file by file, so
-    that they are never held twice."""
-    context, keys = gram_keys(columns)
-    one, n = sum_by_key(keys, n)
-    file = gram_files(None if context is None else context[one], keys[one], files)
-    del context, keys
-    for i, (n, at) in _by_file(file, files, n, one):
-        yield i, packed([c[at] for c in columns], n)
+    """Deal runs to their files and add up equal ones.  Only the runs of one file at a time are
+    sorted by their codes and copied."""
+    for i, (n, *words) in _by_file(hashed(columns, files)[1], files, n, *columns):
+        words = [c.astype(np.uint64) for c in words]
+        one, n = sum_by_key(gram_keys(words)[1], n)
+        yield i, packed([c[one] for c in words], n)
+
+
+def _added_up(parts: pa.ChunkedArray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The different runs of all parts and the sums of their counts.  Equal runs are added up
+    whenever as many have come in as were known, so memory grows with the different ones."""
+    held, size, known = [], 0, GRAMS_PER_FILE // 2
+    for i, part in enumerate(parts, 1):
+        held.append(unpacked(part.as_buffer()))
+        size += len(held[-1][1])
+        if size > 2 * known or i == len(parts):
+            columns, n = [np.concatenate(c) for c in zip(*(x for x, _ in held))], np.concatenate([x for _, x in held])
+            held.clear()
+            one, n = sum_by_key(gram_keys(columns)[1], n)
+            held.append(([c[one] for c in columns], n))
+            size, known = len(n), max(known, len(n))
+    return held[0]
 
 
 def _bucket(keys: np.ndarray, bits: int, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -252,15 +278,14 @@ class LanguageModel:
         return self.gram_files if length > 1 else self.word_files
 
 
-def _looked_up(folder: str, kind: str, files: int, file: np.ndarray, keys: np.ndarray, counts: int = 1) -> list[np.ndarray]:
-    """Counts of sorted ``keys`` in the files that hold them; 0 where a key is missing."""
-    out = [np.zeros(len(keys), np.int64) for _ in range(counts)]
-    order = np.argsort(file.astype(np.min_scalar_type(files)), kind="stable")
+def _found(folder: str, kind: str, files: int, file: np.ndarray, keys: np.ndarray, counts: int) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    """(places, counts) of those ``keys`` that their files hold, a slice of one file at a time."""
+    order = np.argsort(file.astype(np.min_scalar_type(files), copy=False), kind="stable")
     edges = np.searchsorted(file[order], np.arange(files + 1))
     for number in np.flatnonzero(np.diff(edges)):
-        mine = order[edges[number]:edges[number + 1]]
         starts, known, *values = _mapped(folder, f"{kind}-{number}", counts)
-        if len(known):
+        for first in range(edges[number], edges[number + 1] if len(known) else 0, SLICE):
+            mine = order[first:min(first + SLICE, edges[number + 1])]
             bucket, rest = _bucket(keys[mine], (len(starts) - 1).bit_length() - 1, known.itemsize)
             at, end = starts[bucket].astype(np.int64), starts[bucket + 1].astype(np.int64)
             stop = end
@@ -270,8 +295,15 @@ def _looked_up(folder: str, kind: str, files: int, file: np.ndarray, keys: np.nd
                 at, end = np.where(less, middle + 1, at), np.where(wide & ~less, middle, end)
             hit = np.flatnonzero(at < stop)
             hit = hit[known[at[hit]] == rest[hit]]
-            for o, v in zip(out, values):
-                o[mine[hit]] = v[at[hit]]
+            yield mine[hit], [v[at[hit]] for v in values]
+
+
+def _looked_up(folder: str, kind: str, files: int, file: np.ndarray, keys: np.ndarray, counts: int = 1) -> list[np.ndarray]:
+    """Counts of ``keys`` in the files that hold them; 0 where a key is missing."""
+    out = [np.zeros(len(keys), np.int64) for _ in range(counts)]
+    for places, values in _found(folder, kind, files, file, keys, counts):
+        for o, v in zip(out, values):
+            o[places] = v
     return out
 
 
@@ -342,7 +374,7 @@ def fit_language_model(docs: DataFrame, folder: str, scratch: Scratch, text_col:
         held, size = [], 0
         for batch in batches:
             for _, offsets, tokens in token_blocks(batch.column(0)):
-                held.append((offsets, _word_codes(model, tokens)[0]))
+                held.append((offsets, narrow(_word_codes(model, tokens)[0])))
                 size += len(tokens)
                 if size > COUNT_TOKENS:
                     yield from run_rows(held)
@@ -353,7 +385,7 @@ def fit_language_model(docs: DataFrame, folder: str, scratch: Scratch, text_col:
     def run_rows(held):
         for length in range(2, order + 1):
             part = grams_of_length(held, length, order)
-            dealt = list(_dealt_grams(part, np.ones(len(part[0]), np.int64), model.gram_files))
+            dealt = list(_dealt_grams(part, np.broadcast_to(np.int64(1), len(part[0])), model.gram_files))
             yield pa.RecordBatch.from_pydict({"length": pa.array([length] * len(dealt), pa.int32()),
                                               "file": pa.array([file for file, _ in dealt], pa.int32()),
                                               "data": pa.array([data for _, data in dealt], pa.binary())})
@@ -365,17 +397,15 @@ def fit_language_model(docs: DataFrame, folder: str, scratch: Scratch, text_col:
                 return pa.table([pa.array(["runs"] * len(table)), table["length"], table["file"], table["data"],
                                  *[pa.nulls(len(table), pa.int64())] * 6], schema=schema)
             number = table["file"][0].as_py()
-            parts = [unpacked(x.as_buffer()) for x in table["data"]]
-            columns, n = np.concatenate([x for x, _ in parts], axis=1), np.concatenate([x for _, x in parts])
-            del parts
+            columns, n = _added_up(table["data"])
             context, keys = gram_keys(columns)
-            one, n = sum_by_key(keys, n)
-            _write_arrays(folder, f"runs-{length}-{number}", keys[one], n)
+            _write_arrays(folder, f"runs-{length}-{number}", keys, n)
+            del keys
             rows = [("kinds", length, number, None, *(int((n == k).sum()) for k in (1, 2, 3, 4)), int((n > 2).sum()), int(n.sum()))]
             if length > 1:
-                columns, context = [c[one] for c in columns[1:]], context[one]
                 rows += [("runs", length - 1, *x, *[None] * 6)
-                         for x in _dealt_grams(columns, np.ones(len(n), np.int64), model.files(length - 1))]
+                         for x in _dealt_grams(columns[1:], np.broadcast_to(np.int64(1), len(n)), model.files(length - 1))]
+                del columns
                 one, *sums = sum_by_key(context, n, *(x.astype(np.int64) for x in (n == 1, n == 2, n > 2)))
                 context = context[one]
                 # All runs of a context that is not marked are in this file.  If there is only
@@ -442,38 +472,49 @@ def _token_scores(model: LanguageModel, offsets: np.ndarray, tokens: np.ndarray)
     yield (count > 0).astype(float)
     yield np.log10((count + 0.1) / (model.tokens + 0.1 * (model.words + 1)))
 
-    longest, columns = gram_columns(offsets, codes, model.order)
+    del count
+    longest, columns = gram_columns(offsets, narrow(codes), model.order)
+    del codes
+    longest = narrow(longest)
     before = _run_counts(model, columns[-1:])
     p = (before - model.discounts[1][np.minimum(before, 3)]) / model.pair_kinds + model.word_rest / (model.words + 1)
     for length in range(2, model.order + 1):
         mine = np.flatnonzero(longest >= length)
         part = [c[mine] for c in columns[model.order - length:]]
         d = model.discounts[length]
-        contexts, at = np.unique(gram_keys(part)[0], return_inverse=True)
-        sums = np.zeros((4, len(contexts)), np.int64)
-        file = gram_files(None, contexts, model.gram_files)
-        for kind, these in (("contexts", contexts & MARK == 0), ("spread", contexts & MARK == 1)):
-            sums[:, these] = _looked_up(model.folder, f"{kind}-{length}", model.gram_files, file[these], contexts[these], 4)
-        total, *kinds = sums[:, at]
+        total, rest = _context_sums(model, part, d)
         # Known contexts without sums were seen once; a text's beginning always has sums.
-        once = (total == 0) & (contexts & MARK == 0)[at] & (before[mine - 1] > 0)
-        total[once] = kinds[0][once] = 1
+        once = np.flatnonzero((total == 0) & (before[mine - 1] > 0))
+        once = once[hashed([c[once] for c in part[:-1]], 1)[0] & MARK == 0]
+        total[once], rest[once] = 1, d[1]
         seen = _run_counts(model, part)
-        known = total > 0
-        high = np.divide(seen - d[np.minimum(seen, 3)], total, out=np.zeros(len(mine)), where=known)
-        p[mine] = high + np.divide(d[1] * kinds[0] + d[2] * kinds[1] + d[3] * kinds[2], total, out=np.ones(len(mine)), where=known) * p[mine]
+        del part
         before = np.zeros(len(tokens), np.int64)
         before[mine] = seen
+        known = np.flatnonzero(total)
+        mine, seen, total, rest = mine[known], seen[known], total[known], rest[known]
+        p[mine] = (seen - d[np.minimum(seen, 3)]) / total + rest / total * p[mine]
     yield np.log10(p)
 
 
+def _context_sums(model: LanguageModel, columns: list[np.ndarray], d: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the context of each run, the sum of its runs' counts and of what is taken off them."""
+    total, rest = np.zeros(len(columns[0]), np.int64), np.zeros(len(columns[0]))
+    contexts = hashed(columns[:-1], 1)[0]
+    for kind, mark in (("contexts", 0), ("spread", 1)):
+        these = np.flatnonzero(contexts & MARK == mark)
+        keys = contexts[these]
+        file = gram_files(None, keys, model.gram_files)
+        for places, (n, one, two, more) in _found(model.folder, f"{kind}-{len(columns)}", model.gram_files, file, keys, 4):
+            total[these[places]], rest[these[places]] = n, d[1] * one + d[2] * two + d[3] * more
+    return total, rest
+
+
 def _run_counts(model: LanguageModel, columns: list[np.ndarray]) -> np.ndarray:
     """How often each run was counted."""
-    context, keys = gram_keys(columns)
     files = model.files(len(columns))
-    file = gram_files(context, keys, files)
-    keys, one, at = np.unique(keys, return_index=True, return_inverse=True)
-    return _looked_up(model.folder, f"runs-{len(columns)}", files, file[one], keys)[0][at]
+    keys, file = hashed(columns, files)
+    return _looked_up(model.folder, f"runs-{len(columns)}", files, file, keys)[0]
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
